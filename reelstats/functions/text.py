@@ -77,7 +77,7 @@ def parse_integer_text(col: Column | str, type_name: str = "int") -> Column:
 def parse_iso_date(col: Column | str) -> Column:
     """The date of ``yyyy-mm-dd`` text, else NULL (invalid days give NULL)."""
     return F.when(_c(col).rlike(ISO_DATE_PATTERN),
-                  F.try_to_date(_c(col), F.lit("yyyy-MM-dd")))
+                  F.try_to_date(_c(col), "yyyy-MM-dd"))
 
 
 def _c(col: Column | str) -> Column:

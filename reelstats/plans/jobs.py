@@ -11,10 +11,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from reelstats.config import subdir
-from reelstats.operators import approx, prediction, quality, reports, reviews, segmentation
+from reelstats.operators import (approx, dump_reports, prediction, quality, reports, reviews,
+                                 segmentation)
 from reelstats.schemas import RESULTS, conform
-from reelstats.sinks.publish import publish_table
+from reelstats.sinks.publish import publish_table, publish_tables
+from reelstats.sinks.text import write_tsv
 from reelstats.sources import catalogue as cat
+from reelstats.sources import dump, uploads
 
 
 def _publish(spark: SparkSession, name: str, df: DataFrame) -> DataFrame:
@@ -145,7 +148,6 @@ def duplicate_reviews(spark: SparkSession, root: str) -> DataFrame:
 
 def quarantine_reviews(spark: SparkSession, root: str) -> DataFrame:
     """Judge every review; write valid ones and quarantined ones (with reason)."""
-    from reelstats.sinks.publish import publish_tables
     verdicts = quality.review_verdicts(cat.movies(spark, root), cat.movie_reviews(spark, root))
     review_cols = list(cat.movie_reviews(spark, root).columns)
     publish_tables(spark, {
@@ -259,3 +261,92 @@ def save_and_reload_models(spark: SparkSession, root: str) -> DataFrame:
     model = _rating_model(spark, root)
     paths = prediction.save_models(model, fresh_dir(spark, "models", "reload_check"))
     return prediction.reload_and_score(model.joined, *paths)
+
+
+# --- the text dump ------------------------------------------------------------------
+
+def parse_export_lines(spark: SparkSession, root: str) -> DataFrame:
+    return dump.parse_export_lines(cat.export_lines(spark, root))
+
+
+def dump_line_rejects(spark: SparkSession, root: str) -> DataFrame:
+    return dump.dump_line_rejects(cat.export_lines(spark, root))
+
+
+def scan_movie_snapshot(spark: SparkSession, root: str) -> DataFrame:
+    return dump.scan_movie_snapshot(cat.export_lines(spark, root))
+
+
+def _text_job(spark: SparkSession, name: str, result: DataFrame) -> DataFrame:
+    """Write ``result`` as headerless tab-separated text, replacing the last run."""
+    write_tsv(result, subdir(spark, "text", name))
+    return result
+
+
+def text_yearly_rating(spark: SparkSession, root: str) -> DataFrame:
+    return _text_job(spark, "yearly_rating",
+                     dump_reports.text_yearly_rating(cat.export_lines(spark, root)))
+
+
+def text_director_stats(spark: SparkSession, root: str) -> DataFrame:
+    return _text_job(spark, "director_stats",
+                     dump_reports.text_director_stats(cat.export_lines(spark, root)))
+
+
+def text_genre_count(spark: SparkSession, root: str) -> DataFrame:
+    return _text_job(spark, "genre_count",
+                     dump_reports.text_genre_count(cat.export_lines(spark, root)))
+
+
+def text_user_rating_dist(spark: SparkSession, root: str) -> DataFrame:
+    return _text_job(spark, "user_rating_dist",
+                     dump_reports.text_user_rating_dist(cat.export_lines(spark, root)))
+
+
+# --- uploads --------------------------------------------------------------------------
+
+def upload_file_checks(spark: SparkSession, root: str) -> DataFrame:
+    return uploads.upload_file_checks(cat.upload_files(spark, root))
+
+
+def _load(spark: SparkSession, root: str, target: str) -> DataFrame:
+    """Load one target after its files pass the checks; publish it."""
+    files = cat.upload_files(spark, root)
+    uploads.require_valid_uploads(files, target)
+    loaded = uploads.load_uploads(files, target)
+    return publish_table(spark, target, loaded, [uploads.UPLOAD_ID[target]],
+                         subdir(spark, "catalogue"))
+
+
+def load_movies_csv(spark: SparkSession, root: str) -> DataFrame:
+    return _load(spark, root, "movies")
+
+
+def load_movie_actors_csv(spark: SparkSession, root: str) -> DataFrame:
+    return _load(spark, root, "movie_actors")
+
+
+def load_movie_genres_csv(spark: SparkSession, root: str) -> DataFrame:
+    return _load(spark, root, "movie_genres")
+
+
+def load_movie_reviews_csv(spark: SparkSession, root: str) -> DataFrame:
+    return _load(spark, root, "movie_reviews")
+
+
+def load_catalogue(spark: SparkSession, root: str) -> DataFrame:
+    """Load all four uploaded tables together; report rows and orphans per table."""
+    files = cat.upload_files(spark, root)
+    tables = {t: uploads.load_uploads(files, t) for t in uploads.UPLOAD_COLUMNS}
+    for t in tables:
+        uploads.require_valid_uploads(files, t)
+    target = subdir(spark, "catalogue")
+    counts = publish_tables(spark, tables, {t: [uploads.UPLOAD_ID[t]] for t in tables}, target)
+    from reelstats.sinks.publish import read_published
+    loaded = {t: read_published(spark, t, target) for t in tables}
+    rows = []
+    for t, df in loaded.items():
+        orphans = (0 if t == "movies" else
+                   quality.orphan_rows(df, loaded["movies"], t).count())
+        rows.append((t, counts[t], orphans))
+    return spark.createDataFrame(rows, "table_name string, row_count bigint, orphan_rows bigint")
