@@ -177,3 +177,40 @@ def reload_and_score(joined: DataFrame, features_path: str, regression_path: str
     reg = LinearRegressionModel.load(regression_path)
     test = features.transform(joined).where(split_column() == "test")
     return score(reg, test).select("movie_id", "predicted_rating")
+
+
+_GENRE_LISTS_SQL = """
+SELECT movie_id,
+       list_sort(coalesce(list(genre) FILTER (WHERE genre IS NOT NULL AND genre <> ''),
+                          []::VARCHAR[])) AS genres
+FROM movie_genres WHERE movie_id IS NOT NULL GROUP BY movie_id
+"""
+
+GENRES_PER_MOVIE_SQL = _GENRE_LISTS_SQL
+
+MOVIE_GENRE_JOIN_SQL = f"""
+SELECT m.movie_id, m.director, m.rating, g.genres
+FROM movies m JOIN ({_GENRE_LISTS_SQL}) g ON g.movie_id = m.movie_id
+WHERE m.director IS NOT NULL AND m.director <> '' AND isfinite(m.rating)
+  AND m.rating >= 0 AND m.rating <= 10
+"""
+
+TRAIN_TEST_SPLIT_SQL = f"""
+SELECT movie_id,
+       CASE WHEN ((CAST(movie_id AS HUGEINT) + 42) * 2654435761) % 4294967296 + 4294967296 * (CASE WHEN ((CAST(movie_id AS HUGEINT) + 42) * 2654435761) % 4294967296 < 0 THEN 1 ELSE 0 END)
+                 < 3435973837 THEN 'train' ELSE 'test' END AS split
+FROM ({MOVIE_GENRE_JOIN_SQL})
+"""
+
+DIRECTOR_INDEX_SQL = f"""
+SELECT director, CAST(row_number() OVER (ORDER BY film_rows DESC, director COLLATE C) - 1 AS INTEGER)
+       AS director_index, film_rows
+FROM (SELECT director, count(*) AS film_rows FROM ({MOVIE_GENRE_JOIN_SQL}) GROUP BY director)
+"""
+
+GENRE_FEATURES_SQL = f"""
+SELECT j.movie_id, g.genre, count(*) AS term_count
+FROM ({MOVIE_GENRE_JOIN_SQL}) j JOIN movie_genres g ON g.movie_id = j.movie_id
+WHERE g.genre IS NOT NULL AND g.genre <> ''
+GROUP BY 1, 2
+"""

@@ -18,6 +18,7 @@ from reelstats.sinks.publish import publish_table, publish_tables
 from reelstats.sinks.text import write_tsv
 from reelstats.sources import catalogue as cat
 from reelstats.sources import dump, uploads
+from reelstats.plans import refresh
 
 
 def _publish(spark: SparkSession, name: str, df: DataFrame) -> DataFrame:
@@ -350,3 +351,37 @@ def load_catalogue(spark: SparkSession, root: str) -> DataFrame:
                    quality.orphan_rows(df, loaded["movies"], t).count())
         rows.append((t, counts[t], orphans))
     return spark.createDataFrame(rows, "table_name string, row_count bigint, orphan_rows bigint")
+
+
+# --- refresh, exports and serving ----------------------------------------------------
+
+def refresh_all(spark: SparkSession, root: str) -> DataFrame:
+    return refresh.refresh_all(spark, root)
+
+
+def export_results_csv(spark: SparkSession, root: str) -> DataFrame:
+    return refresh.export_results_csv(spark, root)
+
+
+def formatted_result_lines(spark: SparkSession, root: str) -> DataFrame:
+    return refresh.formatted_result_lines(spark, root)
+
+
+def results_as_json(spark: SparkSession, root: str) -> DataFrame:
+    return refresh.results_as_json(spark, root)
+
+
+def export_catalogue_snapshot(spark: SparkSession, root: str) -> DataFrame:
+    return refresh.export_catalogue_snapshot(spark, root)
+
+
+def read_published_table(spark: SparkSession, root: str) -> DataFrame:
+    """Publish director_stats, then read the published table back whole.
+
+    This is the chart server's read: the current version of a published
+    table, ordered as its chart shows it.
+    """
+    from pyspark.sql import functions as F
+    from reelstats.sinks.publish import read_published
+    director_stats(spark, root)
+    return read_published(spark, "director_stats").orderBy(F.desc("movie_count"), "director")

@@ -16,6 +16,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelstats.functions.text import TRIM_PATTERN
 from reelstats.functions import (parse_decimal_text, parse_integer_text, parse_iso_date,
                                  split_fields, utrim)
 
@@ -122,3 +123,21 @@ def scan_movie_snapshot(lines: DataFrame) -> DataFrame:
             .select("line_id", split_fields("line").alias("fields")))
     return rows.select("line_id", *[typed_field(field(i), kind).alias(name)
                                     for i, (name, kind) in enumerate(MOVIE_DUMP_COLUMNS)])
+
+
+DUMP_LINE_REJECTS_SQL = """
+SELECT line_id, source,
+       CASE WHEN header THEN 'header' ELSE 'too_few_fields' END AS reason
+FROM (SELECT line_id, source,
+             (source = 'movies' AND starts_with(line, 'movie_id'))
+             OR (source = 'movie_genres' AND (starts_with(line, 'id') OR starts_with(line, 'movie_id')))
+             OR (source = 'movie_reviews' AND starts_with(line, 'id')) AS header,
+             len(string_split(regexp_replace(line, '""" + "{TRIM}" + """', '', 'g'), ',')) AS n
+      FROM (SELECT line_id, line,
+                   CASE WHEN starts_with(file, 'movies/') THEN 'movies'
+                        WHEN starts_with(file, 'movie_genres/') THEN 'movie_genres'
+                        WHEN starts_with(file, 'movie_reviews/') THEN 'movie_reviews' END AS source
+            FROM export_lines)
+      WHERE source IS NOT NULL)
+WHERE header OR n < CASE source WHEN 'movies' THEN 14 WHEN 'movie_genres' THEN 3 ELSE 5 END
+""".replace("{TRIM}", TRIM_PATTERN)
