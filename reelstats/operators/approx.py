@@ -31,10 +31,15 @@ QUANTILE_ACCURACY = 10_000
 
 
 def approx_distinct_reviewers_per_movie(reviews: DataFrame, lg_k: int = HLL_LG_K) -> DataFrame:
-    """Estimated distinct non-NULL reviewer names per film."""
+    """Estimated distinct non-NULL reviewer names per film.
+
+    The sketch ignores empty strings, so every name is prefixed with one
+    fixed character first: a one-to-one mapping that keeps '' countable.
+    """
+    name = F.concat(F.lit("u"), F.col("user_name"))
     return (reviews.where(F.col("movie_id").isNotNull())
             .groupBy("movie_id")
-            .agg(F.hll_sketch_estimate(F.hll_sketch_agg("user_name", lg_k))
+            .agg(F.hll_sketch_estimate(F.hll_sketch_agg(name, lg_k))
                  .cast("double").alias("approx_reviewers")))
 
 
