@@ -19,31 +19,32 @@ from pyspark.sql import functions as F
 
 from reelstats.config import shared_dir
 
-_LOW_BITS = (1 << 33) - 1
-
-
 def with_positions(df: DataFrame, order: list[Column], name: str = "position",
-                   start: int = 1) -> DataFrame:
+                   start: int = 1, partition_by: list[str] | None = None) -> DataFrame:
     """Add ``name`` = start, start+1, ... following ``order`` (a total order).
 
-    ``order`` must break all ties, or rows with equal sort keys get an
-    arbitrary (though consistent) relative numbering.
+    With ``partition_by``, numbering restarts for each value of those
+    columns; ``order`` must then begin with them. ``order`` must break all
+    ties, or rows with equal sort keys get an arbitrary (though consistent)
+    relative numbering.
     """
+    groups = list(partition_by or [])
     shared_dir(df.sparkSession)
     ranked = (df.orderBy(*order)
               .withColumn("_pid", F.spark_partition_id())
-              .withColumn("_idx", F.monotonically_increasing_id().bitwiseAND(F.lit(_LOW_BITS)))
+              .withColumn("_mid", F.monotonically_increasing_id())
               .checkpoint(eager=True))
-    counts = ranked.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
-    # One row per partition: a bounded table, safe to window and broadcast.
-    offsets = counts.select(
-        "_pid",
-        (F.sum("_n").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)))
-        .alias("_off"))
-    return (ranked.join(F.broadcast(offsets), "_pid")
-            .withColumn(name, (F.coalesce(F.col("_off"), F.lit(0)) + F.col("_idx")
-                               + F.lit(start)).cast("long"))
-            .drop("_pid", "_idx", "_off"))
+    # One row per (partition, group): a table bounded by the partition count
+    # times the number of groups, safe to window and broadcast.
+    counts = ranked.groupBy("_pid", *groups).agg(F.count(F.lit(1)).alias("_n"),
+                                                  F.min("_mid").alias("_first"))
+    before = Window.partitionBy(*groups).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("_pid", *groups, "_first",
+                            F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
+    index = F.col("_mid") - F.col("_first")
+    return (ranked.join(F.broadcast(offsets), ["_pid", *groups])
+            .withColumn(name, (F.col("_off") + index + F.lit(start)).cast("long"))
+            .drop("_pid", "_mid", "_off", "_first"))
 
 
 def small_positions(df: DataFrame, order: list[Column], name: str = "position") -> DataFrame:

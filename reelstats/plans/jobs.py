@@ -9,6 +9,7 @@ named by ``spark.checkpoint.dir`` and return what they wrote, read back.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reelstats.config import subdir
 from reelstats.operators import (approx, dump_reports, prediction, quality, reports, reviews,
@@ -313,7 +314,7 @@ def upload_file_checks(spark: SparkSession, root: str) -> DataFrame:
 def _load(spark: SparkSession, root: str, target: str) -> DataFrame:
     """Load one target after its files pass the checks; publish it."""
     files = cat.upload_files(spark, root)
-    uploads.require_valid_uploads(files, target)
+    uploads.require_valid_uploads(files, [target])
     loaded = uploads.load_uploads(files, target)
     return publish_table(spark, target, loaded, [uploads.UPLOAD_ID[target]],
                          subdir(spark, "catalogue"))
@@ -338,18 +339,18 @@ def load_movie_reviews_csv(spark: SparkSession, root: str) -> DataFrame:
 def load_catalogue(spark: SparkSession, root: str) -> DataFrame:
     """Load all four uploaded tables together; report rows and orphans per table."""
     files = cat.upload_files(spark, root)
-    tables = {t: uploads.load_uploads(files, t) for t in uploads.UPLOAD_COLUMNS}
-    for t in tables:
-        uploads.require_valid_uploads(files, t)
+    uploads.require_valid_uploads(files)
+    tables = uploads.load_all(files)
     target = subdir(spark, "catalogue")
     counts = publish_tables(spark, tables, {t: [uploads.UPLOAD_ID[t]] for t in tables}, target)
     from reelstats.sinks.publish import read_published
     loaded = {t: read_published(spark, t, target) for t in tables}
-    rows = []
-    for t, df in loaded.items():
-        orphans = (0 if t == "movies" else
-                   quality.orphan_rows(df, loaded["movies"], t).count())
-        rows.append((t, counts[t], orphans))
+    children = [quality.orphan_rows(df, loaded["movies"], t)
+                for t, df in loaded.items() if t != "movies"]
+    from functools import reduce
+    orphans = {r.child_table: r.n for r in reduce(DataFrame.unionByName, children)
+               .groupBy("child_table").agg(F.count(F.lit(1)).alias("n")).collect()}
+    rows = [(t, counts[t], orphans.get(t, 0)) for t in tables]
     return spark.createDataFrame(rows, "table_name string, row_count bigint, orphan_rows bigint")
 
 

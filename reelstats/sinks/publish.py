@@ -49,6 +49,19 @@ def check_keys(df: DataFrame, keys: list[str], name: str = "result") -> None:
         raise KeyViolation(f"{name}: NULL or repeated key in {keys}: {bad}")
 
 
+def _count_and_check(df: DataFrame, keys: list[str]) -> tuple[int, int]:
+    """Row count and number of bad keys (NULL or repeated), in one pass."""
+    any_null = F.lit(False)
+    for k in keys:
+        any_null = any_null | F.col(k).isNull()
+    per_key = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"),
+                                    F.max(any_null.cast("int")).alias("_null"))
+    row = per_key.agg(F.sum("_rows").alias("rows"),
+                      F.count(F.when((F.col("_rows") > 1) | (F.col("_null") == 1), 1))
+                      .alias("bad")).first()
+    return int(row["rows"] or 0), int(row["bad"] or 0)
+
+
 def _hadoop_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
@@ -104,9 +117,11 @@ def publish_tables(spark: SparkSession, tables: dict[str, DataFrame],
         path = f"{root}/{name}/run={run}"
         df.write.mode("errorifexists").parquet(path)
         back = spark.read.parquet(path)
-        check_keys(back, keys.get(name, []) or back.columns[:1], name)
+        rows, bad = _count_and_check(back, keys.get(name, []) or back.columns[:1])
+        if bad:
+            raise KeyViolation(f"{name}: {bad} NULL or repeated keys in {keys.get(name)}")
         written[name] = path
-        counts[name] = back.count()
+        counts[name] = rows
     manifest = dict(current_manifest(spark, root))
     manifest.update(written)
     _write_small_file(spark, f"{root}/_manifests/{run}.json",

@@ -20,7 +20,7 @@ import sys
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark import cloudpickle
+from pyspark import StorageLevel, cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -104,34 +104,42 @@ def distinct_uploads(uploads: DataFrame) -> DataFrame:
 def upload_records(uploads: DataFrame) -> DataFrame:
     """(file_name, target, record_no, fields) of every distinct upload.
 
-    ``record_no`` 0 is the header row.
+    ``record_no`` 0 is the header row. The result is persisted, since the
+    checks and the load both read it; a lost executor recomputes its part.
     """
     # Ship this module's task code by value, so executors need no install.
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
     files = distinct_uploads(uploads).select("file_name", "target", "body")
     return files.mapInPandas(
-        _tokenize, "file_name string, target string, record_no long, fields array<string>")
+        _tokenize, "file_name string, target string, record_no long, fields array<string>"
+    ).persist(StorageLevel.MEMORY_AND_DISK)
 
 
-def upload_file_checks(uploads: DataFrame) -> DataFrame:
-    """Per file name: header check, data rows, rows of the wrong width, copies."""
-    records = upload_records(uploads)
-    headers = records.where(F.col("record_no") == 0).select(
-        "file_name", F.col("fields").alias("header"))
-    data = (records.where(F.col("record_no") > 0)
-            .join(headers, "file_name", "left")
-            .groupBy("file_name")
-            .agg(F.count(F.lit(1)).alias("data_rows"),
-                 F.count(F.when(F.size("fields") != F.size("header"), 1)).alias("bad_rows")))
+def _expected_header() -> Column:
     expected = None
     for target, cols in UPLOAD_COLUMNS.items():
         arr = F.array(*[F.lit(c) for c, _ in cols])
         expected = (F.when(F.col("target") == target, arr) if expected is None
                     else expected.when(F.col("target") == target, arr))
+    return expected
+
+
+def upload_file_checks(uploads: DataFrame) -> DataFrame:
+    """Per file name: header check, data rows, rows of the wrong width, copies."""
+    records = upload_records(uploads)
+    headers = records.where(F.col("record_no") == 0).select(
+        "file_name", F.size("fields").alias("_width"))
+    per_file = (records.where(F.col("record_no") > 0).join(headers, "file_name", "left")
+                .groupBy("file_name")
+                .agg(F.count(F.lit(1)).alias("data_rows"),
+                     F.count(F.when(F.size("fields") != F.col("_width"), 1)).alias("bad_rows")))
+    header_rows = records.where(F.col("record_no") == 0).select(
+        "file_name", F.col("fields").alias("header"))
     files = distinct_uploads(uploads).select("file_name", "target", "copies")
-    return (files.join(headers, "file_name", "left").join(data, "file_name", "left")
+    return (files.join(header_rows, "file_name", "left").join(per_file, "file_name", "left")
             .select("file_name", "target",
-                    F.coalesce(F.col("header") == expected, F.lit(False)).alias("header_ok"),
+                    F.coalesce(F.col("header") == _expected_header(), F.lit(False))
+                    .alias("header_ok"),
                     F.coalesce("data_rows", F.lit(0)).cast("long").alias("data_rows"),
                     F.coalesce("bad_rows", F.lit(0)).cast("long").alias("bad_rows"),
                     F.col("copies").cast("long")))
@@ -152,36 +160,47 @@ def _typed(col: Column, kind: str) -> Column:
     raise ValueError(kind)
 
 
-def load_uploads(uploads: DataFrame, target: str) -> DataFrame:
-    """The rows of ``target``'s uploaded files, typed and numbered in load order.
-
-    Files load in file-name order, rows in file order; the running number
-    (from 1) is the row id. Fields bind by position; missing ones are NULL,
-    extra ones dropped; a value that does not parse as its type is NULL.
-    Text is kept exactly.
-    """
+def _typed_rows(numbered: DataFrame, target: str) -> DataFrame:
     cols = UPLOAD_COLUMNS[target]
-    rows = (upload_records(uploads)
-            .where((F.col("target") == target) & (F.col("record_no") > 0)))
-    numbered = with_positions(rows, [F.asc("file_name"), F.asc("record_no")],
-                              name=UPLOAD_ID[target])
-    return numbered.select(
-        UPLOAD_ID[target],
+    return numbered.where(F.col("target") == target).select(
+        F.col("_row").alias(UPLOAD_ID[target]),
         *[_typed(F.get(F.col("fields"), i), kind).alias(name)
           for i, (name, kind) in enumerate(cols)])
 
 
+def load_all(uploads: DataFrame, targets: list[str] | None = None) -> dict[str, DataFrame]:
+    """Each target's rows, typed and numbered in load order, from one tokenizing pass.
+
+    Files load in file-name order, rows in file order; the running number
+    (from 1, per target) is the row id. Fields bind by position; missing ones
+    are NULL, extra ones dropped; a value that does not parse as its type is
+    NULL. Text is kept exactly.
+    """
+    targets = targets or list(UPLOAD_COLUMNS)
+    rows = upload_records(uploads).where(
+        (F.col("record_no") > 0) & F.col("target").isin(targets))
+    numbered = with_positions(rows, [F.asc("target"), F.asc("file_name"), F.asc("record_no")],
+                              name="_row", partition_by=["target"])
+    return {t: _typed_rows(numbered, t) for t in targets}
+
+
+def load_uploads(uploads: DataFrame, target: str) -> DataFrame:
+    """The rows of one target's uploaded files (see ``load_all``)."""
+    return load_all(uploads, [target])[target]
+
+
 class UploadRejected(ValueError):
     """An uploaded file failed its checks, so its target is not loaded."""
 
 
-def require_valid_uploads(uploads: DataFrame, target: str) -> None:
-    """Raise ``UploadRejected`` when any file of ``target`` fails a check.
+def require_valid_uploads(uploads: DataFrame, targets: list[str] | None = None) -> None:
+    """Raise ``UploadRejected`` when any file of the targets fails a check.
 
     A file fails when its header is not the target's column list or a
     record has a different number of fields than the header.
     """
-    checks = upload_file_checks(uploads.where(F.col("target") == target))
+    targets = targets or list(UPLOAD_COLUMNS)
+    checks = upload_file_checks(uploads.where(F.col("target").isin(targets)))
     bad = checks.where(~F.col("header_ok") | (F.col("bad_rows") > 0)).limit(5).collect()
     if bad:
-        raise UploadRejected(f"{target}: {[(r.file_name, r.header_ok, r.bad_rows) for r in bad]}")
+        raise UploadRejected(f"{targets}: {[(r.file_name, r.header_ok, r.bad_rows) for r in bad]}")

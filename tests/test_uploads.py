@@ -72,6 +72,6 @@ def test_bad_header_or_width_rejects_target(spark):
     assert checks == {"movie_actors_000_0000.csv": (True, 1),
                       "movie_genres_000_0000.csv": (False, 0)}
     with pytest.raises(uploads.UploadRejected):
-        uploads.require_valid_uploads(files, "movie_actors")
+        uploads.require_valid_uploads(files, ["movie_actors"])
     with pytest.raises(uploads.UploadRejected):
-        uploads.require_valid_uploads(files, "movie_genres")
+        uploads.require_valid_uploads(files, ["movie_genres"])
