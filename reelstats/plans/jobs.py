@@ -163,7 +163,7 @@ def quarantine_reviews(spark: SparkSession, root: str) -> DataFrame:
 
 def _clusters(spark: SparkSession, root: str, save: bool = False) -> DataFrame:
     clusters, model, _ = segmentation.cluster_movies(cat.movies(spark, root))
-    if save:
+    if save and model is not None:
         model.write().overwrite().save(subdir(spark, "models", "movie_clusters"))
     return clusters
 

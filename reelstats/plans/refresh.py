@@ -50,7 +50,8 @@ def all_results(spark: SparkSession, root: str, save_models: bool = True
     clusters, cluster_model, _ = segmentation.cluster_movies(movies)
     model = prediction.RatingModel(movies, genres)
     if save_models:
-        cluster_model.write().overwrite().save(subdir(spark, "models", "movie_clusters"))
+        if cluster_model is not None:
+            cluster_model.write().overwrite().save(subdir(spark, "models", "movie_clusters"))
         prediction.save_models(model, subdir(spark, "models", "rating_prediction"))
     results["movie_clusters"] = conform(clusters, RESULTS["movie_clusters"][0])
     results["rating_predictions"] = conform(model.predictions(), RESULTS["rating_predictions"][0])
