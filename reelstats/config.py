@@ -28,12 +28,41 @@ RECOMMENDED_CONF = {
 }
 
 
+# Additional settings for a large cluster reading tens of terabytes. Shuffle
+# partitions start high and adaptive execution coalesces them to about the
+# advisory size; skewed partitions above the thresholds are split; file
+# splits stay large enough to keep task counts manageable; streaming state
+# lives in RocksDB on local disk with changelog checkpoints to shared storage.
+CLUSTER_CONF = {
+    "spark.sql.shuffle.partitions": "20000",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "512m",
+    "spark.sql.files.maxPartitionBytes": "512m",
+    "spark.sql.autoBroadcastJoinThreshold": "64m",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
-                  app_name: str = "reelstats") -> SparkSession:
-    """A session with the recommended settings (for local runs and tests)."""
-    builder = (SparkSession.builder.master(master).appName(app_name)
-               .config("spark.sql.shuffle.partitions", str(shuffle_partitions)))
-    for key, value in RECOMMENDED_CONF.items():
+                  app_name: str = "reelstats", cluster: bool = False) -> SparkSession:
+    """A session with the recommended settings.
+
+    With ``cluster`` the large-cluster settings are applied too (and
+    ``shuffle_partitions`` is ignored); ``master`` is then usually left to
+    the submitting environment.
+    """
+    builder = SparkSession.builder.appName(app_name)
+    if master:
+        builder = builder.master(master)
+    settings = dict(RECOMMENDED_CONF)
+    settings["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    if cluster:
+        settings.update(CLUSTER_CONF)
+    for key, value in settings.items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
 

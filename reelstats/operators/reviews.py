@@ -13,8 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelstats.functions import (exact_value, in_rating_range, mean_half_even,
-                                 rating_bin, trimmed_or_null)
+from reelstats.functions import (exact_mean_aggs, exact_value, in_rating_range, is_finite,
+                                 mean_half_even, rating_bin, trimmed_or_null)
 from reelstats.functions.ids import small_positions
 from reelstats.functions.sqltext import (exact_sum_sql, in_range_sql, mean2_sql,
                                          trimmed_or_null_sql)
@@ -208,3 +208,60 @@ ACTOR_STATS_SQL = _pair_stats_sql(
 WHERE movie_id IS NOT NULL AND {trimmed_or_null_sql('actor')} IS NOT NULL""", ["actor"])
 GENRE_RATING_STATS_SQL = _pair_stats_sql(_GENRE_PAIRS_SQL, ["genre"])
 GENRE_YEARLY_RATING_SQL = _pair_stats_sql(_GENRE_PAIRS_SQL, ["genre", "year"])
+
+
+def reviewer_activity(reviews: DataFrame) -> DataFrame:
+    """Per reviewer name: reviews, films, rated reviews, mean score, first and last post.
+
+    Names compare exactly; NULL names are left out. One name may hold a third
+    of all rows: every aggregate here is partial before the shuffle, and the
+    distinct film count is planned as a (name, film) aggregation first.
+    """
+    rated = in_rating_range("user_rating")
+    agg = (reviews.where(F.col("user_name").isNotNull())
+           .groupBy("user_name")
+           .agg(F.count(F.lit(1)).alias("reviews"),
+                F.countDistinct("movie_id").alias("films"),
+                F.count(F.when(rated, 1)).alias("rated_reviews"),
+                F.sum(F.when(rated, exact_value("user_rating"))).alias("_sum"),
+                F.min("review_time").alias("first_review"),
+                F.max("review_time").alias("last_review")))
+    return agg.select("user_name", "reviews", "films", "rated_reviews",
+                      mean_half_even("_sum", "rated_reviews").alias("avg_user_rating"),
+                      "first_review", "last_review")
+
+
+REVIEWER_ACTIVITY_SQL = f"""
+SELECT user_name, count(*) AS reviews, count(DISTINCT movie_id) AS films,
+       count(*) FILTER (WHERE {in_range_sql('user_rating')}) AS rated_reviews,
+       {mean2_sql('CAST(sum(CASE WHEN ' + in_range_sql('user_rating') + ' THEN CAST(user_rating AS DECIMAL(28,6)) END) * 1000000 AS HUGEINT)',
+                  'count(*) FILTER (WHERE ' + in_range_sql('user_rating') + ')')} AS avg_user_rating,
+       timezone('UTC', min(review_time)) AS first_review,
+       timezone('UTC', max(review_time)) AS last_review
+FROM movie_reviews WHERE user_name IS NOT NULL GROUP BY user_name
+"""
+
+
+def director_yearly_rating(movies: DataFrame) -> DataFrame:
+    """Rated-film count and mean rating per (trimmed director, release year).
+
+    The rules of the director report (finite ratings, no range check,
+    whole trimmed value as key) per year, for a director's trend over time.
+    """
+    rows = (movies.select(trimmed_or_null("director").alias("director"), "year", "rating")
+            .where(F.col("director").isNotNull() & F.col("year").isNotNull()
+                   & is_finite("rating")))
+    agg = rows.groupBy("director", "year").agg(*exact_mean_aggs("rating"))
+    return agg.select("director", "year", F.col("_n").alias("movie_count"),
+                      mean_half_even("_sum", "_n").alias("avg_rating"))
+
+
+DIRECTOR_YEARLY_RATING_SQL = f"""
+SELECT director, year, n AS movie_count, {mean2_sql('s', 'n')} AS avg_rating
+FROM (SELECT {trimmed_or_null_sql('director')} AS director, year,
+             {exact_sum_sql('rating')} AS s, count(*) AS n
+      FROM movies
+      WHERE {trimmed_or_null_sql('director')} IS NOT NULL AND year IS NOT NULL
+        AND rating IS NOT NULL AND isfinite(rating)
+      GROUP BY 1, 2)
+"""

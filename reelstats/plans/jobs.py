@@ -111,6 +111,14 @@ def genre_yearly_rating(spark: SparkSession, root: str) -> DataFrame:
     return reviews.genre_yearly_rating(cat.movies(spark, root), cat.movie_genres(spark, root))
 
 
+def reviewer_activity(spark: SparkSession, root: str) -> DataFrame:
+    return reviews.reviewer_activity(cat.movie_reviews(spark, root))
+
+
+def director_yearly_rating(spark: SparkSession, root: str) -> DataFrame:
+    return reviews.director_yearly_rating(cat.movies(spark, root))
+
+
 # --- approximate aggregates -------------------------------------------------------
 
 def approx_distinct_reviewers_per_movie(spark: SparkSession, root: str) -> DataFrame:
