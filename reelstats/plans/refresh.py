@@ -103,13 +103,27 @@ def results_as_json(spark: SparkSession, root: str) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
+def plain_double(c: F.Column) -> F.Column:
+    """A finite double as plain decimal text with at least one fractional digit.
+
+    Spark renders large and tiny doubles in scientific notation ('1.0E7');
+    those are rewritten from their exact decimal form with trailing zeros
+    removed ('10000000.0'). Values beyond 20 integer digits keep the
+    scientific form.
+    """
+    text = c.cast("string")
+    plain = F.regexp_replace(c.try_cast("decimal(38,18)").cast("string"), r"(\.[0-9]*?)0+$", "$1")
+    plain = F.regexp_replace(plain, r"\.$", ".0")
+    return F.when(text.contains("E") & plain.isNotNull(), plain).otherwise(text)
+
+
 def snapshot_field(df: DataFrame, column: str) -> F.Column:
     """One column as dump text: 'null' for NULL, ISO dates, '7.0' style doubles."""
     c = F.col(column)
     dtype = df.schema[column].dataType.simpleString()
     if dtype == "double":
         text = (F.when(F.isnan(c), "NaN").when(c == float("inf"), "Infinity")
-                .when(c == float("-inf"), "-Infinity").otherwise(c.cast("string")))
+                .when(c == float("-inf"), "-Infinity").otherwise(plain_double(c)))
     elif dtype == "date":
         text = F.date_format(c, "yyyy-MM-dd")
     else:
