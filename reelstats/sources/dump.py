@@ -16,7 +16,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelstats.functions.text import TRIM_PATTERN
+from reelstats.functions.text import DECIMAL_PATTERN, TRIM_PATTERN
 from reelstats.functions import (parse_decimal_text, parse_integer_text, parse_iso_date,
                                  split_fields, utrim)
 
@@ -141,3 +141,44 @@ FROM (SELECT line_id, source,
       WHERE source IS NOT NULL)
 WHERE header OR n < CASE source WHEN 'movies' THEN 14 WHEN 'movie_genres' THEN 3 ELSE 5 END
 """.replace("{TRIM}", TRIM_PATTERN)
+
+
+def _typed_sql(field_expr: str, kind: str) -> str:
+    """DuckDB: one raw dump field parsed leniently as ``kind``."""
+    t = f"regexp_replace({field_expr}, '{TRIM_PATTERN}', '', 'g')"
+    if kind == "text":
+        return f"(CASE WHEN {t} NOT IN ('', 'null') THEN {field_expr} END)"
+    if kind in ("long", "int"):
+        target = "BIGINT" if kind == "long" else "INTEGER"
+        return f"(CASE WHEN regexp_full_match({t}, '[+-]?[0-9]+') THEN TRY_CAST({t} AS {target}) END)"
+    if kind == "double":
+        return (f"(CASE WHEN regexp_full_match({t}, '{DECIMAL_PATTERN[1:-1]}') "
+                f"AND isfinite(TRY_CAST({t} AS DOUBLE)) THEN TRY_CAST({t} AS DOUBLE) END)")
+    if kind == "date":
+        return (f"(CASE WHEN regexp_full_match({t}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') "
+                f"THEN TRY_CAST({t} AS DATE) END)")
+    raise ValueError(kind)
+
+
+PARSE_EXPORT_LINES_SQL = """
+SELECT line_id, source, string_split(regexp_replace(line, '""" + TRIM_PATTERN + """', '', 'g'), ',')
+       AS fields
+FROM (SELECT line_id, line,
+             CASE WHEN starts_with(file, 'movies/') THEN 'movies'
+                  WHEN starts_with(file, 'movie_genres/') THEN 'movie_genres'
+                  WHEN starts_with(file, 'movie_reviews/') THEN 'movie_reviews' END AS source
+      FROM export_lines)
+WHERE source IS NOT NULL
+  AND NOT ((source = 'movies' AND starts_with(line, 'movie_id'))
+        OR (source = 'movie_genres' AND (starts_with(line, 'id') OR starts_with(line, 'movie_id')))
+        OR (source = 'movie_reviews' AND starts_with(line, 'id')))
+  AND len(string_split(regexp_replace(line, '""" + TRIM_PATTERN + """', '', 'g'), ','))
+      >= CASE source WHEN 'movies' THEN 14 WHEN 'movie_genres' THEN 3 ELSE 5 END
+"""
+
+SCAN_MOVIE_SNAPSHOT_SQL = "SELECT line_id, " + ",\n       ".join(
+    f"{_typed_sql(f'f[{i + 1}]', kind)} AS {name}"
+    for i, (name, kind) in enumerate(MOVIE_DUMP_COLUMNS)) + """
+FROM (SELECT line_id, string_split(line, ',') AS f FROM export_lines
+      WHERE starts_with(file, 'movies/') AND NOT starts_with(line, 'movie_id'))
+"""
