@@ -58,15 +58,24 @@ WHERE {in_range_sql('rating')} AND rating_count IS NOT NULL
 """
 
 
+def missing_film_ids(child: DataFrame, movies: DataFrame) -> DataFrame:
+    """Distinct non-NULL ``movie_id`` values of ``child`` that name no film.
+
+    The child is first reduced to its distinct film ids (a partial aggregate
+    that reads one column), so only film-sized data meets the film keys.
+    """
+    ids = child.select("movie_id").where(F.col("movie_id").isNotNull()).distinct()
+    return ids.join(movies.select("movie_id"), "movie_id", "left_anti")
+
+
 def orphan_rows(child: DataFrame, movies: DataFrame, table_name: str) -> DataFrame:
     """Rows of ``child`` whose non-NULL ``movie_id`` names no film.
 
-    A left anti join on the film key. Adaptive execution broadcasts the film
-    keys when their measured size is small and splits a hot child key
-    across tasks otherwise.
+    The rows are matched against the missing ids, normally a small set that
+    adaptive execution broadcasts, so the child table is not shuffled; a
+    large set falls back to a sort-merge semi join with skew splitting.
     """
-    return (child.where(F.col("movie_id").isNotNull())
-            .join(movies.select("movie_id"), "movie_id", "left_anti")
+    return (child.join(missing_film_ids(child, movies), "movie_id", "left_semi")
             .select(F.lit(table_name).alias("child_table"), "id", "movie_id"))
 
 
@@ -138,16 +147,16 @@ def review_verdicts(movies: DataFrame, reviews: DataFrame) -> DataFrame:
     'rating_missing' (NULL score), 'rating_invalid' (NaN, infinite or
     outside 0..10).
     """
-    known = movies.select("movie_id", F.lit(True).alias("_known"))
-    joined = reviews.join(known, "movie_id", "left")
+    missing = missing_film_ids(reviews, movies).withColumn("_missing", F.lit(True))
+    joined = reviews.join(missing, "movie_id", "left")
     rating = F.col("user_rating")
-    reason = (F.when(F.col("_known").isNull(), "movie_missing")
+    reason = (F.when(F.col("movie_id").isNull() | F.col("_missing").isNotNull(), "movie_missing")
               .when(rating.isNull(), "rating_missing")
               .when(~in_rating_range(rating), "rating_invalid"))
     return (joined.withColumn("reason", reason)
             .withColumn("status", F.when(F.col("reason").isNull(), "valid")
                         .otherwise("quarantined"))
-            .drop("_known"))
+            .drop("_missing"))
 
 
 def quarantine_reviews(movies: DataFrame, reviews: DataFrame) -> DataFrame:
