@@ -145,7 +145,8 @@ def upload_file_checks(uploads: DataFrame) -> DataFrame:
                     F.col("copies").cast("long")))
 
 
-def _typed(col: Column, kind: str) -> Column:
+def typed_value(col: Column, kind: str) -> Column:
+    """A text value as ``kind``; text is kept exactly, other kinds are parsed trimmed."""
     if kind == "text":
         return col
     t = utrim(col)
@@ -164,7 +165,7 @@ def _typed_rows(numbered: DataFrame, target: str) -> DataFrame:
     cols = UPLOAD_COLUMNS[target]
     return numbered.where(F.col("target") == target).select(
         F.col("_row").alias(UPLOAD_ID[target]),
-        *[_typed(F.get(F.col("fields"), i), kind).alias(name)
+        *[typed_value(F.get(F.col("fields"), i), kind).alias(name)
           for i, (name, kind) in enumerate(cols)])
 
 
