@@ -133,10 +133,11 @@ def upload_file_checks(uploads: DataFrame) -> DataFrame:
                 .groupBy("file_name")
                 .agg(F.count(F.lit(1)).alias("data_rows"),
                      F.count(F.when(F.size("fields") != F.col("_width"), 1)).alias("bad_rows")))
-    header_rows = records.where(F.col("record_no") == 0).select(
-        "file_name", F.col("fields").alias("header"))
-    files = distinct_uploads(uploads).select("file_name", "target", "copies")
-    return (files.join(header_rows, "file_name", "left").join(per_file, "file_name", "left")
+    # The header as written: the first line, split on every comma.
+    first_line = F.regexp_extract(F.col("body"), r"^([^\r\n]*)", 1)
+    files = distinct_uploads(uploads).select(
+        "file_name", "target", "copies", F.split(first_line, ",", -1).alias("header"))
+    return (files.join(per_file, "file_name", "left")
             .select("file_name", "target",
                     F.coalesce(F.col("header") == _expected_header(), F.lit(False))
                     .alias("header_ok"),

@@ -75,3 +75,10 @@ def test_bad_header_or_width_rejects_target(spark):
         uploads.require_valid_uploads(files, ["movie_actors"])
     with pytest.raises(uploads.UploadRejected):
         uploads.require_valid_uploads(files, ["movie_genres"])
+
+
+def test_quoted_header_is_not_the_column_list(spark):
+    files = _uploads(spark, [(1, "movie_actors", "movie_actors_000_0000.csv",
+                              '"movie_id","actor"\n1,A\n')])
+    row = uploads.upload_file_checks(files).first()
+    assert row.header_ok is False and row.data_rows == 1 and row.bad_rows == 0
