@@ -10,6 +10,7 @@ publishes a complete new set.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -50,9 +51,14 @@ def all_results(spark: SparkSession, root: str, save_models: bool = True
     clusters, cluster_model, _ = segmentation.cluster_movies(movies)
     model = prediction.RatingModel(movies, genres)
     if save_models:
+        saves = [lambda: prediction.save_models(model, subdir(spark, "models", "rating_prediction"))]
         if cluster_model is not None:
-            cluster_model.write().overwrite().save(subdir(spark, "models", "movie_clusters"))
-        prediction.save_models(model, subdir(spark, "models", "rating_prediction"))
+            saves.append(lambda: cluster_model.write().overwrite().save(
+                subdir(spark, "models", "movie_clusters")))
+        # Independent writes: run them side by side; any failure is raised.
+        with ThreadPoolExecutor(max_workers=len(saves)) as pool:
+            for future in [pool.submit(save) for save in saves]:
+                future.result()
     results["movie_clusters"] = conform(clusters, RESULTS["movie_clusters"][0])
     results["rating_predictions"] = conform(model.predictions(), RESULTS["rating_predictions"][0])
     return results, model.metrics()

@@ -18,6 +18,7 @@ from __future__ import annotations
 import json
 import time
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -103,7 +104,8 @@ def current_manifest(spark: SparkSession, root: str) -> dict[str, str]:
 
 
 def publish_tables(spark: SparkSession, tables: dict[str, DataFrame],
-                   keys: dict[str, list[str]], root: str | None = None) -> dict[str, int]:
+                   keys: dict[str, list[str]], root: str | None = None,
+                   max_parallel: int = 4) -> dict[str, int]:
     """Write, validate and publish ``tables`` together; return their row counts.
 
     Nothing becomes current unless every table was written and passed its
@@ -111,17 +113,22 @@ def publish_tables(spark: SparkSession, tables: dict[str, DataFrame],
     """
     root = root or default_root(spark)
     run = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
-    written: dict[str, str] = {}
-    counts: dict[str, int] = {}
-    for name, df in tables.items():
+
+    def write_and_check(name: str) -> tuple[str, str, int]:
         path = f"{root}/{name}/run={run}"
-        df.write.mode("errorifexists").parquet(path)
+        tables[name].write.mode("errorifexists").parquet(path)
         back = spark.read.parquet(path)
         rows, bad = _count_and_check(back, keys.get(name, []) or back.columns[:1])
         if bad:
             raise KeyViolation(f"{name}: {bad} NULL or repeated keys in {keys.get(name)}")
-        written[name] = path
-        counts[name] = rows
+        return name, path, rows
+
+    # The tables are independent jobs; submitting them together lets the
+    # scheduler overlap them. Any failure stops the publish before the manifest.
+    with ThreadPoolExecutor(max_workers=min(len(tables), max_parallel) or 1) as pool:
+        done = list(pool.map(write_and_check, tables))
+    written = {name: path for name, path, _ in done}
+    counts = {name: rows for name, _, rows in done}
     manifest = dict(current_manifest(spark, root))
     manifest.update(written)
     _write_small_file(spark, f"{root}/_manifests/{run}.json",
