@@ -8,18 +8,21 @@ named by ``spark.checkpoint.dir`` and return what they wrote, read back.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelstats.config import subdir
+from reelstats.config import fresh_dir, subdir
+from reelstats.functions.ids import small_positions, with_positions
 from reelstats.operators import (approx, dump_reports, prediction, quality, reports, reviews,
                                  segmentation)
+from reelstats.plans import refresh
 from reelstats.schemas import RESULTS, conform
-from reelstats.sinks.publish import publish_table, publish_tables
+from reelstats.sinks.publish import publish_table, publish_tables, read_published
 from reelstats.sinks.text import write_tsv
 from reelstats.sources import catalogue as cat
 from reelstats.sources import dump, uploads
-from reelstats.plans import refresh
 
 
 def _publish(spark: SparkSession, name: str, df: DataFrame) -> DataFrame:
@@ -53,106 +56,130 @@ def user_rating_dist(spark: SparkSession, root: str) -> DataFrame:
 # --- chart views ----------------------------------------------------------------
 
 def genre_share(spark: SparkSession, root: str) -> DataFrame:
+    """Each genre's share of all tags, in percent (the genre pie chart)."""
     return reports.genre_share(reports.genre_count(cat.movie_genres(spark, root)))
 
 
 def directors_ranked(spark: SparkSession, root: str) -> DataFrame:
+    """All directors by rated-film count, then name, numbered 1..n."""
     return reports.directors_ranked(reports.director_stats(cat.movies(spark, root)))
 
 
 def top_directors(spark: SparkSession, root: str) -> DataFrame:
+    """The ten directors with the most rated films."""
     return reports.top_directors(reports.director_stats(cat.movies(spark, root)))
 
 
 def genres_ranked(spark: SparkSession, root: str) -> DataFrame:
+    """All genres by tag count, then name, numbered 1..n."""
     return reports.genres_ranked(reports.genre_count(cat.movie_genres(spark, root)))
 
 
 def yearly_rating_series(spark: SparkSession, root: str) -> DataFrame:
+    """The yearly mean rating as a chart series ordered by year."""
     return reports.yearly_rating_series(reports.yearly_rating(cat.movies(spark, root)))
 
 
 def rating_bin_series(spark: SparkSession, root: str) -> DataFrame:
+    """The review-score histogram as a chart series ordered by bin."""
     return reports.rating_bin_series(reports.user_rating_dist(cat.movie_reviews(spark, root)))
 
 
 # --- review, cast and genre statistics ------------------------------------------
 
 def movie_review_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Per reviewed film: review rows, rated reviews, mean score, catalogue rating."""
     return reviews.movie_review_stats(cat.movies(spark, root), cat.movie_reviews(spark, root))
 
 
 def director_review_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Per director: reviews of their films, rated reviews and mean score."""
     return reviews.director_review_stats(cat.movies(spark, root), cat.movie_reviews(spark, root))
 
 
 def rating_dist_by_genre(spark: SparkSession, root: str) -> DataFrame:
+    """Half-point review-score histogram per genre of the reviewed film."""
     return reviews.rating_dist_by_genre(cat.movie_genres(spark, root),
                                         cat.movie_reviews(spark, root))
 
 
 def yearly_review_volume(spark: SparkSession, root: str) -> DataFrame:
+    """Review rows and distinct reviewer names per UTC year of posting."""
     return reviews.yearly_review_volume(cat.movie_reviews(spark, root))
 
 
 def top_reviewed_movies(spark: SparkSession, root: str) -> DataFrame:
+    """The twenty films with the most review rows."""
     return reviews.top_reviewed_movies(cat.movies(spark, root), cat.movie_reviews(spark, root))
 
 
 def actor_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Rated-film count and mean rating per actor."""
     return reviews.actor_stats(cat.movies(spark, root), cat.movie_actors(spark, root))
 
 
 def genre_rating_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Rated-film count and mean rating per genre."""
     return reviews.genre_rating_stats(cat.movies(spark, root), cat.movie_genres(spark, root))
 
 
 def genre_yearly_rating(spark: SparkSession, root: str) -> DataFrame:
+    """Rated-film count and mean rating per genre and release year."""
     return reviews.genre_yearly_rating(cat.movies(spark, root), cat.movie_genres(spark, root))
 
 
 def reviewer_activity(spark: SparkSession, root: str) -> DataFrame:
+    """Per reviewer: reviews, films, rated reviews, mean score, first and last post."""
     return reviews.reviewer_activity(cat.movie_reviews(spark, root))
 
 
 def director_yearly_rating(spark: SparkSession, root: str) -> DataFrame:
+    """Rated-film count and mean rating per director and release year."""
     return reviews.director_yearly_rating(cat.movies(spark, root))
 
 
 # --- approximate aggregates -------------------------------------------------------
 
 def approx_distinct_reviewers_per_movie(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated distinct reviewers per film (HLL sketch)."""
     return approx.approx_distinct_reviewers_per_movie(cat.movie_reviews(spark, root))
 
 
 def approx_rating_quantiles_by_year(spark: SparkSession, root: str) -> DataFrame:
+    """Film count and approximate rating quartiles per release year."""
     return approx.approx_rating_quantiles_by_year(cat.movies(spark, root))
 
 
 def approx_top_reviewers(spark: SparkSession, root: str) -> DataFrame:
+    """Reviewers writing at least 0.1% of named reviews, with approximate counts."""
     return approx.approx_top_reviewers(cat.movie_reviews(spark, root))
 
 
 # --- catalogue checks ---------------------------------------------------------------
 
 def movie_validation_report(spark: SparkSession, root: str) -> DataFrame:
+    """Film rows failing each check the rating jobs apply."""
     return quality.movie_validation_report(cat.movies(spark, root))
 
 
 def rated_movies(spark: SparkSession, root: str) -> DataFrame:
+    """Films with a rating in 0..10 and a vote count: the clustering input."""
     return quality.rated_movies(cat.movies(spark, root))
 
 
 def orphan_child_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Cast, genre and review rows naming a film missing from the catalogue."""
     return quality.orphan_child_rows(cat.movies(spark, root), cat.movie_actors(spark, root),
                                      cat.movie_genres(spark, root), cat.movie_reviews(spark, root))
 
 
 def duplicate_genre_tags(spark: SparkSession, root: str) -> DataFrame:
+    """Films carrying the same trimmed genre tag more than once."""
     return quality.duplicate_genre_tags(cat.movie_genres(spark, root))
 
 
 def duplicate_reviews(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of reviews equal in every column but the id: smallest id, size."""
     return quality.duplicate_reviews(cat.movie_reviews(spark, root))
 
 
@@ -182,32 +209,34 @@ def movie_clusters(spark: SparkSession, root: str) -> DataFrame:
 
 
 def standardized_measures(spark: SparkSession, root: str) -> DataFrame:
+    """z-scores of rating and vote count over the rated films."""
     return segmentation.standardized_measures(cat.movies(spark, root))
 
 
 def labelled_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """Clustered films with their segment name."""
     return segmentation.label_clusters(_clusters(spark, root))
 
 
 def kmeans_centroids(spark: SparkSession, root: str) -> DataFrame:
+    """Size and mean unscaled rating and votes of each cluster."""
     return segmentation.kmeans_centroids(_clusters(spark, root))
 
 
 def kmeans_cost_by_k(spark: SparkSession, root: str) -> DataFrame:
+    """Within-cluster cost for k = 2..8, to choose the number of segments."""
     return segmentation.kmeans_cost_by_k(cat.movies(spark, root))
 
 
 def cluster_preview(spark: SparkSession, root: str) -> DataFrame:
-    from reelstats.functions.ids import small_positions
-    from pyspark.sql import functions as F
+    """The ten clustered films with the smallest ids."""
     top = _clusters(spark, root).orderBy("movie_id").limit(10)
     return small_positions(top, [F.asc("movie_id")]).select(
         "position", "movie_id", "rating", "rating_count", "cluster")
 
 
 def cluster_scatter_series(spark: SparkSession, root: str) -> DataFrame:
-    from reelstats.functions.ids import with_positions
-    from pyspark.sql import functions as F
+    """Every clustered film as a scatter point with its segment, by id."""
     labelled = segmentation.label_clusters(_clusters(spark, root))
     return with_positions(labelled, [F.asc("movie_id")]).select(
         "position", "movie_id", "rating", "rating_count", "cluster", "segment")
@@ -216,22 +245,27 @@ def cluster_scatter_series(spark: SparkSession, root: str) -> DataFrame:
 # --- prediction -----------------------------------------------------------------------
 
 def genres_per_movie(spark: SparkSession, root: str) -> DataFrame:
+    """Each film's genre tags as a sorted list, repeats kept."""
     return prediction.genres_per_movie(cat.movie_genres(spark, root))
 
 
 def movie_genre_join(spark: SparkSession, root: str) -> DataFrame:
+    """The regression's films with their genre lists."""
     return prediction.movie_genre_join(cat.movies(spark, root), cat.movie_genres(spark, root))
 
 
 def director_index(spark: SparkSession, root: str) -> DataFrame:
+    """Directors numbered by frequency among the regression's films."""
     return prediction.director_index(movie_genre_join(spark, root))
 
 
 def genre_features(spark: SparkSession, root: str) -> DataFrame:
+    """Per regression film and tag: how often the tag occurs on the film."""
     return prediction.genre_features(cat.movies(spark, root), cat.movie_genres(spark, root))
 
 
 def train_test_split(spark: SparkSession, root: str) -> DataFrame:
+    """Each regression film's split, from a seeded hash of its id."""
     return prediction.train_test_split(movie_genre_join(spark, root))
 
 
@@ -253,21 +287,23 @@ def rating_model_metrics(spark: SparkSession, root: str) -> DataFrame:
 
 
 def rating_model_coefficients(spark: SparkSession, root: str) -> DataFrame:
+    """Ridge coefficients by feature name, and the intercept."""
     return _rating_model(spark, root).coefficients()
 
 
 def first_predictions(spark: SparkSession, root: str) -> DataFrame:
+    """The hundred test films with the smallest ids, actual and predicted."""
     return prediction.first_predictions(_rating_model(spark, root).predictions())
 
 
 def prediction_error_by_genre(spark: SparkSession, root: str) -> DataFrame:
+    """Mean absolute prediction error per genre of the test films."""
     return prediction.prediction_error_by_genre(_rating_model(spark, root).predictions(),
                                                 cat.movie_genres(spark, root))
 
 
 def save_and_reload_models(spark: SparkSession, root: str) -> DataFrame:
     """Save the feature and regression models, load them back, score test films."""
-    from reelstats.config import fresh_dir
     model = _rating_model(spark, root)
     paths = prediction.save_models(model, fresh_dir(spark, "models", "reload_check"))
     return prediction.reload_and_score(model.joined, *paths)
@@ -276,14 +312,17 @@ def save_and_reload_models(spark: SparkSession, root: str) -> DataFrame:
 # --- the text dump ------------------------------------------------------------------
 
 def parse_export_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Dump lines kept by the line parser, as field lists per source."""
     return dump.parse_export_lines(cat.export_lines(spark, root))
 
 
 def dump_line_rejects(spark: SparkSession, root: str) -> DataFrame:
+    """Dump lines the line parser drops, with the reason."""
     return dump.dump_line_rejects(cat.export_lines(spark, root))
 
 
 def scan_movie_snapshot(spark: SparkSession, root: str) -> DataFrame:
+    """The movies dump bound leniently to the 15 film columns."""
     return dump.scan_movie_snapshot(cat.export_lines(spark, root))
 
 
@@ -294,21 +333,25 @@ def _text_job(spark: SparkSession, name: str, result: DataFrame) -> DataFrame:
 
 
 def text_yearly_rating(spark: SparkSession, root: str) -> DataFrame:
+    """Yearly mean rating from the movies dump; written as tab-separated text."""
     return _text_job(spark, "yearly_rating",
                      dump_reports.text_yearly_rating(cat.export_lines(spark, root)))
 
 
 def text_director_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Rated-film count and mean per director from the dump; written as text."""
     return _text_job(spark, "director_stats",
                      dump_reports.text_director_stats(cat.export_lines(spark, root)))
 
 
 def text_genre_count(spark: SparkSession, root: str) -> DataFrame:
+    """Tag count per genre from the genre dump; written as text."""
     return _text_job(spark, "genre_count",
                      dump_reports.text_genre_count(cat.export_lines(spark, root)))
 
 
 def text_user_rating_dist(spark: SparkSession, root: str) -> DataFrame:
+    """Review-score histogram from the review dump; written as text."""
     return _text_job(spark, "user_rating_dist",
                      dump_reports.text_user_rating_dist(cat.export_lines(spark, root)))
 
@@ -316,6 +359,7 @@ def text_user_rating_dist(spark: SparkSession, root: str) -> DataFrame:
 # --- uploads --------------------------------------------------------------------------
 
 def upload_file_checks(spark: SparkSession, root: str) -> DataFrame:
+    """Per uploaded file: header check, data rows, rows of wrong width, copies."""
     return uploads.upload_file_checks(cat.upload_files(spark, root))
 
 
@@ -329,18 +373,22 @@ def _load(spark: SparkSession, root: str, target: str) -> DataFrame:
 
 
 def load_movies_csv(spark: SparkSession, root: str) -> DataFrame:
+    """Load the uploaded film files into the movies table, numbered in load order."""
     return _load(spark, root, "movies")
 
 
 def load_movie_actors_csv(spark: SparkSession, root: str) -> DataFrame:
+    """Load the uploaded cast files into movie_actors, numbered in load order."""
     return _load(spark, root, "movie_actors")
 
 
 def load_movie_genres_csv(spark: SparkSession, root: str) -> DataFrame:
+    """Load the uploaded genre files into movie_genres, numbered in load order."""
     return _load(spark, root, "movie_genres")
 
 
 def load_movie_reviews_csv(spark: SparkSession, root: str) -> DataFrame:
+    """Load the uploaded review files into movie_reviews, numbered in load order."""
     return _load(spark, root, "movie_reviews")
 
 
@@ -351,11 +399,9 @@ def load_catalogue(spark: SparkSession, root: str) -> DataFrame:
     tables = uploads.load_all(files)
     target = subdir(spark, "catalogue")
     counts = publish_tables(spark, tables, {t: [uploads.UPLOAD_ID[t]] for t in tables}, target)
-    from reelstats.sinks.publish import read_published
     loaded = {t: read_published(spark, t, target) for t in tables}
     children = [quality.orphan_rows(df, loaded["movies"], t)
                 for t, df in loaded.items() if t != "movies"]
-    from functools import reduce
     orphans = {r.child_table: r.n for r in reduce(DataFrame.unionByName, children)
                .groupBy("child_table").agg(F.count(F.lit(1)).alias("n")).collect()}
     rows = [(t, counts[t], orphans.get(t, 0)) for t in tables]
@@ -365,22 +411,27 @@ def load_catalogue(spark: SparkSession, root: str) -> DataFrame:
 # --- refresh, exports and serving ----------------------------------------------------
 
 def refresh_all(spark: SparkSession, root: str) -> DataFrame:
+    """Recompute the six results, save the models and publish all six together."""
     return refresh.refresh_all(spark, root)
 
 
 def export_results_csv(spark: SparkSession, root: str) -> DataFrame:
+    """Write the six results as CSV folders; rows read back per table."""
     return refresh.export_results_csv(spark, root)
 
 
 def formatted_result_lines(spark: SparkSession, root: str) -> DataFrame:
+    """The four aggregates as tab-separated lines, also written as files."""
     return refresh.formatted_result_lines(spark, root)
 
 
 def results_as_json(spark: SparkSession, root: str) -> DataFrame:
+    """Every row of the four aggregates as a JSON object."""
     return refresh.results_as_json(spark, root)
 
 
 def export_catalogue_snapshot(spark: SparkSession, root: str) -> DataFrame:
+    """Write the catalogue as the headerless text snapshot; its lines."""
     return refresh.export_catalogue_snapshot(spark, root)
 
 
@@ -390,7 +441,5 @@ def read_published_table(spark: SparkSession, root: str) -> DataFrame:
     This is the chart server's read: the current version of a published
     table, ordered as its chart shows it.
     """
-    from pyspark.sql import functions as F
-    from reelstats.sinks.publish import read_published
     director_stats(spark, root)
     return read_published(spark, "director_stats").orderBy(F.desc("movie_count"), "director")

@@ -2,7 +2,6 @@
 
 import datetime as dt
 
-from pyspark.sql import functions as F
 
 from reelstats.operators import dump_reports, prediction, quality, reports, reviews
 from reelstats.schemas import MOVIE_GENRES, MOVIE_REVIEWS, MOVIES
@@ -176,4 +175,3 @@ def test_genre_features_count_repeats(spark):
              for r in prediction.genre_features(movies_df(spark), genres_df(spark)).collect()}
     assert feats == {(1, "Drama"): 1, (1, "Comedy"): 1, (1, "drama"): 1, (2, " Drama"): 1,
                      (2, "Drama"): 1, (5, "武侠"): 1}
-    assert F is not None
