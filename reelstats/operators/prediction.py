@@ -2,9 +2,12 @@
 
 Features, as the catalogue's regression defines them:
 
-* the director's frequency rank among the regression's films
-  (``StringIndexer``: most frequent is 0, ties by name), used as one number;
-* per genre name, how often the tag occurs on the film (``CountVectorizer``).
+* the director's frequency rank among the regression's films (most frequent
+  is 0, ties by name in code-point order), used as one number. The ranks are
+  a distributed table (``director_index``) joined onto the films, so no list
+  of directors is gathered on the driver;
+* per genre name, how often the tag occurs on the film (``CountVectorizer``;
+  its vocabulary is bounded by the number of genres).
 
 Both are fitted on all regression films before the split. A film trains
 when a seeded multiplicative hash of its id falls below 80% of 2**32, so
@@ -20,7 +23,7 @@ from __future__ import annotations
 
 from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import CountVectorizer, StringIndexer, VectorAssembler
+from pyspark.ml.feature import CountVectorizer, VectorAssembler
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -98,14 +101,24 @@ def train_test_split(joined: DataFrame) -> DataFrame:
 
 
 def feature_pipeline() -> Pipeline:
+    """Genre counts, assembled after the director rank into one vector."""
     return Pipeline(stages=[
-        StringIndexer(inputCol="director", outputCol="director_index",
-                      stringOrderType="frequencyDesc"),
         CountVectorizer(inputCol="genres", outputCol="genre_vector"),
         VectorAssembler(inputCols=["director_index", "genre_vector"], outputCol="features"),
     ])
 
 
+def with_director_rank(films: DataFrame, ranks: DataFrame) -> DataFrame:
+    """Attach each film's director rank (as a double feature).
+
+    An equi-join on the director: the rank table has one row per director,
+    so adaptive execution broadcasts it when it is small and otherwise
+    splits a hot director's films across tasks.
+    """
+    return films.join(ranks.select("director", F.col("director_index").cast("double")),
+                      "director")
+
+
 def regression() -> LinearRegression:
     return LinearRegression(featuresCol="features", labelCol="rating",
                             predictionCol="prediction", maxIter=MAX_ITER,
@@ -113,12 +126,14 @@ def regression() -> LinearRegression:
 
 
 class RatingModel:
-    """The fitted feature pipeline and regression, with the split rows."""
+    """The fitted director ranks, feature pipeline and regression, with the split rows."""
 
     def __init__(self, movies: DataFrame, genres: DataFrame):
         joined = movie_genre_join(movies, genres).persist(StorageLevel.MEMORY_AND_DISK)
-        self.features: PipelineModel = feature_pipeline().fit(joined)
-        rows = (self.features.transform(joined).withColumn("split", split_column())
+        self.director_ranks = director_index(joined).select("director", "director_index")
+        ranked = with_director_rank(joined, self.director_ranks)
+        self.features: PipelineModel = feature_pipeline().fit(ranked)
+        rows = (self.features.transform(ranked).withColumn("split", split_column())
                 .persist(StorageLevel.MEMORY_AND_DISK))
         self.train = rows.where(F.col("split") == "train")
         self.test = rows.where(F.col("split") == "test")
@@ -136,7 +151,8 @@ class RatingModel:
             "metric string, value double")
 
     def coefficients(self) -> DataFrame:
-        vocab = self.features.stages[1].vocabulary
+        """Coefficients by feature name; the list is model-sized (1 + genres)."""
+        vocab = self.features.stages[0].vocabulary
         names = ["director_index"] + [f"genre:{g}" for g in vocab]
         values = [float(v) for v in self.regression.coefficients.toArray()]
         rows = list(zip(names, values)) + [("intercept", float(self.regression.intercept))]
@@ -163,19 +179,24 @@ def first_predictions(predictions: DataFrame, n: int = 100) -> DataFrame:
         "position", "movie_id", "actual_rating", "predicted_rating")
 
 
-def save_models(model: RatingModel, folder: str) -> tuple[str, str]:
-    """Save the feature pipeline and the regression under ``folder``."""
+def save_models(model: RatingModel, folder: str) -> tuple[str, str, str]:
+    """Save the director ranks, the feature pipeline and the regression."""
+    ranks_path = f"{folder}/director_ranks"
     features_path, regression_path = f"{folder}/feature_model", f"{folder}/regression_model"
+    model.director_ranks.write.mode("overwrite").parquet(ranks_path)
     model.features.write().overwrite().save(features_path)
     model.regression.write().overwrite().save(regression_path)
-    return features_path, regression_path
+    return ranks_path, features_path, regression_path
 
 
-def reload_and_score(joined: DataFrame, features_path: str, regression_path: str) -> DataFrame:
+def reload_and_score(joined: DataFrame, ranks_path: str, features_path: str,
+                     regression_path: str) -> DataFrame:
     """Score the test films with models loaded back from storage."""
+    spark = joined.sparkSession
+    ranks = spark.read.parquet(ranks_path)
     features = PipelineModel.load(features_path)
     reg = LinearRegressionModel.load(regression_path)
-    test = features.transform(joined).where(split_column() == "test")
+    test = features.transform(with_director_rank(joined, ranks)).where(split_column() == "test")
     return score(reg, test).select("movie_id", "predicted_rating")
 
 
