@@ -180,12 +180,15 @@ def first_predictions(predictions: DataFrame, n: int = 100) -> DataFrame:
 
 
 def save_models(model: RatingModel, folder: str) -> tuple[str, str, str]:
-    """Save the director ranks, the feature pipeline and the regression."""
+    """Save the director ranks, the feature pipeline and the regression.
+
+    ``folder`` must be new: nothing is overwritten.
+    """
     ranks_path = f"{folder}/director_ranks"
     features_path, regression_path = f"{folder}/feature_model", f"{folder}/regression_model"
-    model.director_ranks.write.mode("overwrite").parquet(ranks_path)
-    model.features.write().overwrite().save(features_path)
-    model.regression.write().overwrite().save(regression_path)
+    model.director_ranks.write.mode("errorifexists").parquet(ranks_path)
+    model.features.write().save(features_path)
+    model.regression.write().save(regression_path)
     return ranks_path, features_path, regression_path
 
 

@@ -19,7 +19,8 @@ from reelstats.operators import (approx, dump_reports, prediction, quality, repo
                                  segmentation)
 from reelstats.plans import refresh
 from reelstats.schemas import RESULTS, conform
-from reelstats.sinks.publish import publish_table, publish_tables, read_published
+from reelstats.sinks.publish import (publish_outputs, publish_table, publish_tables,
+                                     read_published)
 from reelstats.sinks.text import write_tsv
 from reelstats.sources import catalogue as cat
 from reelstats.sources import dump, uploads
@@ -199,7 +200,8 @@ def quarantine_reviews(spark: SparkSession, root: str) -> DataFrame:
 def _clusters(spark: SparkSession, root: str, save: bool = False) -> DataFrame:
     clusters, model, _ = segmentation.cluster_movies(cat.movies(spark, root))
     if save and model is not None:
-        model.write().overwrite().save(subdir(spark, "models", "movie_clusters"))
+        publish_outputs(spark, {"movie_clusters": lambda path: model.write().save(path)},
+                        subdir(spark, "models"))
     return clusters
 
 
@@ -276,7 +278,8 @@ def _rating_model(spark: SparkSession, root: str) -> prediction.RatingModel:
 def rating_predictions(spark: SparkSession, root: str) -> DataFrame:
     """Predict test films; publish predictions and metrics, save both models."""
     model = _rating_model(spark, root)
-    prediction.save_models(model, subdir(spark, "models", "rating_prediction"))
+    publish_outputs(spark, {"rating_prediction": lambda path: prediction.save_models(model, path)},
+                    subdir(spark, "models"))
     publish_table(spark, "model_metrics", model.metrics(), ["metric"])
     return _publish(spark, "rating_predictions", model.predictions())
 
@@ -327,8 +330,8 @@ def scan_movie_snapshot(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _text_job(spark: SparkSession, name: str, result: DataFrame) -> DataFrame:
-    """Write ``result`` as headerless tab-separated text, replacing the last run."""
-    write_tsv(result, subdir(spark, "text", name))
+    """Write ``result`` as headerless tab-separated text as the new current version."""
+    publish_outputs(spark, {name: lambda path: write_tsv(result, path)}, subdir(spark, "text"))
     return result
 
 

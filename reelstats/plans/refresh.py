@@ -10,7 +10,6 @@ publishes a complete new set.
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,7 +18,7 @@ from pyspark.sql import functions as F
 from reelstats.config import subdir
 from reelstats.operators import prediction, reports, segmentation
 from reelstats.schemas import CATALOGUE, CATALOGUE_KEYS, RESULTS, conform
-from reelstats.sinks.publish import publish_tables
+from reelstats.sinks.publish import publish_outputs, publish_tables
 from reelstats.sinks.text import json_records, tsv_lines, write_lines
 from reelstats.sources import catalogue as cat
 
@@ -51,14 +50,10 @@ def all_results(spark: SparkSession, root: str, save_models: bool = True
     clusters, cluster_model, _ = segmentation.cluster_movies(movies)
     model = prediction.RatingModel(movies, genres)
     if save_models:
-        saves = [lambda: prediction.save_models(model, subdir(spark, "models", "rating_prediction"))]
+        writers = {"rating_prediction": lambda path: prediction.save_models(model, path)}
         if cluster_model is not None:
-            saves.append(lambda: cluster_model.write().overwrite().save(
-                subdir(spark, "models", "movie_clusters")))
-        # Independent writes: run them side by side; any failure is raised.
-        with ThreadPoolExecutor(max_workers=len(saves)) as pool:
-            for future in [pool.submit(save) for save in saves]:
-                future.result()
+            writers["movie_clusters"] = lambda path: cluster_model.write().save(path)
+        publish_outputs(spark, writers, subdir(spark, "models"))
     results["movie_clusters"] = conform(clusters, RESULTS["movie_clusters"][0])
     results["rating_predictions"] = conform(model.predictions(), RESULTS["rating_predictions"][0])
     return results, model.metrics()
@@ -82,24 +77,33 @@ def export_results_csv(spark: SparkSession, root: str) -> DataFrame:
     result's schema returns the same rows; a second run replaces the files.
     """
     results, _ = all_results(spark, root, save_models=False)
-    rows = []
-    for name, df in results.items():
-        path = subdir(spark, "exports", "csv", name)
-        df.write.mode("overwrite").options(quote='"', escape='"').csv(path)
-        back = (spark.read.schema(RESULTS[name][0]).options(quote='"', escape='"', multiLine=True)
-                .csv(path))
-        rows.append((name, back.count()))
+
+    def writer(df: DataFrame):
+        return lambda path: df.write.mode("errorifexists").options(quote='"', escape='"').csv(path)
+
+    paths = publish_outputs(spark, {name: writer(df) for name, df in results.items()},
+                            subdir(spark, "exports", "csv"))
+    rows = [(name, read_csv_result(spark, name, path).count()) for name, path in paths.items()]
     return spark.createDataFrame(rows, "table_name string, row_count bigint")
 
 
+def read_csv_result(spark: SparkSession, name: str, path: str) -> DataFrame:
+    """Read an exported result back with its typed schema."""
+    return (spark.read.schema(RESULTS[name][0]).options(quote='"', escape='"', multiLine=True)
+            .csv(path))
+
+
 def formatted_result_lines(spark: SparkSession, root: str) -> DataFrame:
     """The four aggregates as tab-separated text lines; each written as files."""
-    parts = []
-    for name, df in aggregate_results(spark, root).items():
-        lines = tsv_lines(df)
-        write_lines(lines, subdir(spark, "exports", "tsv", name))
-        parts.append(lines.select(F.lit(name).alias("table_name"), "line"))
-    return reduce(DataFrame.unionByName, parts)
+    lines = {name: tsv_lines(df) for name, df in aggregate_results(spark, root).items()}
+    publish_outputs(spark, {name: _line_writer(df) for name, df in lines.items()},
+                    subdir(spark, "exports", "tsv"))
+    return reduce(DataFrame.unionByName,
+                  [df.select(F.lit(name).alias("table_name"), "line") for name, df in lines.items()])
+
+
+def _line_writer(lines: DataFrame):
+    return lambda path: write_lines(lines, path)
 
 
 def results_as_json(spark: SparkSession, root: str) -> DataFrame:
@@ -146,9 +150,8 @@ def snapshot_lines(df: DataFrame, table: str) -> DataFrame:
 
 def export_catalogue_snapshot(spark: SparkSession, root: str) -> DataFrame:
     """Write the four catalogue tables as the text snapshot; return its lines."""
-    parts = []
-    for table in CATALOGUE:
-        lines = snapshot_lines(cat.read_table(spark, root, table), table)
-        write_lines(lines, subdir(spark, "exports", "snapshot", table))
-        parts.append(lines)
-    return reduce(DataFrame.unionByName, parts)
+    lines = {table: snapshot_lines(cat.read_table(spark, root, table), table)
+             for table in CATALOGUE}
+    publish_outputs(spark, {table: _line_writer(df) for table, df in lines.items()},
+                    subdir(spark, "exports", "snapshot"))
+    return reduce(DataFrame.unionByName, list(lines.values()))

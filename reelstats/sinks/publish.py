@@ -1,13 +1,14 @@
-"""Publishing result tables so that readers never see a half-written state.
-
-Each publish writes every table to a new, versioned folder
-``<root>/<table>/run=<run id>``, reads it back, rejects a table whose key
-is NULL or repeated, and only then writes a manifest naming the versions
-now current. The manifest is written under a temporary name and renamed
-into ``<root>/_manifests/<run id>.json``; readers take the newest manifest.
-A run stopped part way leaves only unreferenced folders behind, so the
-previous tables stay current and a restart simply publishes again. Several
-tables published in one call become current together.
+"""Publishing outputs so that readers never see a half-written state.
+
+Every output (a result table, a text export, a saved model) is written to
+a new, versioned folder ``<root>/<name>/run=<run id>`` and never over an
+existing one. Tables are read back and rejected when a key is NULL or
+repeated. Only then is a manifest written naming the versions now current:
+under a temporary name, renamed into ``<root>/_manifests/<run id>.json``;
+readers take the newest manifest. A run stopped part way leaves only
+unreferenced folders behind, so the previous versions stay current and a
+restart simply publishes again. Outputs published in one call become
+current together. "Replacing" an output therefore never deletes anything.
 
 Old versions are kept; removing them is a retention decision for the
 operator of the cluster.
@@ -18,6 +19,7 @@ from __future__ import annotations
 import json
 import time
 import uuid
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
@@ -103,6 +105,41 @@ def current_manifest(spark: SparkSession, root: str) -> dict[str, str]:
     return json.loads(_read_small_file(spark, f"{root}/_manifests/{names[-1]}"))["tables"]
 
 
+def new_run_id() -> str:
+    """A run id that sorts by time."""
+    return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+
+
+def _commit(spark: SparkSession, root: str, run: str, written: dict[str, str]) -> None:
+    manifest = dict(current_manifest(spark, root))
+    manifest.update(written)
+    _write_small_file(spark, f"{root}/_manifests/{run}.json",
+                      json.dumps({"run": run, "tables": manifest}, sort_keys=True))
+
+
+def publish_outputs(spark: SparkSession, writers: dict[str, Callable[[str], object]],
+                    root: str, max_parallel: int = 4) -> dict[str, str]:
+    """Run each writer on a fresh folder, then make all of them current.
+
+    ``writers`` maps an output name to a function writing that output to the
+    folder it is given. Returns the folders written.
+    """
+    run = new_run_id()
+    paths = {name: f"{root}/{name}/run={run}" for name in writers}
+    with ThreadPoolExecutor(max_workers=min(len(writers), max_parallel) or 1) as pool:
+        list(pool.map(lambda name: writers[name](paths[name]), writers))
+    _commit(spark, root, run, paths)
+    return paths
+
+
+def current_path(spark: SparkSession, name: str, root: str) -> str:
+    """The folder of the current version of output ``name`` under ``root``."""
+    manifest = current_manifest(spark, root)
+    if name not in manifest:
+        raise KeyError(f"{name} has not been published under {root}")
+    return manifest[name]
+
+
 def publish_tables(spark: SparkSession, tables: dict[str, DataFrame],
                    keys: dict[str, list[str]], root: str | None = None,
                    max_parallel: int = 4) -> dict[str, int]:
@@ -112,7 +149,7 @@ def publish_tables(spark: SparkSession, tables: dict[str, DataFrame],
     key check.
     """
     root = root or default_root(spark)
-    run = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    run = new_run_id()
 
     def write_and_check(name: str) -> tuple[str, str, int]:
         path = f"{root}/{name}/run={run}"
@@ -127,13 +164,8 @@ def publish_tables(spark: SparkSession, tables: dict[str, DataFrame],
     # scheduler overlap them. Any failure stops the publish before the manifest.
     with ThreadPoolExecutor(max_workers=min(len(tables), max_parallel) or 1) as pool:
         done = list(pool.map(write_and_check, tables))
-    written = {name: path for name, path, _ in done}
-    counts = {name: rows for name, _, rows in done}
-    manifest = dict(current_manifest(spark, root))
-    manifest.update(written)
-    _write_small_file(spark, f"{root}/_manifests/{run}.json",
-                      json.dumps({"run": run, "tables": manifest}, sort_keys=True))
-    return counts
+    _commit(spark, root, run, {name: path for name, path, _ in done})
+    return {name: rows for name, _, rows in done}
 
 
 def publish_table(spark: SparkSession, name: str, df: DataFrame, keys: list[str],
@@ -146,8 +178,4 @@ def publish_table(spark: SparkSession, name: str, df: DataFrame, keys: list[str]
 
 def read_published(spark: SparkSession, name: str, root: str | None = None) -> DataFrame:
     """The current published version of table ``name``."""
-    root = root or default_root(spark)
-    manifest = current_manifest(spark, root)
-    if name not in manifest:
-        raise KeyError(f"table {name} has not been published under {root}")
-    return spark.read.parquet(manifest[name])
+    return spark.read.parquet(current_path(spark, name, root or default_root(spark)))

@@ -33,12 +33,12 @@ def tsv_lines(df: DataFrame) -> DataFrame:
 
 
 def write_lines(lines: DataFrame, path: str) -> None:
-    """Write a ``line`` column as headerless text files, replacing ``path``."""
-    lines.select("line").write.mode("overwrite").text(path)
+    """Write a ``line`` column as headerless text files into a new folder ``path``."""
+    lines.select("line").write.mode("errorifexists").text(path)
 
 
 def write_tsv(df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` as headerless tab-separated lines; return the lines written."""
+    """Write ``df`` as headerless tab-separated lines into a new folder; return them."""
     lines = tsv_lines(df)
     write_lines(lines, path)
     return lines
