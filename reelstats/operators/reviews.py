@@ -14,10 +14,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelstats.functions import (exact_mean_aggs, exact_value, in_rating_range, is_finite,
-                                 mean_half_even, rating_bin, trimmed_or_null)
+                                 mean_half_even, rating_bin, round_ratio_half_even,
+                                 trimmed_or_null)
 from reelstats.functions.ids import small_positions
 from reelstats.functions.sqltext import (exact_sum_sql, in_range_sql, mean2_sql,
-                                         trimmed_or_null_sql)
+                                         ratio_half_even_sql, trimmed_or_null_sql)
 
 
 def reviews_per_film(reviews: DataFrame) -> DataFrame:
@@ -265,3 +266,42 @@ FROM (SELECT {trimmed_or_null_sql('director')} AS director, year,
         AND rating IS NOT NULL AND isfinite(rating)
       GROUP BY 1, 2)
 """
+
+
+def review_sentiment_by_film(movies: DataFrame, reviews: DataFrame, high: float = 8.0,
+                             low: float = 4.0) -> DataFrame:
+    """Per film with rated reviews: shares of high (>= 8) and low (<= 4) scores.
+
+    Shares are of the film's rated reviews (finite, 0..10), as exact ratios
+    rounded half-to-even to four decimals, beside the catalogue rating, to
+    spot films whose audience disagrees with the site. Reviews are counted
+    per film before meeting the film table.
+    """
+    score = F.col("user_rating")
+    rated = in_rating_range(score)
+    per_film = (reviews.where(F.col("movie_id").isNotNull() & rated)
+                .groupBy("movie_id")
+                .agg(F.count(F.lit(1)).alias("rated_reviews"),
+                     F.count(F.when(score >= high, 1)).alias("_high"),
+                     F.count(F.when(score <= low, 1)).alias("_low")))
+    return (per_film.join(movies.select("movie_id", "rating"), "movie_id")
+            .select("movie_id", "rated_reviews",
+                    round_ratio_half_even(F.col("_high"), F.col("rated_reviews"), 4)
+                    .alias("high_share"),
+                    round_ratio_half_even(F.col("_low"), F.col("rated_reviews"), 4)
+                    .alias("low_share"),
+                    "rating"))
+
+
+REVIEW_SENTIMENT_BY_FILM_SQL = f"""
+SELECT r.movie_id, r.n AS rated_reviews,
+       {ratio_half_even_sql('r.hi', 'r.n', 4)} AS high_share,
+       {ratio_half_even_sql('r.lo', 'r.n', 4)} AS low_share,
+       m.rating
+FROM (SELECT movie_id, count(*) AS n,
+             count(*) FILTER (WHERE user_rating >= 8) AS hi,
+             count(*) FILTER (WHERE user_rating <= 4) AS lo
+      FROM movie_reviews WHERE movie_id IS NOT NULL AND {in_range_sql('user_rating')}
+      GROUP BY movie_id) r
+JOIN movies m ON m.movie_id = r.movie_id
+"""

@@ -134,6 +134,11 @@ def reviewer_activity(spark: SparkSession, root: str) -> DataFrame:
     return reviews.reviewer_activity(cat.movie_reviews(spark, root))
 
 
+def review_sentiment_by_film(spark: SparkSession, root: str) -> DataFrame:
+    """Per film: shares of high and low audience scores beside the catalogue rating."""
+    return reviews.review_sentiment_by_film(cat.movies(spark, root), cat.movie_reviews(spark, root))
+
+
 def director_yearly_rating(spark: SparkSession, root: str) -> DataFrame:
     """Rated-film count and mean rating per director and release year."""
     return reviews.director_yearly_rating(cat.movies(spark, root))
@@ -280,8 +285,11 @@ def rating_predictions(spark: SparkSession, root: str) -> DataFrame:
     model = _rating_model(spark, root)
     publish_outputs(spark, {"rating_prediction": lambda path: prediction.save_models(model, path)},
                     subdir(spark, "models"))
-    publish_table(spark, "model_metrics", model.metrics(), ["metric"])
-    return _publish(spark, "rating_predictions", model.predictions())
+    schema, keys = RESULTS["rating_predictions"]
+    publish_tables(spark, {"rating_predictions": conform(model.predictions(), schema),
+                           "model_metrics": model.metrics()},
+                   {"rating_predictions": keys, "model_metrics": ["metric"]})
+    return read_published(spark, "rating_predictions")
 
 
 def rating_model_metrics(spark: SparkSession, root: str) -> DataFrame:
