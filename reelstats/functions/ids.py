@@ -3,8 +3,9 @@
 A global ``row_number()`` window moves every row into a single partition.
 Here the rows are range-partitioned and sorted by the order instead; each
 row gets its index within its sorted partition, and a small table of
-per-partition row counts (one row per partition, so its size is bounded by
-the partition count, not the data) supplies each partition's offset.
+per-partition row counts (one row per partition, or per partition and
+group when numbering restarts per group, so its size is bounded by the
+partition count, not the data) supplies each partition's offset.
 
 The sorted rows are checkpointed once before counting, so the counts and
 the indexes come from the same materialised partitioning even if the range
@@ -19,6 +20,7 @@ from pyspark.sql import functions as F
 
 from reelstats.config import shared_dir
 
+
 def with_positions(df: DataFrame, order: list[Column], name: str = "position",
                    start: int = 1, partition_by: list[str] | None = None) -> DataFrame:
     """Add ``name`` = start, start+1, ... following ``order`` (a total order).

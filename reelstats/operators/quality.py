@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from reelstats.functions import in_rating_range, is_finite, trimmed_or_null
 from reelstats.functions.sqltext import in_range_sql, trimmed_or_null_sql
 
+
 def movie_checks() -> list[tuple[str, F.Column]]:
     """The checks the rating jobs apply to a film row: (name, failing condition)."""
     return [
