@@ -51,3 +51,12 @@ def test_results_do_not_depend_on_partitioning(tables):
     a = quality.duplicate_reviews(tables["r"].repartition(3))
     b = quality.duplicate_reviews(tables["r"].repartition(11))
     assert sorted(map(tuple, a.collect())) == sorted(map(tuple, b.collect()))
+
+
+def test_orphan_check_does_not_shuffle_child_rows(tables):
+    df = quality.orphan_rows(tables["r"], tables["m"], "movie_reviews")
+    df.count()
+    plan = _plan(df)
+    # Only the distinct film ids are shuffled; the rows meet a broadcast set.
+    assert plan.count("Exchange hashpartitioning") <= 1
+    assert "BroadcastHashJoin" in plan
