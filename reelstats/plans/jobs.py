@@ -377,8 +377,9 @@ def upload_file_checks(spark: SparkSession, root: str) -> DataFrame:
 def _load(spark: SparkSession, root: str, target: str) -> DataFrame:
     """Load one target after its files pass the checks; publish it."""
     files = cat.upload_files(spark, root)
-    uploads.require_valid_uploads(files, [target])
-    loaded = uploads.load_uploads(files, target)
+    records = uploads.upload_records(files)
+    uploads.require_valid_uploads(files, [target], records)
+    loaded = uploads.load_uploads(files, target, records)
     return publish_table(spark, target, loaded, [uploads.UPLOAD_ID[target]],
                          subdir(spark, "catalogue"))
 
@@ -406,8 +407,9 @@ def load_movie_reviews_csv(spark: SparkSession, root: str) -> DataFrame:
 def load_catalogue(spark: SparkSession, root: str) -> DataFrame:
     """Load all four uploaded tables together; report rows and orphans per table."""
     files = cat.upload_files(spark, root)
-    uploads.require_valid_uploads(files)
-    tables = uploads.load_all(files)
+    records = uploads.upload_records(files)
+    uploads.require_valid_uploads(files, records=records)
+    tables = uploads.load_all(files, records=records)
     target = subdir(spark, "catalogue")
     counts = publish_tables(spark, tables, {t: [uploads.UPLOAD_ID[t]] for t in tables}, target)
     loaded = {t: read_published(spark, t, target) for t in tables}

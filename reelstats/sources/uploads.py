@@ -124,9 +124,12 @@ def _expected_header() -> Column:
     return expected
 
 
-def upload_file_checks(uploads: DataFrame) -> DataFrame:
-    """Per file name: header check, data rows, rows of the wrong width, copies."""
-    records = upload_records(uploads)
+def upload_file_checks(uploads: DataFrame, records: DataFrame | None = None) -> DataFrame:
+    """Per file name: header check, data rows, rows of the wrong width, copies.
+
+    ``records`` is ``upload_records(uploads)`` when the caller already has it.
+    """
+    records = upload_records(uploads) if records is None else records
     headers = records.where(F.col("record_no") == 0).select(
         "file_name", F.size("fields").alias("_width"))
     per_file = (records.where(F.col("record_no") > 0).join(headers, "file_name", "left")
@@ -170,7 +173,8 @@ def _typed_rows(numbered: DataFrame, target: str) -> DataFrame:
           for i, (name, kind) in enumerate(cols)])
 
 
-def load_all(uploads: DataFrame, targets: list[str] | None = None) -> dict[str, DataFrame]:
+def load_all(uploads: DataFrame, targets: list[str] | None = None,
+             records: DataFrame | None = None) -> dict[str, DataFrame]:
     """Each target's rows, typed and numbered in load order, from one tokenizing pass.
 
     Files load in file-name order, rows in file order; the running number
@@ -179,30 +183,32 @@ def load_all(uploads: DataFrame, targets: list[str] | None = None) -> dict[str,
     NULL. Text is kept exactly.
     """
     targets = targets or list(UPLOAD_COLUMNS)
-    rows = upload_records(uploads).where(
+    records = upload_records(uploads) if records is None else records
+    rows = records.where(
         (F.col("record_no") > 0) & F.col("target").isin(targets))
     numbered = with_positions(rows, [F.asc("target"), F.asc("file_name"), F.asc("record_no")],
                               name="_row", partition_by=["target"])
     return {t: _typed_rows(numbered, t) for t in targets}
 
 
-def load_uploads(uploads: DataFrame, target: str) -> DataFrame:
+def load_uploads(uploads: DataFrame, target: str, records: DataFrame | None = None) -> DataFrame:
     """The rows of one target's uploaded files (see ``load_all``)."""
-    return load_all(uploads, [target])[target]
+    return load_all(uploads, [target], records)[target]
 
 
 class UploadRejected(ValueError):
     """An uploaded file failed its checks, so its target is not loaded."""
 
 
-def require_valid_uploads(uploads: DataFrame, targets: list[str] | None = None) -> None:
+def require_valid_uploads(uploads: DataFrame, targets: list[str] | None = None,
+                          records: DataFrame | None = None) -> None:
     """Raise ``UploadRejected`` when any file of the targets fails a check.
 
     A file fails when its header is not the target's column list or a
     record has a different number of fields than the header.
     """
     targets = targets or list(UPLOAD_COLUMNS)
-    checks = upload_file_checks(uploads.where(F.col("target").isin(targets)))
+    checks = upload_file_checks(uploads, records).where(F.col("target").isin(targets))
     bad = checks.where(~F.col("header_ok") | (F.col("bad_rows") > 0)).limit(5).collect()
     if bad:
         raise UploadRejected(f"{targets}: {[(r.file_name, r.header_ok, r.bad_rows) for r in bad]}")
