@@ -120,14 +120,39 @@ GROUP BY 1, 2 HAVING count(*) >= 2
 REVIEW_CONTENT_COLUMNS = ["movie_id", "user_name", "review_content", "user_rating", "review_time"]
 
 
+def content_hash(columns: list[str], df: DataFrame) -> F.Column:
+    """64-bit hash of the given columns, equal for rows that group together.
+
+    Doubles are normalised first (-0.0 to 0.0; every NaN already hashes the
+    same), so rows that grouping treats as equal always share a hash.
+    """
+    parts = []
+    for c in columns:
+        col = F.col(c)
+        if df.schema[c].dataType.simpleString() in ("double", "float"):
+            col = F.when(col == 0, F.lit(0.0)).otherwise(col)
+        parts.append(col)
+    return F.xxhash64(*parts)
+
+
 def duplicate_reviews(reviews: DataFrame) -> DataFrame:
     """Groups of reviews equal in every column but ``id``: smallest id, size.
 
-    Grouping treats NULL as equal to NULL and NaN as equal to NaN. A group
-    of copies holding a third of all rows is still one partial aggregate
-    per task before the shuffle.
+    Grouping treats NULL as equal to NULL and NaN as equal to NaN. Review
+    text is the bulk of the table, so the work is done in two phases:
+    first rows are counted per 64-bit hash of their content (a shuffle of a
+    few bytes per row, partial before the shuffle, so a group of copies
+    holding a third of all rows is one row per task); then only rows whose
+    hash occurs twice or more are grouped exactly on their columns. A hash
+    collision only adds candidates, which the exact grouping separates, so
+    the result is exact. The candidate hashes are usually few enough for
+    adaptive execution to broadcast them.
     """
-    return (reviews.groupBy(*REVIEW_CONTENT_COLUMNS)
+    hashed = reviews.withColumn("_h", content_hash(REVIEW_CONTENT_COLUMNS, reviews))
+    repeated = (hashed.groupBy("_h").agg(F.count(F.lit(1)).alias("_n"))
+                .where(F.col("_n") >= 2).select("_h"))
+    candidates = hashed.join(repeated, "_h", "left_semi")
+    return (candidates.groupBy(*REVIEW_CONTENT_COLUMNS)
             .agg(F.min("id").alias("keep_id"), F.count(F.lit(1)).alias("copies"))
             .where(F.col("copies") >= 2)
             .select("keep_id", "copies"))
