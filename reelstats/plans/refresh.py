@@ -22,6 +22,11 @@ from reelstats.sinks.publish import publish_outputs, publish_tables
 from reelstats.sinks.text import json_records, tsv_lines, write_lines
 from reelstats.sources import catalogue as cat
 
+# CSV dialect of the exports: double quotes (doubled inside), spaces kept,
+# NULL written as \N so that an empty text stays distinct from NULL.
+CSV_OPTIONS = {"quote": '"', "escape": '"', "nullValue": "\\N",
+               "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
 # The four aggregate results rendered as text lines and JSON records.
 AGGREGATE_RESULTS = ["yearly_rating", "director_stats", "genre_count", "user_rating_dist"]
 
@@ -79,7 +84,9 @@ def export_results_csv(spark: SparkSession, root: str) -> DataFrame:
     results, _ = all_results(spark, root, save_models=False)
 
     def writer(df: DataFrame):
-        return lambda path: df.write.mode("errorifexists").options(quote='"', escape='"').csv(path)
+        return lambda path: (df.write.mode("errorifexists")
+                             .options(**CSV_OPTIONS)
+                             .csv(path))
 
     paths = publish_outputs(spark, {name: writer(df) for name, df in results.items()},
                             subdir(spark, "exports", "csv"))
@@ -89,7 +96,8 @@ def export_results_csv(spark: SparkSession, root: str) -> DataFrame:
 
 def read_csv_result(spark: SparkSession, name: str, path: str) -> DataFrame:
     """Read an exported result back with its typed schema."""
-    return (spark.read.schema(RESULTS[name][0]).options(quote='"', escape='"', multiLine=True)
+    return (spark.read.schema(RESULTS[name][0])
+            .options(multiLine=True, **CSV_OPTIONS)
             .csv(path))
 
 
