@@ -10,6 +10,7 @@ publishes a complete new set.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -52,8 +53,12 @@ def all_results(spark: SparkSession, root: str, save_models: bool = True
     """
     results = aggregate_results(spark, root)
     movies, genres = cat.movies(spark, root), cat.movie_genres(spark, root)
-    clusters, cluster_model, _ = segmentation.cluster_movies(movies)
-    model = prediction.RatingModel(movies, genres)
+    # The two models are independent: fit them side by side.
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        clustering = pool.submit(segmentation.cluster_movies, movies)
+        regression = pool.submit(prediction.RatingModel, movies, genres)
+        clusters, cluster_model, _ = clustering.result()
+        model = regression.result()
     if save_models:
         writers = {"rating_prediction": lambda path: prediction.save_models(model, path)}
         if cluster_model is not None:
