@@ -8,6 +8,7 @@ named by ``spark.checkpoint.dir`` and return what they wrote, read back.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -202,17 +203,26 @@ def quarantine_reviews(spark: SparkSession, root: str) -> DataFrame:
 
 # --- segmentation -------------------------------------------------------------------
 
-def _clusters(spark: SparkSession, root: str, save: bool = False) -> DataFrame:
-    clusters, model, _ = segmentation.cluster_movies(cat.movies(spark, root))
-    if save and model is not None:
-        publish_outputs(spark, {"movie_clusters": lambda path: model.write().save(path)},
-                        subdir(spark, "models"))
-    return clusters
+def _side_by_side(*steps):
+    """Run independent steps (separate Spark jobs) concurrently; return their results."""
+    with ThreadPoolExecutor(max_workers=len(steps)) as pool:
+        futures = [pool.submit(step) for step in steps]
+        return [f.result() for f in futures]
+
+
+def _clusters(spark: SparkSession, root: str) -> DataFrame:
+    return segmentation.cluster_movies(cat.movies(spark, root))[0]
 
 
 def movie_clusters(spark: SparkSession, root: str) -> DataFrame:
     """Three k-means segments; published as movie_clusters, model saved."""
-    return _publish(spark, "movie_clusters", _clusters(spark, root, save=True))
+    clusters, model, _ = segmentation.cluster_movies(cat.movies(spark, root))
+    steps = [lambda: _publish(spark, "movie_clusters", clusters)]
+    if model is not None:
+        steps.append(lambda: publish_outputs(
+            spark, {"movie_clusters": lambda path: model.write().save(path)},
+            subdir(spark, "models")))
+    return _side_by_side(*steps)[0]
 
 
 def standardized_measures(spark: SparkSession, root: str) -> DataFrame:
@@ -283,12 +293,15 @@ def _rating_model(spark: SparkSession, root: str) -> prediction.RatingModel:
 def rating_predictions(spark: SparkSession, root: str) -> DataFrame:
     """Predict test films; publish predictions and metrics, save both models."""
     model = _rating_model(spark, root)
-    publish_outputs(spark, {"rating_prediction": lambda path: prediction.save_models(model, path)},
-                    subdir(spark, "models"))
     schema, keys = RESULTS["rating_predictions"]
-    publish_tables(spark, {"rating_predictions": conform(model.predictions(), schema),
-                           "model_metrics": model.metrics()},
-                   {"rating_predictions": keys, "model_metrics": ["metric"]})
+    _side_by_side(
+        lambda: publish_outputs(
+            spark, {"rating_prediction": lambda path: prediction.save_models(model, path)},
+            subdir(spark, "models")),
+        lambda: publish_tables(
+            spark, {"rating_predictions": conform(model.predictions(), schema),
+                    "model_metrics": model.metrics()},
+            {"rating_predictions": keys, "model_metrics": ["metric"]}))
     return read_published(spark, "rating_predictions")
 
 
