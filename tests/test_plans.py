@@ -60,3 +60,13 @@ def test_orphan_check_does_not_shuffle_child_rows(tables):
     # Only the distinct film ids are shuffled; the rows meet a broadcast set.
     assert plan.count("Exchange hashpartitioning") <= 1
     assert "BroadcastHashJoin" in plan
+
+
+def test_copy_search_shuffles_hashes_before_text(tables):
+    df = quality.duplicate_reviews(tables["r"])
+    df.count()
+    plan = _plan(df)
+    # The first shuffle is of content hashes; the text is grouped only after
+    # the rows were matched against the repeated hashes.
+    assert "Exchange hashpartitioning(_h" in plan
+    assert "LeftSemi" in plan
