@@ -139,6 +139,12 @@ class RatingModel:
         self.test = rows.where(F.col("split") == "test")
         self.regression: LinearRegressionModel = regression().fit(self.train)
         self.joined = joined
+        self._cached = [joined, rows]
+
+    def release(self) -> None:
+        """Drop the cached training rows once the results have been written."""
+        for df in self._cached:
+            df.unpersist()
 
     def predictions(self) -> DataFrame:
         """Test films: actual rating and prediction rounded half-up to 0.1."""

@@ -302,12 +302,16 @@ def rating_predictions(spark: SparkSession, root: str) -> DataFrame:
             spark, {"rating_predictions": conform(model.predictions(), schema),
                     "model_metrics": model.metrics()},
             {"rating_predictions": keys, "model_metrics": ["metric"]}))
+    model.release()
     return read_published(spark, "rating_predictions")
 
 
 def rating_model_metrics(spark: SparkSession, root: str) -> DataFrame:
     """Training R2 and RMSE; written as model_metrics."""
-    return publish_table(spark, "model_metrics", _rating_model(spark, root).metrics(), ["metric"])
+    model = _rating_model(spark, root)
+    published = publish_table(spark, "model_metrics", model.metrics(), ["metric"])
+    model.release()
+    return published
 
 
 def rating_model_coefficients(spark: SparkSession, root: str) -> DataFrame:
@@ -393,8 +397,10 @@ def _load(spark: SparkSession, root: str, target: str) -> DataFrame:
     records = uploads.upload_records(files)
     uploads.require_valid_uploads(files, [target], records)
     loaded = uploads.load_uploads(files, target, records)
-    return publish_table(spark, target, loaded, [uploads.UPLOAD_ID[target]],
-                         subdir(spark, "catalogue"))
+    published = publish_table(spark, target, loaded, [uploads.UPLOAD_ID[target]],
+                              subdir(spark, "catalogue"))
+    records.unpersist()
+    return published
 
 
 def load_movies_csv(spark: SparkSession, root: str) -> DataFrame:
@@ -425,6 +431,7 @@ def load_catalogue(spark: SparkSession, root: str) -> DataFrame:
     tables = uploads.load_all(files, records=records)
     target = subdir(spark, "catalogue")
     counts = publish_tables(spark, tables, {t: [uploads.UPLOAD_ID[t]] for t in tables}, target)
+    records.unpersist()
     loaded = {t: read_published(spark, t, target) for t in tables}
     children = [quality.orphan_rows(df, loaded["movies"], t)
                 for t, df in loaded.items() if t != "movies"]
