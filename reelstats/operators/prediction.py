@@ -165,6 +165,22 @@ class RatingModel:
         return self.joined.sparkSession.createDataFrame(rows, "feature string, coefficient double")
 
 
+def coefficient_drift(previous: DataFrame | None, current: DataFrame) -> DataFrame:
+    """Per feature: previous and current coefficient and the change.
+
+    A feature present in one model only has NULL on the other side; with no
+    previous model every previous value is NULL.
+    """
+    now = current.select("feature", F.col("coefficient").alias("current"))
+    if previous is None:
+        return now.select("feature", F.lit(None).cast("double").alias("previous"), "current",
+                          F.lit(None).cast("double").alias("change"))
+    before = previous.select("feature", F.col("coefficient").alias("previous"))
+    return (before.join(now, "feature", "full_outer")
+            .select("feature", "previous", "current",
+                    (F.col("current") - F.col("previous")).alias("change")))
+
+
 def score(model: LinearRegressionModel, rows: DataFrame) -> DataFrame:
     return model.transform(rows).select(
         "movie_id", F.col("rating").alias("actual_rating"),

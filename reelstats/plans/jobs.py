@@ -21,7 +21,7 @@ from reelstats.operators import (approx, dump_reports, prediction, quality, repo
 from reelstats.plans import refresh
 from reelstats.schemas import RESULTS, conform
 from reelstats.sinks.publish import (publish_outputs, publish_table, publish_tables,
-                                     read_published)
+                                     published_versions, read_published)
 from reelstats.sinks.text import write_tsv
 from reelstats.sources import catalogue as cat
 from reelstats.sources import dump, uploads
@@ -300,8 +300,10 @@ def rating_predictions(spark: SparkSession, root: str) -> DataFrame:
             subdir(spark, "models")),
         lambda: publish_tables(
             spark, {"rating_predictions": conform(model.predictions(), schema),
-                    "model_metrics": model.metrics()},
-            {"rating_predictions": keys, "model_metrics": ["metric"]}))
+                    "model_metrics": model.metrics(),
+                    "model_coefficients": model.coefficients()},
+            {"rating_predictions": keys, "model_metrics": ["metric"],
+             "model_coefficients": ["feature"]}))
     model.release()
     return read_published(spark, "rating_predictions")
 
@@ -319,6 +321,18 @@ def rating_model_coefficients(spark: SparkSession, root: str) -> DataFrame:
     return _rating_model(spark, root).coefficients()
 
 
+def model_drift_report(spark: SparkSession, root: str) -> DataFrame:
+    """Refit the regression, publish its coefficients, compare with the last published ones."""
+    model = _rating_model(spark, root)
+    earlier = published_versions(spark, "model_coefficients")
+    previous = spark.read.parquet(earlier[-1]) if earlier else None
+    publish_tables(spark, {"model_coefficients": model.coefficients()},
+                   {"model_coefficients": ["feature"]})
+    current = read_published(spark, "model_coefficients")
+    model.release()
+    return prediction.coefficient_drift(previous, current)
+
+
 def first_predictions(spark: SparkSession, root: str) -> DataFrame:
     """The hundred test films with the smallest ids, actual and predicted."""
     return prediction.first_predictions(_rating_model(spark, root).predictions())

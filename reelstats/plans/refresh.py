@@ -45,8 +45,8 @@ def aggregate_results(spark: SparkSession, root: str) -> dict[str, DataFrame]:
 
 
 def all_results(spark: SparkSession, root: str, save_models: bool = True
-                ) -> tuple[dict[str, DataFrame], DataFrame]:
-    """The six results and the regression's training metrics.
+                ) -> tuple[dict[str, DataFrame], DataFrame, DataFrame]:
+    """The six results, the regression's training metrics and its coefficients.
 
     With ``save_models`` the fitted clustering pipeline and the feature and
     regression models are written under the shared folder.
@@ -66,15 +66,20 @@ def all_results(spark: SparkSession, root: str, save_models: bool = True
         publish_outputs(spark, writers, subdir(spark, "models"))
     results["movie_clusters"] = conform(clusters, RESULTS["movie_clusters"][0])
     results["rating_predictions"] = conform(model.predictions(), RESULTS["rating_predictions"][0])
-    return results, model.metrics()
+    return results, model.metrics(), model.coefficients()
 
 
 def refresh_all(spark: SparkSession, root: str) -> DataFrame:
-    """Recompute and publish the six results together; rows published per table."""
-    results, metrics = all_results(spark, root)
-    tables = dict(results, model_metrics=metrics)
+    """Recompute and publish the six results together; rows published per table.
+
+    The regression's training metrics and coefficients are published with
+    them, so a later run can report how the model moved.
+    """
+    results, metrics, coefficients = all_results(spark, root)
+    tables = dict(results, model_metrics=metrics, model_coefficients=coefficients)
     keys = {name: RESULTS[name][1] for name in results}
     keys["model_metrics"] = ["metric"]
+    keys["model_coefficients"] = ["feature"]
     counts = publish_tables(spark, tables, keys)
     rows = [(name, counts[name]) for name in results]
     return spark.createDataFrame(rows, "table_name string, row_count bigint")
@@ -86,7 +91,7 @@ def export_results_csv(spark: SparkSession, root: str) -> DataFrame:
     Text is quoted where needed (doubled quotes inside), so a read with the
     result's schema returns the same rows; a second run replaces the files.
     """
-    results, _ = all_results(spark, root, save_models=False)
+    results, _, _ = all_results(spark, root, save_models=False)
 
     def writer(df: DataFrame):
         return lambda path: (df.write.mode("errorifexists")

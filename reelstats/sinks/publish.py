@@ -105,6 +105,22 @@ def current_manifest(spark: SparkSession, root: str) -> dict[str, str]:
     return json.loads(_read_small_file(spark, f"{root}/_manifests/{names[-1]}"))["tables"]
 
 
+def published_versions(spark: SparkSession, name: str, root: str | None = None) -> list[str]:
+    """Folders of every published version of ``name``, oldest first."""
+    root = root or default_root(spark)
+    fs, folder = _hadoop_path(spark, f"{root}/_manifests")
+    if not fs.exists(folder):
+        return []
+    names = sorted(s.getPath().getName() for s in fs.listStatus(folder)
+                   if s.getPath().getName().endswith(".json"))
+    versions: list[str] = []
+    for manifest in names:
+        path = json.loads(_read_small_file(spark, f"{root}/_manifests/{manifest}"))["tables"].get(name)
+        if path and (not versions or versions[-1] != path):
+            versions.append(path)
+    return versions
+
+
 def new_run_id() -> str:
     """A run id that sorts by time."""
     return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
