@@ -7,9 +7,9 @@
   is exact.
 * Rating quartiles per year: Spark's ``percentile_approx`` (a mergeable
   quantile summary).
-* Heavy reviewers: Misra-Gries summaries computed per partition and added
-  up, so each partition ships at most ``capacity`` candidates instead of
-  one row per distinct user.
+* Heavy reviewers: exact counts per name by default; optionally Misra-Gries
+  summaries computed per partition and added up, so each partition ships
+  at most ``capacity`` candidates instead of one row per distinct user.
 """
 
 from __future__ import annotations
@@ -84,21 +84,33 @@ def _reduce(counts: pd.Series, capacity: int) -> pd.Series:
     return kept[kept > 0]
 
 
-def approx_top_reviewers(reviews: DataFrame, share: float = 0.001,
-                         error: float = 0.0001) -> DataFrame:
+def approx_top_reviewers(reviews: DataFrame, share: float = 0.001, error: float = 0.0001,
+                         method: str = "count") -> DataFrame:
     """Users writing at least ``share`` of all reviews with a user name.
 
-    With summaries of ``capacity = ceil(1 / error)`` counters, every
-    estimate is within ``error * N`` below the true count. Keeping the
-    estimates of at least ``(share - error) * N`` therefore reports every
-    user at ``share`` and none below ``share - error``.
+    ``method="count"`` (the default) counts rows per name with a partial
+    aggregate in the JVM: exact, so within any error bound, and the fastest
+    choice while the number of distinct names per task is moderate.
+    ``method="misra_gries"`` bounds the shuffle instead: each partition
+    ships at most ``ceil(1 / error)`` candidates, every estimate is within
+    ``error * N`` below the true count, and keeping estimates of at least
+    ``(share - error) * N`` reports every user at ``share`` and none below
+    ``share - error``. It pays for this by passing the name column through
+    Arrow to Python, so it is for name sets too large to aggregate.
     """
     named = reviews.select("user_name").where(F.col("user_name").isNotNull())
-    capacity = int(-(-1 // error))
     total = named.select(F.count(F.lit(1))).scalar()
-    # Ship this module's task code by value, so executors need no install.
-    cloudpickle.register_pickle_by_value(sys.modules[__name__])
-    summaries = named.mapInPandas(_misra_gries(capacity), "user_name string, estimate long")
-    merged = summaries.groupBy("user_name").agg(F.sum("estimate").alias("_est"))
-    return (merged.where(F.col("_est") >= total * F.lit(share - error))
+    if method == "count":
+        counts = named.groupBy("user_name").agg(F.count(F.lit(1)).alias("_est"))
+        threshold = total * F.lit(share)
+    elif method == "misra_gries":
+        capacity = int(-(-1 // error))
+        # Ship this module's task code by value, so executors need no install.
+        cloudpickle.register_pickle_by_value(sys.modules[__name__])
+        summaries = named.mapInPandas(_misra_gries(capacity), "user_name string, estimate long")
+        counts = summaries.groupBy("user_name").agg(F.sum("estimate").alias("_est"))
+        threshold = total * F.lit(share - error)
+    else:
+        raise ValueError(f"unknown method {method!r}")
+    return (counts.where(F.col("_est") >= threshold)
             .select("user_name", F.col("_est").cast("double").alias("approx_reviews")))

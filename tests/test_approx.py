@@ -3,6 +3,7 @@
 import math
 
 import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
 from reelstats.operators import approx
@@ -39,13 +40,15 @@ def test_quartiles_respect_rank_bounds(spark, data_dir):
             assert any(abs(r - target) <= 0.01 * len(values) for r in ranks)
 
 
-def test_heavy_reviewers_exact_bounds(spark):
+@pytest.mark.parametrize("method", ["count", "misra_gries"])
+def test_heavy_reviewers_exact_bounds(spark, method):
     # Made-up handles: one user with a third of all rows, a few heavy ones, a long tail.
     names = ["hot"] * 30000 + [f"h{i}" for i in range(5) for _ in range(150)] + \
         [f"t{i}" for i in range(60000)] + ["edge"] * 85
     pdf = pd.DataFrame({"user_name": names})
     reviews = spark.createDataFrame(pdf).repartition(16)
-    got = {r.user_name: r.approx_reviews for r in approx.approx_top_reviewers(reviews).collect()}
+    got = {r.user_name: r.approx_reviews
+           for r in approx.approx_top_reviewers(reviews, method=method).collect()}
     n = len(names)
     exact = pd.Series(names).value_counts()
     for user, count in exact.items():
