@@ -305,3 +305,62 @@ FROM (SELECT movie_id, count(*) AS n,
       GROUP BY movie_id) r
 JOIN movies m ON m.movie_id = r.movie_id
 """
+
+
+def utc_month(ts_col: str) -> F.Column:
+    """Calendar month (1-12) of a timestamp in UTC, whatever the session time zone."""
+    day = F.floor(F.unix_micros(F.col(ts_col)) / F.lit(86_400_000_000)).cast("int")
+    return F.month(F.date_from_unix_date(day))
+
+
+def monthly_review_volume(reviews: DataFrame) -> DataFrame:
+    """Review rows and distinct reviewer names per UTC calendar month of posting.
+
+    The monthly companion of ``yearly_review_volume``; late rows count in
+    the month of their own review time.
+    """
+    return (reviews.where(F.col("review_time").isNotNull())
+            .groupBy(utc_year("review_time").alias("review_year"),
+                     utc_month("review_time").alias("review_month"))
+            .agg(F.count(F.lit(1)).alias("reviews"),
+                 F.countDistinct("user_name").alias("reviewers")))
+
+
+MONTHLY_REVIEW_VOLUME_SQL = """
+SELECT CAST(year(review_time AT TIME ZONE 'UTC') AS INTEGER) AS review_year,
+       CAST(month(review_time AT TIME ZONE 'UTC') AS INTEGER) AS review_month,
+       count(*) AS reviews, count(DISTINCT user_name) AS reviewers
+FROM movie_reviews WHERE review_time IS NOT NULL GROUP BY 1, 2
+"""
+
+
+def genre_share_by_year(movies: DataFrame, genres: DataFrame) -> DataFrame:
+    """Each genre's share of the tags on films of each release year.
+
+    Tags are trimmed (blank ones dropped) and counted as rows, repeats
+    included, like the genre count; a tag counts in its film's year, so tags
+    of unknown films or films without a year drop out. percent is the exact
+    share of the year's tags, half-to-even to two decimals. The per-year
+    totals are one row per year, joined back by year.
+    """
+    tags = (genres.select("movie_id", trimmed_or_null("genre").alias("genre"))
+            .where(F.col("movie_id").isNotNull() & F.col("genre").isNotNull()))
+    films = movies.select("movie_id", "year").where(F.col("year").isNotNull())
+    counts = (tags.join(films, "movie_id").groupBy("year", "genre")
+              .agg(F.count(F.lit(1)).alias("tags")))
+    totals = counts.groupBy("year").agg(F.sum("tags").alias("_total"))
+    return (counts.join(totals, "year")
+            .select("year", "genre", "tags",
+                    round_ratio_half_even(F.col("tags") * 100, F.col("_total")).alias("percent")))
+
+
+GENRE_SHARE_BY_YEAR_SQL = f"""
+WITH c AS (
+  SELECT m.year, {trimmed_or_null_sql('g.genre')} AS genre, count(*) AS tags
+  FROM movie_genres g JOIN movies m ON m.movie_id = g.movie_id
+  WHERE m.year IS NOT NULL AND {trimmed_or_null_sql('g.genre')} IS NOT NULL
+  GROUP BY 1, 2)
+SELECT c.year, c.genre, c.tags,
+       {ratio_half_even_sql('CAST(c.tags AS HUGEINT) * 100', 't.total')} AS percent
+FROM c JOIN (SELECT year, sum(tags) AS total FROM c GROUP BY year) t ON t.year = c.year
+"""

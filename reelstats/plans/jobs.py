@@ -140,6 +140,16 @@ def review_sentiment_by_film(spark: SparkSession, root: str) -> DataFrame:
     return reviews.review_sentiment_by_film(cat.movies(spark, root), cat.movie_reviews(spark, root))
 
 
+def monthly_review_volume(spark: SparkSession, root: str) -> DataFrame:
+    """Review rows and distinct reviewer names per UTC month of posting."""
+    return reviews.monthly_review_volume(cat.movie_reviews(spark, root))
+
+
+def genre_share_by_year(spark: SparkSession, root: str) -> DataFrame:
+    """Each genre's share of the tags on films of each release year."""
+    return reviews.genre_share_by_year(cat.movies(spark, root), cat.movie_genres(spark, root))
+
+
 def director_yearly_rating(spark: SparkSession, root: str) -> DataFrame:
     """Rated-film count and mean rating per director and release year."""
     return reviews.director_yearly_rating(cat.movies(spark, root))

@@ -29,3 +29,12 @@ def test_split_covers_films_once(spark, data_dir):
     assert split.count() == joined.count() == split.select("movie_id").distinct().count()
     share = split.where("split = 'train'").count() / split.count()
     assert 0.7 < share < 0.9
+
+
+def test_yearly_genre_shares_sum_to_100(spark, data_dir):
+    from reelstats.operators import reviews
+    folder = table_dir(data_dir, "sf0.01")
+    shares = reviews.genre_share_by_year(cat.movies(spark, folder), cat.movie_genres(spark, folder))
+    per_year = shares.groupBy("year").agg(F.sum("percent").alias("p"), F.count(F.lit(1)).alias("n"))
+    for row in per_year.collect():
+        assert abs(row.p - 100) <= 0.01 * row.n
