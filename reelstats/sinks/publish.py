@@ -11,7 +11,10 @@ restart simply publishes again. Outputs published in one call become
 current together. "Replacing" an output therefore never deletes anything.
 
 Old versions are kept; removing them is a retention decision for the
-operator of the cluster.
+operator of the cluster. A manifest carries forward the entries of the one
+before it, so publishers to the same root should take turns (as the nightly
+refresh does); concurrent publishers to one root could drop each other's
+newest entry, though never a complete version.
 """
 
 from __future__ import annotations
