@@ -93,12 +93,16 @@ def _tokenize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def distinct_uploads(uploads: DataFrame) -> DataFrame:
-    """One row per file name: its smallest-id body and the number of copies."""
-    first = F.min_by(F.struct("target", "body"), "file_id")
-    return (uploads.groupBy("file_name")
-            .agg(F.min("file_id").alias("file_id"), F.count(F.lit(1)).alias("copies"),
-                 first.alias("_first"))
-            .select("file_name", "file_id", "copies", "_first.target", "_first.body"))
+    """One row per file name: its smallest-id upload and the number of copies.
+
+    Only (name, id) pairs are aggregated; the uploads are then matched
+    against the one-row-per-file result, which adaptive execution
+    broadcasts, so file bodies are never shuffled.
+    """
+    keep = (uploads.groupBy("file_name")
+            .agg(F.min("file_id").alias("file_id"), F.count(F.lit(1)).alias("copies")))
+    return (uploads.join(keep, ["file_name", "file_id"])
+            .select("file_name", "file_id", "copies", "target", "body"))
 
 
 def upload_records(uploads: DataFrame) -> DataFrame:
