@@ -13,9 +13,10 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelstats.functions.ids import with_positions
 from reelstats.functions.text import DECIMAL_PATTERN, TRIM_PATTERN
 from reelstats.functions import (parse_decimal_text, parse_integer_text, parse_iso_date,
                                  split_fields, utrim)
@@ -38,6 +39,25 @@ MOVIE_DUMP_COLUMNS = [
 ]
 
 
+def read_dump_files(spark: SparkSession, root: str) -> DataFrame:
+    """Lines of the dump's part files under ``root`` as (line_id, file, line).
+
+    ``file`` is the path below ``root`` (``movies/part-m-00000``); line ids
+    follow file order, then line order within each file. Large files are
+    split across tasks: a line's order is its split's start offset and its
+    position within the split, so no file is read by one task.
+    """
+    raw = (spark.read.option("recursiveFileLookup", "true").text(root)
+           .select(F.col("value").alias("line"),
+                   F.col("_metadata.file_path").alias("_path"),
+                   F.col("_metadata.file_block_start").alias("_block"),
+                   F.monotonically_increasing_id().alias("_seq")))
+    relative = F.regexp_extract(F.col("_path"), r"([^/]+/[^/]+)$", 1)
+    numbered = with_positions(raw.withColumn("file", relative),
+                              [F.asc("file"), F.asc("_block"), F.asc("_seq")], name="line_id")
+    return numbered.select("line_id", "file", "line")
+
+
 def _source_of(file_col: Column) -> Column:
     expr = None
     for name in DUMP_SOURCES:

@@ -36,3 +36,23 @@ def test_typed_snapshot_is_lenient(spark, tmp_path):
     rows = {r.movie_id: r for r in raw_csv.scan_typed_csv(spark, str(folder), schema).collect()}
     assert rows[1].rating == 7.5 and rows[2].year is None and rows[2].rating is None
     assert rows[3].year is None and rows[4].rating == 2.0
+
+
+def test_dump_files_read_as_numbered_lines(spark, tmp_path):
+    from reelstats.operators import dump_reports
+    from reelstats.sources import dump
+    (tmp_path / "movies").mkdir()
+    (tmp_path / "movie_genres").mkdir()
+    (tmp_path / "movies" / "part-m-00000").write_text(
+        "movie_id,movie_name,year,director,a,b,c,d,rating,e,f,g,h,i,j\n"
+        "1,Alpha,2001,Ann,w,CN,zh,2001-01-01,7.0,100,s,90,i,d,v\n"
+        "2,Beta,2001,Ann,w,CN,zh,2001-02-01,7.25,200,s,90,i,d,v\r\n", encoding="utf-8")
+    (tmp_path / "movie_genres" / "part-m-00000").write_text("1,1,Drama\n2,2,Drama\n",
+                                                            encoding="utf-8")
+    lines = dump.read_dump_files(spark, str(tmp_path)).orderBy("line_id").collect()
+    assert [(r.line_id, r.file) for r in lines] == [
+        (1, "movie_genres/part-m-00000"), (2, "movie_genres/part-m-00000"),
+        (3, "movies/part-m-00000"), (4, "movies/part-m-00000"), (5, "movies/part-m-00000")]
+    assert lines[3].line.startswith("1,Alpha")
+    df = dump.read_dump_files(spark, str(tmp_path))
+    assert {r.year: r.avg_rating for r in dump_reports.text_yearly_rating(df).collect()} == {2001: 7.12}
