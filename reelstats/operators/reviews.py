@@ -364,3 +364,40 @@ SELECT c.year, c.genre, c.tags,
        {ratio_half_even_sql('CAST(c.tags AS HUGEINT) * 100', 't.total')} AS percent
 FROM c JOIN (SELECT year, sum(tags) AS total FROM c GROUP BY year) t ON t.year = c.year
 """
+
+
+def director_rating_spread(movies: DataFrame, min_films: int = 5) -> DataFrame:
+    """Per director with at least ``min_films`` rated films: range and spread of ratings.
+
+    Directors as in the director report (whole trimmed value); a film counts
+    when its rating is in 0..10. sd_rating is the sample standard deviation,
+    from exact decimal sums of the ratings and their squares (so it does not
+    depend on summation order), rounded half-to-even to four decimals.
+    """
+    rows = (movies.select(trimmed_or_null("director").alias("director"), "rating")
+            .where(F.col("director").isNotNull() & in_rating_range("rating")))
+    v = exact_value("rating")
+    agg = (rows.groupBy("director")
+           .agg(F.count(F.lit(1)).alias("films"), F.min("rating").alias("min_rating"),
+                F.max("rating").alias("max_rating"), F.sum(v).alias("_s1"),
+                F.sum(v * v).alias("_s2"))
+           .where(F.col("films") >= min_films))
+    n = F.col("films").cast("decimal(20,0)")
+    variance = (n * F.col("_s2") - F.col("_s1") * F.col("_s1")) / (n * (n - 1))
+    return agg.select("director", "films", "min_rating", "max_rating",
+                      F.bround(F.sqrt(variance.cast("double")), 4).alias("sd_rating"))
+
+
+DIRECTOR_RATING_SPREAD_SQL = f"""
+SELECT director, films, min_rating, max_rating,
+       round_even(sqrt(CAST((CAST(films AS DECIMAL(20,0)) * s2 - s1 * s1)
+                            / (CAST(films AS DECIMAL(20,0)) * (films - 1)) AS DOUBLE)), 4) AS sd_rating
+FROM (SELECT {trimmed_or_null_sql('director')} AS director, count(*) AS films,
+             min(rating) AS min_rating, max(rating) AS max_rating,
+             sum(CAST(rating AS DECIMAL(28,6))) AS s1,
+             sum(CAST(rating AS DECIMAL(28,6)) * CAST(rating AS DECIMAL(28,6))) AS s2
+      FROM movies
+      WHERE {trimmed_or_null_sql('director')} IS NOT NULL AND {in_range_sql('rating')}
+      GROUP BY 1)
+WHERE films >= 5
+"""

@@ -150,6 +150,11 @@ def genre_share_by_year(spark: SparkSession, root: str) -> DataFrame:
     return reviews.genre_share_by_year(cat.movies(spark, root), cat.movie_genres(spark, root))
 
 
+def director_rating_spread(spark: SparkSession, root: str) -> DataFrame:
+    """Per director with five or more rated films: films, rating range and spread."""
+    return reviews.director_rating_spread(cat.movies(spark, root))
+
+
 def director_yearly_rating(spark: SparkSession, root: str) -> DataFrame:
     """Rated-film count and mean rating per director and release year."""
     return reviews.director_yearly_rating(cat.movies(spark, root))

@@ -38,3 +38,23 @@ def test_yearly_genre_shares_sum_to_100(spark, data_dir):
     per_year = shares.groupBy("year").agg(F.sum("percent").alias("p"), F.count(F.lit(1)).alias("n"))
     for row in per_year.collect():
         assert abs(row.p - 100) <= 0.01 * row.n
+
+
+def test_rating_spread_matches_statistics(spark, data_dir):
+    import statistics
+
+    from reelstats.functions import trimmed_or_null as trim
+    from reelstats.operators import reviews
+    folder = table_dir(data_dir, "sf0.1")
+    movies = cat.movies(spark, folder)
+    got = {r.director: r for r in reviews.director_rating_spread(movies).collect()}
+    rows = (movies.select(trim("director").alias("d"), "rating")
+            .where(F.col("d").isNotNull() & in_rating_range("rating")).collect())
+    by_director = {}
+    for r in rows:
+        by_director.setdefault(r.d, []).append(r.rating)
+    expect = {d: v for d, v in by_director.items() if len(v) >= 5}
+    assert got.keys() == expect.keys()
+    for d, values in expect.items():
+        assert got[d].films == len(values) and got[d].min_rating == min(values)
+        assert abs(got[d].sd_rating - statistics.stdev(values)) <= 0.00005 + 1e-12
