@@ -1 +1,2 @@
-"""sinks"""
+"""Writers: versioned publishing with key checks and manifests, and the
+tab-separated, CSV and JSON renderings."""
