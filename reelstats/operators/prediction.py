@@ -243,9 +243,10 @@ WHERE m.director IS NOT NULL AND m.director <> '' AND isfinite(m.rating)
 
 TRAIN_TEST_SPLIT_SQL = f"""
 SELECT movie_id,
-       CASE WHEN ((CAST(movie_id AS HUGEINT) + 42) * 2654435761) % 4294967296 + 4294967296 * (CASE WHEN ((CAST(movie_id AS HUGEINT) + 42) * 2654435761) % 4294967296 < 0 THEN 1 ELSE 0 END)
-                 < 3435973837 THEN 'train' ELSE 'test' END AS split
-FROM ({MOVIE_GENRE_JOIN_SQL})
+       CASE WHEN ((h % 4294967296) + 4294967296) % 4294967296 < 3435973837
+            THEN 'train' ELSE 'test' END AS split
+FROM (SELECT movie_id, (CAST(movie_id AS HUGEINT) + 42) * 2654435761 AS h
+      FROM ({MOVIE_GENRE_JOIN_SQL}))
 """
 
 DIRECTOR_INDEX_SQL = f"""
