@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelstats.config import fresh_dir, table_path
-from reelstats.llm.words import WordHasher, mix64, shingle_hashes, ship_code, text_chunks
+from reelstats.llm.words import WordHasher, mix64, shingle_hashes, text_chunks
 
 BANDS = 32
 ROWS = 4
@@ -135,7 +135,6 @@ def sketch_documents(documents: DataFrame, width: int = 5) -> DataFrame:
     ``set_key`` is a 128-bit digest of the shingle set; it and ``sketch`` are
     null for a document without words.
     """
-    ship_code()
     return documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
         _sketch_batches(width), "doc_id long, n_shingles long, set_key binary, sketch binary")
 

@@ -1,32 +1,22 @@
 """Words of a text column as 64-bit hashes, computed on whole Arrow batches.
 
 A word is a run of bytes other than space, tab, LF, VT, FF and CR; A-Z count
-as a-z. A word's hash is a polynomial over its bytes, taken from one running
+as a-z unless asked otherwise. A word's hash is a polynomial over its bytes, taken from one running
 sum over the batch, so no Python object is made per word.
 """
 
 from __future__ import annotations
 
-import sys
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
 
 SPACES = b" \t\n\x0b\f\r"
 CHUNK_BYTES = 1 << 20
 _BASE = 0x9E3779B97F4A7C15
 
 
-def ship_code() -> None:
-    """Send this package's task code by value, so that executors need no install."""
-    package = __name__.rpartition(".")[0]
-    for name, module in list(sys.modules.items()):
-        if name.startswith(package + ".") and module is not None:
-            cloudpickle.register_pickle_by_value(module)
-
-
 def mix64(x: np.ndarray) -> np.ndarray:
     """A bijective 64-bit finaliser: every input bit reaches every output bit."""
     x = x ^ (x >> np.uint64(32))
@@ -50,7 +40,10 @@ _INSIDE = ~np.isin(np.arange(256), list(SPACES))
 class WordHasher:
     """Hashes words; a task keeps one, which holds the powers used so far."""
 
-    def __init__(self) -> None:
+    def __init__(self, fold: bool = True) -> None:
+        self.values = _VALUES.copy()
+        if not fold:
+            self.values[65:91] = mix64(self.values[97:123])
         self._grow(CHUNK_BYTES)
 
     def _grow(self, size: int) -> None:
@@ -66,7 +59,7 @@ class WordHasher:
 
         ``data`` holds the UTF-8 bytes of all texts, text i from ``offsets[i]``
         to ``offsets[i + 1]``. The second result has one entry more than there
-        are texts.
+        are texts. ``spans`` then holds the first and last byte of every word.
         """
         n = len(data)
         if n == 0:
@@ -82,8 +75,8 @@ class WordHasher:
         starts[edges] = word[edges]
         edges = offsets[offsets > 0] - 1
         ends[edges] = word[edges]
-        first, last = np.flatnonzero(starts), np.flatnonzero(ends)
-        total = _VALUES[data]
+        first, last = self.spans = np.flatnonzero(starts), np.flatnonzero(ends)
+        total = self.values[data]
         total *= self.powers[:n]
         np.cumsum(total, out=total)
         sums = total[last]
