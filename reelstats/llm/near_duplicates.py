@@ -7,14 +7,15 @@ close to the sets' similarity, and the sketch of a union is the registers'
 maximum, so sketches merge.
 
 1. Documents with one and the same set become one entry.
-2. Registers are grouped into bands. Entries that share a band are candidates.
-3. In each band's group the entries are compared with one pivot, then with
-   eight more, sixty-four more, ..., skipping pairs that are connected already, until the
-   group is connected or every pair has been judged. So a group of n copies
-   costs about n comparisons, not n squared, and no candidate is given up.
-4. A candidate's similarity is first estimated from both sketches by maximum
-   likelihood; pairs that may reach the threshold are counted on the full sets.
-5. Connected entries form a component, named by its smallest document id.
+2. Registers are grouped into bands. Entries that share a band are tied to the
+   smallest of them; what is tied together, directly or not, is a cluster. A
+   pair that reaches the threshold is nearly always in one cluster.
+3. A task gets a cluster's texts and sketches; a large cluster is cut into tiles
+   of bounded size, and each task gets two of them. It estimates similarities
+   from the sketches by maximum likelihood, counts the full sets of the pairs
+   that may reach the threshold, and skips pairs that are connected already. It
+   returns the links that connect, fewer than there are entries.
+4. Linked entries form a component, named by its smallest document id.
 
 With 32 bands of four registers a pair at the threshold of 0.75 is missed with
 a probability of about 5 in a million.
@@ -39,8 +40,10 @@ BASE = 1.001
 RATE = 20.0
 TOP = 65535
 # A pair is verified when its estimate is at most this far below the threshold:
-# five standard errors of an estimate from 128 registers.
-SLACK = 0.2
+# four standard errors of an estimate from 128 registers.
+SLACK = 0.15
+# A tile holds about so many entries, or so many characters of text.
+TILE_ENTRIES, TILE_CHARS = 4096, 1 << 24
 
 
 def shingle_set(words: np.ndarray, width: int) -> np.ndarray:
@@ -79,29 +82,27 @@ def merge_registers(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return np.maximum(a, b)
 
 
-def estimate_similarity(a: np.ndarray, b: np.ndarray, size_a: np.ndarray, size_b: np.ndarray
-                        ) -> np.ndarray:
-    """Maximum-likelihood Jaccard similarity of pairs of sets.
+def likelihood(a: np.ndarray, b: np.ndarray, size_a: np.ndarray, size_b: np.ndarray, similarity: np.ndarray
+               ) -> np.ndarray:
+    """Log-likelihood of a Jaccard similarity of two sets, given their sketches and sizes.
 
-    ``a`` and ``b`` hold one sketch per row. How many registers are larger,
-    smaller and equal has a trinomial law that depends on the sizes and the
-    similarity; the most likely of 101 values up to the largest possible
-    similarity is taken.
+    How many registers are larger, smaller and equal has a trinomial law that
+    depends on the sizes and the similarity. Sketches are the last axis.
     """
-    if not len(a):
-        return np.zeros(0)
-    above, below = (a > b).sum(1)[:, None], (a < b).sum(1)[:, None]
-    share_a = (size_a / (size_a + size_b))[:, None]
-    share_b = 1 - share_a
-    most = np.minimum(share_a / share_b, share_b / share_a)
-    grid = most * np.linspace(0, 1, 101)[None, :]
+    above, below = (a > b).sum(-1), (a < b).sum(-1)
+    share = size_a / (size_a + size_b)
 
     def chance(x: np.ndarray) -> np.ndarray:
         return np.clip(-np.log1p(-x * (BASE - 1) / BASE) / np.log(BASE), 1e-9, 1)
-    more, less = chance(share_a - share_b * grid), chance(share_b - share_a * grid)
+    more, less = chance(share - (1 - share) * similarity), chance(1 - share - share * similarity)
     equal = np.clip(1 - more - less, 1e-9, 1)
-    likely = above * np.log(more) + below * np.log(less) + (a.shape[1] - above - below) * np.log(equal)
-    return grid[np.arange(len(a)), likely.argmax(1)]
+    return above * np.log(more) + below * np.log(less) + (REGISTERS - above - below) * np.log(equal)
+
+
+def estimate_similarity(a: np.ndarray, b: np.ndarray, size_a: int, size_b: int) -> float:
+    """The most likely similarity of two sets, to a hundredth of the largest possible one."""
+    grid = min(size_a, size_b) / max(size_a, size_b) * np.linspace(0, 1, 101)
+    return float(grid[np.argmax(likelihood(a, b, size_a, size_b, grid))])
 
 
 def _sketch_batches(width: int):
@@ -148,37 +149,49 @@ def _band_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
              pa.array(keys.ravel())], ["entry", "band", "value"])
 
 
-def _likely_batches(threshold: float):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            a, b = (np.frombuffer(b"".join(batch.column(k).to_pylist()), np.uint16)
-                    .reshape(-1, REGISTERS) for k in ("sketch_a", "sketch_b"))
-            guess = estimate_similarity(a, b, *(batch.column(k).to_numpy() for k in ("size_a", "size_b")))
-            yield batch.select(["a", "b"]).filter(pa.array(guess >= threshold - SLACK))
-    return run
-
-
-def _verify_batches(width: int, percent: int):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hasher, last, known = WordHasher(), None, None
-        for batch in batches:
-            kept = np.zeros(batch.num_rows, bool)
-            for i, (a, text_a, text_b) in enumerate(zip(*(batch.column(k) for k in ("a", "text_a", "text_b")),
-                                                        strict=True)):
-                if a != last:
-                    last, known = a, _set_of(hasher, text_a, width)
-                other = _set_of(hasher, text_b, width)
-                shared = len(known) + len(other) - len(np.union1d(known, other))
-                kept[i] = 100 * shared >= percent * (len(known) + len(other) - shared)
-            yield batch.select(["a", "b"]).filter(pa.array(kept))
+def _link_cluster(width: int, percent: int):
+    """Links that connect the entries of one cluster, or of two of its tiles."""
+    least = percent / 100 - SLACK
+
+    def run(table: pa.Table) -> pa.Table:
+        table = table.sort_by("entry")
+        entries, sizes = table["entry"].to_numpy(), table["size"].to_numpy()
+        tiles = table["tile"].to_numpy()
+        crossing = tiles.min() != tiles.max()
+        sketches = np.frombuffer(b"".join(table["sketch"].to_pylist()), np.uint16).reshape(-1, REGISTERS)
+        texts, hasher, sets = table["text"], WordHasher(), {}
+
+        def set_of(i: int) -> np.ndarray:
+            if i not in sets:
+                data = np.frombuffer(texts[i].as_buffer(), np.uint8)
+                sets[i] = shingle_set(hasher(data, np.array([0, len(data)]))[0], width)
+            return sets[i]
+        group, links = np.arange(len(entries)), []
+        for i in range(1, len(entries)):
+            # Sets of too different sizes can't reach the threshold.
+            near = np.flatnonzero((group[:i] != group[i]) & (100 * np.minimum(sizes[:i], sizes[i])
+                                                             >= percent * np.maximum(sizes[:i], sizes[i])))
+            if crossing:
+                near = near[tiles[near] != tiles[i]]
+            equal = (sketches[near] == sketches[i]).mean(1)
+            near, equal = near[equal >= least - 0.1], equal[equal >= least - 0.1]
+            # The likelihood has one peak, which is above a value if it still rises there.
+            here, above = (likelihood(sketches[i], sketches[near], sizes[i], sizes[near], np.float64(x))
+                           for x in (least, least + 0.001))
+            near = near[above >= here][np.argsort(-equal[above >= here], kind="stable")]
+            for j in near.tolist():
+                if group[j] == group[i]:
+                    continue
+                one, other = set_of(i), set_of(j)
+                shared = len(np.intersect1d(one, other, assume_unique=True))
+                if 100 * shared >= percent * (len(one) + len(other) - shared):
+                    group[group == group[j]] = group[i]
+                    links.append((entries[i], entries[j]))
+        a, b = zip(*links, strict=True) if links else ((), ())
+        return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
     return run
 
 
-def _set_of(hasher: WordHasher, text: pa.Scalar, width: int) -> np.ndarray:
-    data = np.frombuffer(text.as_buffer(), np.uint8)
-    return shingle_set(hasher(data, np.array([0, len(data)]))[0], width)
-
-
 def connected(links: DataFrame) -> DataFrame:
     """(node, root) of every node of the links (a, b); root is the smallest node reachable.
 
@@ -217,35 +230,22 @@ def connected(links: DataFrame) -> DataFrame:
     return links.select(F.col("a").alias("node"), F.col("b").alias("root"))
 
 
-def _shared_bands(entries: DataFrame) -> DataFrame:
-    """(band, value, entry) of the bands that at least two entries share."""
+def _clusters(entries: DataFrame) -> DataFrame:
+    """(node, root) of the entries that share bands, directly or through others."""
     rows = entries.select("entry", "sketch").mapInArrow(_band_batches, "entry long, band int, value long")
-    shared = rows.groupBy("band", "value").agg(F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
-    return rows.join(shared, ["band", "value"])
-
+    hubs = (rows.groupBy("band", "value").agg(F.min("entry").alias("a"), F.count(F.lit(1)).alias("n"))
+            .where("n > 1").drop("n"))
+    return connected(rows.join(hubs, ["band", "value"]).select("a", F.col("entry").alias("b")))
 
-def _unfinished(groups: DataFrame, roots: DataFrame) -> DataFrame:
-    """(band, value, entry, root) of the groups whose entries aren't all connected."""
-    named = (groups.join(roots.withColumnRenamed("node", "entry"), "entry", "left")
-             .withColumn("root", F.coalesce("root", "entry")))
-    apart = (named.groupBy("band", "value").agg(F.min("root").alias("x"), F.max("root").alias("y"))
-             .where("x < y").drop("x", "y"))
-    return named.join(apart, ["band", "value"])
 
-
-def _likely_pairs(pairs: DataFrame, entries: DataFrame, threshold: float) -> DataFrame:
-    """The pairs (a, b) whose sketches leave the threshold possible."""
-    sides = [entries.select(F.col("entry").alias(k), F.col("sketch").alias(f"sketch_{k}"),
-                            F.col("size").alias(f"size_{k}")) for k in ("a", "b")]
-    return (pairs.join(sides[0], "a").join(sides[1], "b")
-            .mapInArrow(_likely_batches(threshold), "a long, b long").distinct())
-
-
-def _verified(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
-    """The pairs (a, b) whose full shingle sets reach the threshold."""
-    sides = [texts.select(F.col("doc_id").alias(k), F.col("text").alias(f"text_{k}")) for k in ("a", "b")]
-    return (pairs.join(sides[1], "b").join(sides[0], "a")
-            .mapInArrow(_verify_batches(width, percent), "a long, b long"))
+def _tiled(members: DataFrame) -> DataFrame:
+    """Deal (root, entry, ...) into tasks (root, x, y), each with the tiles x and y of one cluster."""
+    load = F.greatest(F.lit(1 / TILE_ENTRIES), F.length("text") / F.lit(TILE_CHARS))
+    tiles = members.groupBy("root").agg(F.ceil(F.sum(load)).cast("int").alias("_tiles"))
+    return (members.join(tiles, "root").withColumn("tile", F.pmod(F.xxhash64("entry"), "_tiles").cast("int"))
+            .withColumn("_other", F.explode(F.sequence(F.lit(0), F.col("_tiles") - 1)))
+            .withColumn("x", F.least("tile", "_other")).withColumn("y", F.greatest("tile", "_other"))
+            .drop("_tiles", "_other"))
 
 
 def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 75) -> DataFrame:
@@ -270,31 +270,13 @@ def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 75) ->
     entries = saved(sketches.where("set_key is not null").groupBy("set_key").agg(
         F.min("doc_id").alias("entry"), F.first("sketch").alias("sketch"),
         F.first("n_shingles").alias("size")).where("entry is not null"), "entries")
-    groups = saved(_shared_bands(entries), "groups-0")
-    texts = saved(documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string"))
-                  .join(groups.select(F.col("entry").alias("doc_id")).distinct(), "doc_id", "left_semi"), "texts")
-    links = spark.createDataFrame([], "a long, b long")
-    roots = spark.createDataFrame([], "node long, root long")
-    turn = 0
-    while True:
-        groups = saved(_unfinished(groups, roots), f"open-{turn}")
-        if groups.isEmpty():
-            break
-        # Up to 8 ** turn pivots: of each part of a group, the entry of the least hash.
-        part = F.pmod(F.xxhash64("entry", F.lit(turn)), F.lit(8 ** min(turn, 20)))
-        pivots = (groups.groupBy("band", "value", part.alias("part"))
-                  .agg(F.min(F.struct(F.xxhash64("entry").alias("h"), "entry", "root")).alias("p"))
-                  .select("band", "value", F.col("p.entry").alias("a"), F.col("p.root").alias("root_a")))
-        pairs = (groups.join(pivots, ["band", "value"]).where("root <> root_a")
-                 .select("a", F.col("entry").alias("b")).distinct())
-        likely = saved(_likely_pairs(pairs, entries, percent / 100), f"likely-{turn}")
-        new = saved(_verified(likely, texts, width, percent), f"links-{turn}")
-        if not new.isEmpty():
-            links = links.union(new)
-            roots = connected(links)
-        judged = pivots.select("band", "value", F.col("a").alias("entry"))
-        groups = groups.drop("root").join(judged, ["band", "value", "entry"], "left_anti")
-        turn += 1
+    clusters = _clusters(entries)
+    clusters = clusters.union(clusters.select("root", "root").distinct())
+    texts = documents.select(F.col("doc_id").cast("long").alias("entry"), F.col("text").cast("string")).where(
+        "text is not null")
+    members = saved(texts.join(clusters.withColumnRenamed("node", "entry"), "entry").join(entries, "entry"), "members")
+    links = _tiled(members).groupBy("root", "x", "y").applyInArrow(_link_cluster(width, percent), "a long, b long")
+    roots = connected(links)
     named = (entries.select("set_key", "entry").join(roots.withColumnRenamed("node", "entry"), "entry", "left")
              .select("set_key", F.coalesce("root", "entry").alias("component_id")))
     found = sketches.join(named, "set_key", "left").withColumn(

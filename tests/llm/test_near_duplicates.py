@@ -49,6 +49,14 @@ def test_components_equal_all_pairs(spark):
     assert all(r.kept == (r.doc_id == r.component_id) for r in got.values())
 
 
+def test_large_clusters_are_cut_into_tiles(spark, monkeypatch):
+    monkeypatch.setattr(nd, "TILE_ENTRIES", 16)
+    rng = random.Random(8)
+    base = sentence(rng, 80).split(" ")
+    texts = [" ".join(base[:k] + [f"new{k}"] + base[k + 1:]) for k in range(80)]
+    assert {r.component_id for r in nd.near_duplicates(documents(spark, texts)).collect()} == {0}
+
+
 def test_odd_texts(spark):
     got = {r.doc_id: (r.n_shingles, r.component_id) for r in nd.near_duplicates(documents(spark, ODD_TEXTS)).collect()}
     assert got[0] == (0, 0) and got[1] == (0, 1) and got[2] == (0, 2) and got[12] == (0, 12)
@@ -69,7 +77,7 @@ def test_sketches_merge_and_estimate():
     one = np.array([0])
     ra, rb = nd.registers(a, one), nd.registers(b, one)
     assert (nd.merge_registers(ra, rb) == nd.registers(np.union1d(a, b), one)).all()
-    guess = nd.estimate_similarity(ra, rb, np.array([len(a)]), np.array([len(b)]))[0]
+    guess = nd.estimate_similarity(ra[0], rb[0], len(a), len(b))
     assert abs(guess - 0.6) < 0.15
 
 
