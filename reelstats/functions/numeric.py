@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 # Per-value precision of the exact mean: six decimal places.
 EXACT_TYPE = "decimal(28,6)"
 EXACT_SCALE = 10 ** 6
+EXACT_LIMIT = 1e22
 
 
 def _c(col: Column | str) -> Column:
@@ -42,8 +43,14 @@ def rating_bin(col: Column | str, width: float = 0.5) -> Column:
 
 
 def exact_value(col: Column | str) -> Column:
-    """The value as an exact decimal with six places (half-up), for summing."""
-    return _c(col).try_cast(EXACT_TYPE)
+    """The value as an exact decimal with six places (half-up), for summing.
+
+    NULL for NaN and infinities; a finite value too large for the type is an error.
+    """
+    c = _c(col)
+    too_large = is_finite(c) & (F.abs(c) >= F.lit(EXACT_LIMIT))
+    return (F.when(too_large, F.raise_error(F.lit("value too large for an exact mean")).cast(EXACT_TYPE))
+            .otherwise(c.try_cast(EXACT_TYPE)))
 
 
 def exact_sum(col: Column | str) -> Column:

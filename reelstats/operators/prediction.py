@@ -38,7 +38,8 @@ SPLIT_MULTIPLIER = 2654435761
 SPLIT_MODULUS = 2 ** 32
 SPLIT_TRAIN_BOUND = 3435973837
 REG_PARAM = 0.3
-MAX_ITER = 10
+MAX_ITER = 1000
+TOLERANCE = 1e-12
 
 
 def regression_films(movies: DataFrame) -> DataFrame:
@@ -100,10 +101,10 @@ def train_test_split(joined: DataFrame) -> DataFrame:
     return joined.select("movie_id", split_column().alias("split"))
 
 
-def feature_pipeline() -> Pipeline:
-    """Genre counts, assembled after the director rank into one vector."""
+def feature_pipeline(tags: int) -> Pipeline:
+    """Counts of all ``tags`` distinct genres, assembled after the director rank into one vector."""
     return Pipeline(stages=[
-        CountVectorizer(inputCol="genres", outputCol="genre_vector"),
+        CountVectorizer(inputCol="genres", outputCol="genre_vector", vocabSize=max(tags, 1)),
         VectorAssembler(inputCols=["director_index", "genre_vector"], outputCol="features"),
     ])
 
@@ -119,10 +120,19 @@ def with_director_rank(films: DataFrame, ranks: DataFrame) -> DataFrame:
                       "director")
 
 
-def regression() -> LinearRegression:
-    return LinearRegression(featuresCol="features", labelCol="rating",
-                            predictionCol="prediction", maxIter=MAX_ITER,
-                            regParam=REG_PARAM, elasticNetParam=0.0)
+def fit_regression(train: DataFrame) -> LinearRegressionModel:
+    """Ridge regression by one iterative solver, whatever the number of features.
+
+    The solver scales the penalty by the ratings' sample deviation; the factor
+    turns that into the deviation over all rows, which the closed form uses.
+    """
+    rows = train.count()
+    model = LinearRegression(featuresCol="features", labelCol="rating", predictionCol="prediction",
+                             solver="l-bfgs", maxIter=MAX_ITER, tol=TOLERANCE, elasticNetParam=0.0,
+                             regParam=REG_PARAM * ((rows - 1) / rows) ** 0.5 if rows else REG_PARAM).fit(train)
+    if model.hasSummary and model.summary.totalIterations >= MAX_ITER:
+        raise RuntimeError(f"the regression has not converged after {MAX_ITER} iterations")
+    return model
 
 
 class RatingModel:
@@ -132,12 +142,13 @@ class RatingModel:
         joined = movie_genre_join(movies, genres).persist(StorageLevel.MEMORY_AND_DISK)
         self.director_ranks = director_index(joined).select("director", "director_index")
         ranked = with_director_rank(joined, self.director_ranks)
-        self.features: PipelineModel = feature_pipeline().fit(ranked)
+        tags = joined.select(F.explode("genres")).distinct().count()
+        self.features: PipelineModel = feature_pipeline(tags).fit(ranked)
         rows = (self.features.transform(ranked).withColumn("split", split_column())
                 .persist(StorageLevel.MEMORY_AND_DISK))
         self.train = rows.where(F.col("split") == "train")
         self.test = rows.where(F.col("split") == "test")
-        self.regression: LinearRegressionModel = regression().fit(self.train)
+        self.regression: LinearRegressionModel = fit_regression(self.train)
         self.joined = joined
         self._cached = [joined, rows]
 

@@ -14,14 +14,14 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelstats.config import fresh_dir, subdir
+from reelstats.config import fresh_dir, shared_dir, subdir
 from reelstats.functions.ids import small_positions, with_positions
 from reelstats.operators import (approx, dump_reports, prediction, quality, reports, reviews,
                                  segmentation)
 from reelstats.plans import refresh
 from reelstats.schemas import RESULTS, conform
-from reelstats.sinks.publish import (publish_outputs, publish_table, publish_tables,
-                                     published_versions, read_published)
+from reelstats.sinks.publish import (current_manifest, default_root, publish_outputs,
+                                     publish_table, publish_tables, read_published)
 from reelstats.sinks.text import write_tsv
 from reelstats.sources import catalogue as cat
 from reelstats.sources import dump, uploads
@@ -231,11 +231,11 @@ def _clusters(spark: SparkSession, root: str) -> DataFrame:
 
 def movie_clusters(spark: SparkSession, root: str) -> DataFrame:
     """Three k-means segments; published as movie_clusters, model saved."""
-    clusters, model, _ = segmentation.cluster_movies(cat.movies(spark, root))
+    clusters, model, centres = segmentation.cluster_movies(cat.movies(spark, root))
     steps = [lambda: _publish(spark, "movie_clusters", clusters)]
     if model is not None:
         steps.append(lambda: publish_outputs(
-            spark, {"movie_clusters": lambda path: model.write().save(path)},
+            spark, {"movie_clusters": lambda path: segmentation.save_segments(model, clusters, centres, path)},
             subdir(spark, "models")))
     return _side_by_side(*steps)[0]
 
@@ -339,8 +339,8 @@ def rating_model_coefficients(spark: SparkSession, root: str) -> DataFrame:
 def model_drift_report(spark: SparkSession, root: str) -> DataFrame:
     """Refit the regression, publish its coefficients, compare with the last published ones."""
     model = _rating_model(spark, root)
-    earlier = published_versions(spark, "model_coefficients")
-    previous = spark.read.parquet(earlier[-1]) if earlier else None
+    earlier = current_manifest(spark, default_root(spark)).get("model_coefficients")
+    previous = spark.read.parquet(earlier) if earlier else None
     publish_tables(spark, {"model_coefficients": model.coefficients()},
                    {"model_coefficients": ["feature"]})
     current = read_published(spark, "model_coefficients")
@@ -384,7 +384,12 @@ def scan_movie_snapshot(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _text_job(spark: SparkSession, name: str, result: DataFrame) -> DataFrame:
-    """Write ``result`` as headerless tab-separated text as the new current version."""
+    """Write ``result`` as headerless tab-separated text as the new current version.
+
+    The small aggregate is computed once, for the files and for the caller.
+    """
+    shared_dir(spark)
+    result = result.checkpoint()
     publish_outputs(spark, {name: lambda path: write_tsv(result, path)}, subdir(spark, "text"))
     return result
 

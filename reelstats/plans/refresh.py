@@ -19,13 +19,14 @@ from pyspark.sql import functions as F
 from reelstats.config import subdir
 from reelstats.operators import prediction, reports, segmentation
 from reelstats.schemas import CATALOGUE, CATALOGUE_KEYS, RESULTS, conform
-from reelstats.sinks.publish import publish_outputs, publish_tables
+from reelstats.sinks.publish import (make_current, publish_outputs, publish_tables,
+                                     write_outputs)
 from reelstats.sinks.text import json_records, tsv_lines, write_lines
 from reelstats.sources import catalogue as cat
 
 # CSV dialect of the exports: double quotes (doubled inside), spaces kept,
-# NULL written as \N so that an empty text stays distinct from NULL.
-CSV_OPTIONS = {"quote": '"', "escape": '"', "nullValue": "\\N",
+# NULL written as \N behind a space, which no trimmed name can equal.
+CSV_OPTIONS = {"quote": '"', "escape": '"', "nullValue": " \\N",
                "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 # The four aggregate results rendered as text lines and JSON records.
@@ -45,28 +46,31 @@ def aggregate_results(spark: SparkSession, root: str) -> dict[str, DataFrame]:
 
 
 def all_results(spark: SparkSession, root: str, save_models: bool = True
-                ) -> tuple[dict[str, DataFrame], DataFrame, DataFrame]:
-    """The six results, the regression's training metrics and its coefficients.
+                ) -> tuple[dict[str, DataFrame], DataFrame, DataFrame, dict[str, str]]:
+    """The six results, the regression's training metrics and coefficients, and saved models.
 
-    With ``save_models`` the fitted clustering pipeline and the feature and
-    regression models are written under the shared folder.
+    With ``save_models`` the clustering, feature and regression models are
+    written below the shared folder. The last value maps their names to their
+    folders, for ``make_current`` once the tables have been accepted.
     """
+    saved: dict[str, str] = {}
     results = aggregate_results(spark, root)
     movies, genres = cat.movies(spark, root), cat.movie_genres(spark, root)
     # The two models are independent: fit them side by side.
     with ThreadPoolExecutor(max_workers=2) as pool:
         clustering = pool.submit(segmentation.cluster_movies, movies)
         regression = pool.submit(prediction.RatingModel, movies, genres)
-        clusters, cluster_model, _ = clustering.result()
+        clusters, cluster_model, centres = clustering.result()
         model = regression.result()
     if save_models:
         writers = {"rating_prediction": lambda path: prediction.save_models(model, path)}
         if cluster_model is not None:
-            writers["movie_clusters"] = lambda path: cluster_model.write().save(path)
-        publish_outputs(spark, writers, subdir(spark, "models"))
+            writers["movie_clusters"] = lambda path: segmentation.save_segments(
+                cluster_model, clusters, centres, path)
+        saved = write_outputs(writers, subdir(spark, "models"))
     results["movie_clusters"] = conform(clusters, RESULTS["movie_clusters"][0])
     results["rating_predictions"] = conform(model.predictions(), RESULTS["rating_predictions"][0])
-    return results, model.metrics(), model.coefficients()
+    return results, model.metrics(), model.coefficients(), saved
 
 
 def refresh_all(spark: SparkSession, root: str) -> DataFrame:
@@ -75,12 +79,13 @@ def refresh_all(spark: SparkSession, root: str) -> DataFrame:
     The regression's training metrics and coefficients are published with
     them, so a later run can report how the model moved.
     """
-    results, metrics, coefficients = all_results(spark, root)
+    results, metrics, coefficients, models = all_results(spark, root)
     tables = dict(results, model_metrics=metrics, model_coefficients=coefficients)
     keys = {name: RESULTS[name][1] for name in results}
     keys["model_metrics"] = ["metric"]
     keys["model_coefficients"] = ["feature"]
     counts = publish_tables(spark, tables, keys)
+    make_current(spark, subdir(spark, "models"), models)
     rows = [(name, counts[name]) for name in results]
     return spark.createDataFrame(rows, "table_name string, row_count bigint")
 
@@ -91,7 +96,7 @@ def export_results_csv(spark: SparkSession, root: str) -> DataFrame:
     Text is quoted where needed (doubled quotes inside), so a read with the
     result's schema returns the same rows; a second run replaces the files.
     """
-    results, _, _ = all_results(spark, root, save_models=False)
+    results = all_results(spark, root, save_models=False)[0]
 
     def writer(df: DataFrame):
         return lambda path: (df.write.mode("errorifexists")
@@ -113,9 +118,10 @@ def read_csv_result(spark: SparkSession, name: str, path: str) -> DataFrame:
 
 def formatted_result_lines(spark: SparkSession, root: str) -> DataFrame:
     """The four aggregates as tab-separated text lines; each written as files."""
-    lines = {name: tsv_lines(df) for name, df in aggregate_results(spark, root).items()}
-    publish_outputs(spark, {name: _line_writer(df) for name, df in lines.items()},
-                    subdir(spark, "exports", "tsv"))
+    folder = subdir(spark, "exports", "tsv")
+    # Computed once, for the files and for the caller.
+    lines = {name: tsv_lines(df).checkpoint() for name, df in aggregate_results(spark, root).items()}
+    publish_outputs(spark, {name: _line_writer(df) for name, df in lines.items()}, folder)
     return reduce(DataFrame.unionByName,
                   [df.select(F.lit(name).alias("table_name"), "line") for name, df in lines.items()])
 
@@ -135,14 +141,16 @@ def plain_double(c: F.Column) -> F.Column:
     """A finite double as plain decimal text with at least one fractional digit.
 
     Spark renders large and tiny doubles in scientific notation ('1.0E7');
-    those are rewritten from their exact decimal form with trailing zeros
-    removed ('10000000.0'). Values beyond 20 integer digits keep the
-    scientific form.
+    there the decimal point is moved in the text itself, so no digit is lost.
     """
     text = c.cast("string")
-    plain = F.regexp_replace(c.try_cast("decimal(38,18)").cast("string"), r"(\.[0-9]*?)0+$", "$1")
-    plain = F.regexp_replace(plain, r"\.$", ".0")
-    return F.when(text.contains("E") & plain.isNotNull(), plain).otherwise(text)
+    sign, whole, rest, power = (F.regexp_extract(text, r"^(-?)([0-9])\.([0-9]+)E(-?[0-9]+)$", i) for i in range(1, 5))
+    rest = F.when(rest == "0", "").otherwise(rest)
+    places = F.when(power != "", power).otherwise("0").cast("int")
+    small = F.concat(sign, F.lit("0."), F.repeat(F.lit("0"), -places - 1), whole, rest)
+    after = F.substring(rest, places + 1, F.length(rest))
+    large = F.concat(sign, whole, F.rpad(rest, places, "0"), F.lit("."), F.when(after == "", "0").otherwise(after))
+    return F.when(~text.contains("E"), text).when(places < 0, small).otherwise(large)
 
 
 def snapshot_field(df: DataFrame, column: str) -> F.Column:
@@ -154,6 +162,8 @@ def snapshot_field(df: DataFrame, column: str) -> F.Column:
                 .when(c == float("-inf"), "-Infinity").otherwise(plain_double(c)))
     elif dtype == "date":
         text = F.date_format(c, "yyyy-MM-dd")
+    elif dtype == "timestamp":
+        text = F.to_utc_timestamp(c, F.current_timezone()).cast("string")
     else:
         text = c.cast("string")
     return F.coalesce(text, F.lit("null"))

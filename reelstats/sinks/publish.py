@@ -4,17 +4,17 @@ Every output (a result table, a text export, a saved model) is written to
 a new, versioned folder ``<root>/<name>/run=<run id>`` and never over an
 existing one. Tables are read back and rejected when a key is NULL or
 repeated. Only then is a manifest written naming the versions now current:
-under a temporary name, renamed into ``<root>/_manifests/<run id>.json``;
-readers take the newest manifest. A run stopped part way leaves only
+under a temporary name, renamed to the next free number in
+``<root>/_manifests``; readers take the highest number. A run stopped part way leaves only
 unreferenced folders behind, so the previous versions stay current and a
 restart simply publishes again. Outputs published in one call become
 current together. "Replacing" an output therefore never deletes anything.
 
 Old versions are kept; removing them is a retention decision for the
 operator of the cluster. A manifest carries forward the entries of the one
-before it, so publishers to the same root should take turns (as the nightly
-refresh does); concurrent publishers to one root could drop each other's
-newest entry, though never a complete version.
+before it. Runs may overlap: each takes its number when it is done, and if
+another run took that number meanwhile, it reads that run's manifest and tries
+the next, so the run that ends last is current and no entry is lost.
 """
 
 from __future__ import annotations
@@ -25,6 +25,7 @@ import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -74,16 +75,24 @@ def _hadoop_path(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
-def _write_small_file(spark: SparkSession, path: str, text: str) -> None:
-    """Write ``text`` to ``path`` atomically (temporary name, then rename)."""
+def _create_small_file(spark: SparkSession, path: str, text: str) -> bool:
+    """Write ``text`` to the new file ``path`` (temporary name, then rename); False if it exists."""
     fs, final = _hadoop_path(spark, path)
-    jvm = spark.sparkContext._jvm
-    tmp = jvm.org.apache.hadoop.fs.Path(final.getParent(), "." + final.getName() + ".tmp")
-    out = fs.create(tmp, True)
+    context = spark.sparkContext
+    tmp = context._jvm.org.apache.hadoop.fs.Path(final.getParent(), f".{uuid.uuid4().hex}.tmp")
+    out = fs.create(tmp, False)
     out.write(bytearray(text.encode("utf-8")))
     out.close()
-    if not fs.rename(tmp, final):
-        raise OSError(f"could not move {tmp} to {final}")
+    files = context._jvm.org.apache.hadoop.fs.FileContext.getFileContext(
+        final.toUri() if final.toUri().getScheme() else fs.getUri(), context._jsc.hadoopConfiguration())
+    no_overwrite = context._gateway.new_array(getattr(context._jvm.org.apache.hadoop.fs, "Options$Rename"), 0)
+    try:
+        files.rename(fs.makeQualified(tmp), fs.makeQualified(final), no_overwrite)
+    except Py4JJavaError as error:
+        if "FileAlreadyExists" in error.java_exception.getClass().getName():
+            return False
+        raise
+    return True
 
 
 def _read_small_file(spark: SparkSession, path: str) -> str:
@@ -96,32 +105,20 @@ def _read_small_file(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
-def current_manifest(spark: SparkSession, root: str) -> dict[str, str]:
-    """The newest manifest under ``root``: table name to folder."""
+def _newest_manifest(spark: SparkSession, root: str) -> tuple[int, dict[str, str]]:
+    """Number and entries of the newest manifest under ``root``; 0 if there is none."""
     fs, folder = _hadoop_path(spark, f"{root}/_manifests")
-    if not fs.exists(folder):
-        return {}
-    names = sorted(s.getPath().getName() for s in fs.listStatus(folder)
-                   if s.getPath().getName().endswith(".json"))
-    if not names:
-        return {}
-    return json.loads(_read_small_file(spark, f"{root}/_manifests/{names[-1]}"))["tables"]
+    names = [s.getPath().getName() for s in fs.listStatus(folder)] if fs.exists(folder) else []
+    newest = max((n for n in names if n.endswith(".json") and not n.startswith(".")), default=None)
+    if newest is None:
+        return 0, {}
+    tables = json.loads(_read_small_file(spark, f"{root}/_manifests/{newest}"))["tables"]
+    return int(newest[:20]), tables
 
 
-def published_versions(spark: SparkSession, name: str, root: str | None = None) -> list[str]:
-    """Folders of every published version of ``name``, oldest first."""
-    root = root or default_root(spark)
-    fs, folder = _hadoop_path(spark, f"{root}/_manifests")
-    if not fs.exists(folder):
-        return []
-    names = sorted(s.getPath().getName() for s in fs.listStatus(folder)
-                   if s.getPath().getName().endswith(".json"))
-    versions: list[str] = []
-    for manifest in names:
-        path = json.loads(_read_small_file(spark, f"{root}/_manifests/{manifest}"))["tables"].get(name)
-        if path and (not versions or versions[-1] != path):
-            versions.append(path)
-    return versions
+def current_manifest(spark: SparkSession, root: str) -> dict[str, str]:
+    """The newest manifest under ``root``: table name to folder."""
+    return _newest_manifest(spark, root)[1]
 
 
 def new_run_id() -> str:
@@ -129,16 +126,18 @@ def new_run_id() -> str:
     return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
 
 
-def _commit(spark: SparkSession, root: str, run: str, written: dict[str, str]) -> None:
-    manifest = dict(current_manifest(spark, root))
-    manifest.update(written)
-    _write_small_file(spark, f"{root}/_manifests/{run}.json",
-                      json.dumps({"run": run, "tables": manifest}, sort_keys=True))
+def make_current(spark: SparkSession, root: str, written: dict[str, str]) -> None:
+    """Make the folders in ``written`` the current versions of their outputs, together."""
+    while True:
+        number, tables = _newest_manifest(spark, root)
+        text = json.dumps({"tables": tables | written}, sort_keys=True)
+        if _create_small_file(spark, f"{root}/_manifests/{number + 1:020d}.json", text):
+            return
 
 
-def publish_outputs(spark: SparkSession, writers: dict[str, Callable[[str], object]],
-                    root: str, max_parallel: int = 4) -> dict[str, str]:
-    """Run each writer on a fresh folder, then make all of them current.
+def write_outputs(writers: dict[str, Callable[[str], object]], root: str,
+                  max_parallel: int = 4) -> dict[str, str]:
+    """Run each writer on a fresh folder below ``root``; nothing becomes current.
 
     ``writers`` maps an output name to a function writing that output to the
     folder it is given. Returns the folders written.
@@ -147,7 +146,14 @@ def publish_outputs(spark: SparkSession, writers: dict[str, Callable[[str], obje
     paths = {name: f"{root}/{name}/run={run}" for name in writers}
     with ThreadPoolExecutor(max_workers=min(len(writers), max_parallel) or 1) as pool:
         list(pool.map(lambda name: writers[name](paths[name]), writers))
-    _commit(spark, root, run, paths)
+    return paths
+
+
+def publish_outputs(spark: SparkSession, writers: dict[str, Callable[[str], object]],
+                    root: str, max_parallel: int = 4) -> dict[str, str]:
+    """``write_outputs``, then make all of them current together."""
+    paths = write_outputs(writers, root, max_parallel)
+    make_current(spark, root, paths)
     return paths
 
 
@@ -183,7 +189,7 @@ def publish_tables(spark: SparkSession, tables: dict[str, DataFrame],
     # scheduler overlap them. Any failure stops the publish before the manifest.
     with ThreadPoolExecutor(max_workers=min(len(tables), max_parallel) or 1) as pool:
         done = list(pool.map(write_and_check, tables))
-    _commit(spark, root, run, {name: path for name, path, _ in done})
+    make_current(spark, root, {name: path for name, path, _ in done})
     return {name: rows for name, _, rows in done}
 
 

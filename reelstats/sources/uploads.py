@@ -48,7 +48,8 @@ UPLOAD_ID = {"movies": "movie_id", "movie_actors": "id", "movie_genres": "id",
 
 # One CSV field and the delimiter after it: a quoted field (doubled quotes
 # inside) or an unquoted run, then a comma, a line end or the end of text.
-_FIELD = re.compile(r'(?:"((?:[^"]|"")*)"|([^,\r\n]*))(,|\r\n|\n|\r|\Z)', re.S)
+# A CR ends a line only before LF; elsewhere it is part of the field.
+_FIELD = re.compile(r'(?:"((?:[^"]|"")*)"|((?:[^,\r\n]|\r(?!\n))*))(,|\r\n|\n|\Z)', re.S)
 
 
 def csv_records(body: str) -> list[list[str | None]]:
@@ -82,38 +83,38 @@ def csv_records(body: str) -> list[list[str | None]]:
 
 def _tokenize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for pdf in batches:
-        out = {"file_name": [], "target": [], "record_no": [], "fields": []}
         for name, target, body in zip(pdf["file_name"], pdf["target"], pdf["body"]):
+            out = {"file_name": [], "target": [], "record_no": [], "fields": []}
             for i, rec in enumerate(csv_records(body)):
                 out["file_name"].append(name)
                 out["target"].append(target)
                 out["record_no"].append(i)
                 out["fields"].append(rec)
-        yield pd.DataFrame(out)
+            yield pd.DataFrame(out)
 
 
-def distinct_uploads(uploads: DataFrame) -> DataFrame:
-    """One row per file name: its smallest-id upload and the number of copies.
+def distinct_uploads(uploads: DataFrame, keys: tuple[str, ...] = ("file_name",)) -> DataFrame:
+    """One row per file name (or per ``keys``): its smallest-id upload and the number of copies.
 
     Only (name, id) pairs are aggregated; the uploads are then matched
     against the one-row-per-file result, which adaptive execution
     broadcasts, so file bodies are never shuffled.
     """
-    keep = (uploads.groupBy("file_name")
+    keep = (uploads.groupBy(*keys)
             .agg(F.min("file_id").alias("file_id"), F.count(F.lit(1)).alias("copies")))
-    return (uploads.join(keep, ["file_name", "file_id"])
+    return (uploads.join(keep, [*keys, "file_id"])
             .select("file_name", "file_id", "copies", "target", "body"))
 
 
 def upload_records(uploads: DataFrame) -> DataFrame:
-    """(file_name, target, record_no, fields) of every distinct upload.
+    """(file_name, target, record_no, fields) of every distinct upload of each target.
 
     ``record_no`` 0 is the header row. The result is persisted, since the
     checks and the load both read it; a lost executor recomputes its part.
     """
     # Ship this module's task code by value, so executors need no install.
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
-    files = distinct_uploads(uploads).select("file_name", "target", "body")
+    files = distinct_uploads(uploads, ("target", "file_name")).select("file_name", "target", "body")
     return files.mapInPandas(
         _tokenize, "file_name string, target string, record_no long, fields array<string>"
     ).persist(StorageLevel.MEMORY_AND_DISK)
@@ -135,16 +136,16 @@ def upload_file_checks(uploads: DataFrame, records: DataFrame | None = None) ->
     """
     records = upload_records(uploads) if records is None else records
     headers = records.where(F.col("record_no") == 0).select(
-        "file_name", F.size("fields").alias("_width"))
-    per_file = (records.where(F.col("record_no") > 0).join(headers, "file_name", "left")
-                .groupBy("file_name")
+        "file_name", "target", F.size("fields").alias("_width"))
+    per_file = (records.where(F.col("record_no") > 0).join(headers, ["file_name", "target"], "left")
+                .groupBy("file_name", "target")
                 .agg(F.count(F.lit(1)).alias("data_rows"),
                      F.count(F.when(F.size("fields") != F.col("_width"), 1)).alias("bad_rows")))
     # The header as written: the first line, split on every comma.
     first_line = F.regexp_extract(F.col("body"), r"^([^\r\n]*)", 1)
     files = distinct_uploads(uploads).select(
         "file_name", "target", "copies", F.split(first_line, ",", -1).alias("header"))
-    return (files.join(per_file, "file_name", "left")
+    return (files.join(per_file, ["file_name", "target"], "left")
             .select("file_name", "target",
                     F.coalesce(F.col("header") == _expected_header(), F.lit(False))
                     .alias("header_ok"),
