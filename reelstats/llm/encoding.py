@@ -17,7 +17,7 @@ from tokenizers import Tokenizer
 
 from reelstats.llm.words import WordHasher
 
-MAX_WORDS = 1_000_000
+MAX_WORDS = 2_000_000
 
 
 class WordEncoder:
