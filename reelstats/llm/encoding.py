@@ -17,7 +17,7 @@ from tokenizers import Tokenizer
 
 from reelstats.llm.words import WordHasher
 
-MAX_WORDS = 2_000_000
+MAX_WORDS = 3_000_000
 
 
 class WordEncoder:
@@ -30,7 +30,8 @@ class WordEncoder:
         self._forget()
 
     def _forget(self) -> None:
-        self.place: dict[int, int] = {}
+        self.known = np.zeros(0, np.uint64)  # hashes in order, and each one's place in ``first``
+        self.place = np.zeros(0, np.int64)
         self.ids = np.zeros(0, np.uint32)
         self.first = np.zeros(1, np.int64)
 
@@ -46,7 +47,7 @@ class WordEncoder:
             setattr(held, path, cls(path))
         return getattr(held, path)
 
-    def _learn(self, hashes: list[int], words: list[str]) -> None:
+    def _learn(self, words: list[str]) -> None:
         """Encode words together, a space between them, and tell them apart by their offsets."""
         ids, counts = [np.zeros(0, np.uint32)], []
         for k in range(0, len(words), 1000):
@@ -56,23 +57,23 @@ class WordEncoder:
             starts = np.array([o[0] for o in found.offsets], np.int64)
             ids.append(np.array(found.ids, np.uint32))
             counts.append(np.diff(np.searchsorted(starts, begins)))
-        self.place.update(zip(hashes, range(len(self.first) - 1, len(self.first) - 1 + len(words)), strict=True))
         self.ids = np.concatenate([self.ids, *ids])
         self.first = np.concatenate([self.first, self.first[-1] + np.cumsum(np.concatenate(counts))])
 
     def _entries(self, data: np.ndarray, distinct: np.ndarray, where: np.ndarray) -> np.ndarray:
         """Places of distinct word hashes, the first of each being word ``where`` of the data."""
-        keys = distinct.tolist()
-        new = [i for i, k in enumerate(keys) if k not in self.place]
-        if new:
-            if len(self.place) + len(new) > MAX_WORDS:
-                self._forget()
-                new = range(len(keys))
-            some = where[np.asarray(new)]
-            firsts, lasts = (x[some].tolist() for x in self.hasher.spans)
-            raw = data.tobytes()
-            self._learn([keys[i] for i in new], [raw[a:b + 1].decode() for a, b in zip(firsts, lasts, strict=True)])
-        return np.fromiter(map(self.place.__getitem__, keys), np.int64, len(keys))
+        at = np.searchsorted(self.known, distinct)
+        new = np.flatnonzero(np.append(self.known, np.uint64(0))[at] != distinct)
+        if len(self.known) and len(self.known) + len(new) > MAX_WORDS:
+            self._forget()
+            return self._entries(data, distinct, where)
+        if len(new):
+            firsts, lasts = (x[where[new]].tolist() for x in self.hasher.spans)
+            raw, place = data.tobytes(), len(self.first) - 1 + np.arange(len(new))
+            self._learn([raw[a:b + 1].decode() for a, b in zip(firsts, lasts, strict=True)])
+            self.known = np.insert(self.known, at[new], distinct[new])
+            self.place = np.insert(self.place, at[new], place)
+        return self.place[np.searchsorted(self.known, distinct)]
 
     def _flat(self, entry: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Ids of the words at the given places in a row, and where each word's ids begin."""
