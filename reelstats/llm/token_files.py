@@ -93,7 +93,7 @@ def write_token_files(documents: DataFrame, path: str, tokenizer: str, end_id: i
     lengths = code_lengths(total)
     spark.createDataFrame([(int(i), int(lengths[i])) for i in ids], "id long, bits int").write.parquet(f"{path}/code")
     code = spark.sparkContext.broadcast(lengths)
-    (texts.repartitionByRange("doc_id", "text").sortWithinPartitions("doc_id", "text")
+    (texts.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
      .mapInArrow(_encode(tokenizer, end_id, code), BLOCKS)
      .write.option("compression", "none").parquet(f"{path}/blocks"))
 
