@@ -11,6 +11,7 @@ from __future__ import annotations
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,8 +21,8 @@ from reelstats.operators import (approx, dump_reports, prediction, quality, repo
                                  segmentation)
 from reelstats.plans import refresh
 from reelstats.schemas import RESULTS, conform
-from reelstats.sinks.publish import (current_manifest, default_root, publish_outputs,
-                                     publish_table, publish_tables, read_published)
+from reelstats.sinks.publish import (current_manifest, default_root, make_current, publish_outputs,
+                                     publish_table, publish_tables, read_published, write_outputs)
 from reelstats.sinks.text import write_tsv
 from reelstats.sources import catalogue as cat
 from reelstats.sources import dump, uploads
@@ -206,14 +207,24 @@ def duplicate_reviews(spark: SparkSession, root: str) -> DataFrame:
 
 
 def quarantine_reviews(spark: SparkSession, root: str) -> DataFrame:
-    """Judge every review; write valid ones and quarantined ones (with reason)."""
-    verdicts = quality.review_verdicts(cat.movies(spark, root), cat.movie_reviews(spark, root))
-    review_cols = list(cat.movie_reviews(spark, root).columns)
-    publish_tables(spark, {
-        "reviews_clean": verdicts.where("status = 'valid'").select(*review_cols),
-        "reviews_quarantine": verdicts.where("status = 'quarantined'").select(*review_cols, "reason"),
-    }, {"reviews_clean": ["id"], "reviews_quarantine": ["id"]})
-    return verdicts.select("id", "status", "reason")
+    """Judge every review; write valid ones and quarantined ones (with reason).
+
+    The reviews are judged and written once, in a folder per status; the two
+    folders become the tables reviews_clean and reviews_quarantine.
+    """
+    reviews_in = cat.movie_reviews(spark, root)
+    verdicts = quality.review_verdicts(cat.movies(spark, root), reviews_in).select(
+        *reviews_in.columns, "reason", "status")
+    target = default_root(spark)
+    folder = write_outputs({"reviews_judged": lambda path: verdicts.write.partitionBy("status").parquet(path)},
+                           target)["reviews_judged"]
+    judged = spark.read.schema(verdicts.schema).parquet(folder)
+    tables = {"valid": "reviews_clean", "quarantined": "reviews_quarantine"}
+    # A status that no review has gets an empty table.
+    for status in tables.keys() - {r.status for r in judged.select("status").distinct().collect()}:
+        verdicts.drop("status").limit(0).write.parquet(f"{folder}/status={status}")
+    make_current(spark, target, {name: f"{folder}/status={status}" for status, name in tables.items()})
+    return judged.select("id", "status", "reason")
 
 
 # --- segmentation -------------------------------------------------------------------
@@ -333,7 +344,10 @@ def rating_model_metrics(spark: SparkSession, root: str) -> DataFrame:
 
 def rating_model_coefficients(spark: SparkSession, root: str) -> DataFrame:
     """Ridge coefficients by feature name, and the intercept."""
-    return _rating_model(spark, root).coefficients()
+    model = _rating_model(spark, root)
+    coefficients = model.coefficients()
+    model.release()
+    return coefficients
 
 
 def model_drift_report(spark: SparkSession, root: str) -> DataFrame:
@@ -350,19 +364,23 @@ def model_drift_report(spark: SparkSession, root: str) -> DataFrame:
 
 def first_predictions(spark: SparkSession, root: str) -> DataFrame:
     """The hundred test films with the smallest ids, actual and predicted."""
-    return prediction.first_predictions(_rating_model(spark, root).predictions())
+    model = _rating_model(spark, root)
+    model.release()
+    return prediction.first_predictions(model.predictions())
 
 
 def prediction_error_by_genre(spark: SparkSession, root: str) -> DataFrame:
     """Mean absolute prediction error per genre of the test films."""
-    return prediction.prediction_error_by_genre(_rating_model(spark, root).predictions(),
-                                                cat.movie_genres(spark, root))
+    model = _rating_model(spark, root)
+    model.release()
+    return prediction.prediction_error_by_genre(model.predictions(), cat.movie_genres(spark, root))
 
 
 def save_and_reload_models(spark: SparkSession, root: str) -> DataFrame:
     """Save the feature and regression models, load them back, score test films."""
     model = _rating_model(spark, root)
     paths = prediction.save_models(model, fresh_dir(spark, "models", "reload_check"))
+    model.release()
     return prediction.reload_and_score(model.joined, *paths)
 
 
@@ -427,14 +445,15 @@ def upload_file_checks(spark: SparkSession, root: str) -> DataFrame:
 
 def _load(spark: SparkSession, root: str, target: str) -> DataFrame:
     """Load one target after its files pass the checks; publish it."""
-    files = cat.upload_files(spark, root)
-    records = uploads.upload_records(files)
-    uploads.require_valid_uploads(files, [target], records)
-    loaded = uploads.load_uploads(files, target, records)
-    published = publish_table(spark, target, loaded, [uploads.UPLOAD_ID[target]],
-                              subdir(spark, "catalogue"))
-    records.unpersist()
-    return published
+    files = cat.upload_files(spark, root).where(F.col("target") == target)
+    # Cut once for the checks and the load.
+    records = uploads.upload_records(files).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        uploads.require_valid_uploads(files, [target], records)
+        return publish_table(spark, target, uploads.load_uploads(files, target, records),
+                             [uploads.UPLOAD_ID[target]], subdir(spark, "catalogue"))
+    finally:
+        records.unpersist()
 
 
 def load_movies_csv(spark: SparkSession, root: str) -> DataFrame:
@@ -460,12 +479,14 @@ def load_movie_reviews_csv(spark: SparkSession, root: str) -> DataFrame:
 def load_catalogue(spark: SparkSession, root: str) -> DataFrame:
     """Load all four uploaded tables together; report rows and orphans per table."""
     files = cat.upload_files(spark, root)
-    records = uploads.upload_records(files)
-    uploads.require_valid_uploads(files, records=records)
-    tables = uploads.load_all(files, records=records)
     target = subdir(spark, "catalogue")
-    counts = publish_tables(spark, tables, {t: [uploads.UPLOAD_ID[t]] for t in tables}, target)
-    records.unpersist()
+    records = uploads.upload_records(files).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        uploads.require_valid_uploads(files, records=records)
+        tables = uploads.load_all(files, records=records)
+        counts = publish_tables(spark, tables, {t: [uploads.UPLOAD_ID[t]] for t in tables}, target)
+    finally:
+        records.unpersist()
     loaded = {t: read_published(spark, t, target) for t in tables}
     children = [quality.orphan_rows(df, loaded["movies"], t)
                 for t, df in loaded.items() if t != "movies"]

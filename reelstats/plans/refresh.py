@@ -70,7 +70,9 @@ def all_results(spark: SparkSession, root: str, save_models: bool = True
         saved = write_outputs(writers, subdir(spark, "models"))
     results["movie_clusters"] = conform(clusters, RESULTS["movie_clusters"][0])
     results["rating_predictions"] = conform(model.predictions(), RESULTS["rating_predictions"][0])
-    return results, model.metrics(), model.coefficients(), saved
+    metrics, coefficients = model.metrics(), model.coefficients()
+    model.release()
+    return results, metrics, coefficients, saved
 
 
 def refresh_all(spark: SparkSession, root: str) -> DataFrame:

@@ -100,8 +100,9 @@ def dump_line_rejects(lines: DataFrame) -> DataFrame:
 
 
 def dump_fields(lines: DataFrame, source: str) -> DataFrame:
-    """Kept field lists of one source folder."""
-    return parse_export_lines(lines).where(F.col("source") == source).select("line_id", "fields")
+    """Kept field lists of one source folder; the scan skips the files of the others."""
+    own = lines.where(F.col("file").startswith(f"{source}/"))
+    return parse_export_lines(own).select("line_id", "fields")
 
 
 def field(i: int) -> Column:

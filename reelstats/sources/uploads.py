@@ -18,15 +18,16 @@ from __future__ import annotations
 import re
 import sys
 from collections.abc import Iterator
+from itertools import islice
 
 import pandas as pd
-from pyspark import StorageLevel, cloudpickle
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelstats.functions import (parse_decimal_text, parse_integer_text, parse_iso_date,
                                  utrim)
-from reelstats.functions.ids import with_positions
+from reelstats.functions.ids import with_total_before
 
 # Columns of each upload target, without the row id, with their kinds.
 UPLOAD_COLUMNS = {
@@ -51,14 +52,21 @@ UPLOAD_ID = {"movies": "movie_id", "movie_actors": "id", "movie_genres": "id",
 # A CR ends a line only before LF; elsewhere it is part of the field.
 _FIELD = re.compile(r'(?:"((?:[^"]|"")*)"|((?:[^,\r\n]|\r(?!\n))*))(,|\r\n|\n|\Z)', re.S)
 
+# Records that a task holds before it hands them on.
+CHUNK_RECORDS = 10_000
+
 
 def csv_records(body: str) -> list[list[str | None]]:
+    """All records of a CSV text (see ``iter_csv_records``)."""
+    return list(iter_csv_records(body))
+
+
+def iter_csv_records(body: str) -> Iterator[list[str | None]]:
     """Cut a CSV text into records of fields; unquoted ``\\N`` becomes None.
 
     Blank lines are not records. A quoted field keeps its commas, line
     breaks and (undoubled) quotes exactly.
     """
-    records: list[list[str | None]] = []
     current: list[str | None] = []
     pos, n = 0, len(body)
     while pos <= n:
@@ -73,24 +81,21 @@ def csv_records(body: str) -> list[list[str | None]]:
             pos = m.end()
             continue
         if not blank:
-            records.append(current)
+            yield current
         current = []
         if delim == "":
             break
         pos = m.end()
-    return records
 
 
 def _tokenize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for pdf in batches:
         for name, target, body in zip(pdf["file_name"], pdf["target"], pdf["body"]):
-            out = {"file_name": [], "target": [], "record_no": [], "fields": []}
-            for i, rec in enumerate(csv_records(body)):
-                out["file_name"].append(name)
-                out["target"].append(target)
-                out["record_no"].append(i)
-                out["fields"].append(rec)
-            yield pd.DataFrame(out)
+            records, width = enumerate(iter_csv_records(body)), None
+            while chunk := list(islice(records, CHUNK_RECORDS)):
+                width = len(chunk[0][1]) if width is None else width
+                yield pd.DataFrame({"file_name": name, "target": target, "record_no": [i for i, _ in chunk],
+                                    "width": width, "fields": [fields for _, fields in chunk]})
 
 
 def distinct_uploads(uploads: DataFrame, keys: tuple[str, ...] = ("file_name",)) -> DataFrame:
@@ -107,17 +112,15 @@ def distinct_uploads(uploads: DataFrame, keys: tuple[str, ...] = ("file_name",))
 
 
 def upload_records(uploads: DataFrame) -> DataFrame:
-    """(file_name, target, record_no, fields) of every distinct upload of each target.
+    """(file_name, target, record_no, width, fields) of every distinct upload of each target.
 
-    ``record_no`` 0 is the header row. The result is persisted, since the
-    checks and the load both read it; a lost executor recomputes its part.
+    ``record_no`` 0 is the header row and ``width`` its number of fields.
     """
     # Ship this module's task code by value, so executors need no install.
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
     files = distinct_uploads(uploads, ("target", "file_name")).select("file_name", "target", "body")
     return files.mapInPandas(
-        _tokenize, "file_name string, target string, record_no long, fields array<string>"
-    ).persist(StorageLevel.MEMORY_AND_DISK)
+        _tokenize, "file_name string, target string, record_no long, width int, fields array<string>")
 
 
 def _expected_header() -> Column:
@@ -129,21 +132,19 @@ def _expected_header() -> Column:
     return expected
 
 
-def upload_file_checks(uploads: DataFrame, records: DataFrame | None = None) -> DataFrame:
-    """Per file name: header check, data rows, rows of the wrong width, copies.
+def upload_file_checks(uploads: DataFrame, records: DataFrame | None = None,
+                       keys: tuple[str, ...] = ("file_name",)) -> DataFrame:
+    """Per file name (or per ``keys``): header check, data rows, rows of the wrong width, copies.
 
     ``records`` is ``upload_records(uploads)`` when the caller already has it.
     """
     records = upload_records(uploads) if records is None else records
-    headers = records.where(F.col("record_no") == 0).select(
-        "file_name", "target", F.size("fields").alias("_width"))
-    per_file = (records.where(F.col("record_no") > 0).join(headers, ["file_name", "target"], "left")
-                .groupBy("file_name", "target")
+    per_file = (records.where(F.col("record_no") > 0).groupBy("file_name", "target")
                 .agg(F.count(F.lit(1)).alias("data_rows"),
-                     F.count(F.when(F.size("fields") != F.col("_width"), 1)).alias("bad_rows")))
+                     F.count(F.when(F.size("fields") != F.col("width"), 1)).alias("bad_rows")))
     # The header as written: the first line, split on every comma.
     first_line = F.regexp_extract(F.col("body"), r"^([^\r\n]*)", 1)
-    files = distinct_uploads(uploads).select(
+    files = distinct_uploads(uploads, keys).select(
         "file_name", "target", "copies", F.split(first_line, ",", -1).alias("header"))
     return (files.join(per_file, ["file_name", "target"], "left")
             .select("file_name", "target",
@@ -186,13 +187,18 @@ def load_all(uploads: DataFrame, targets: list[str] | None = None,
     (from 1, per target) is the row id. Fields bind by position; missing ones
     are NULL, extra ones dropped; a value that does not parse as its type is
     NULL. Text is kept exactly.
+
+    Only the files' row counts are sorted and added up: a row's id is its
+    number in its file plus the rows of the files before.
     """
     targets = targets or list(UPLOAD_COLUMNS)
     records = upload_records(uploads) if records is None else records
     rows = records.where(
         (F.col("record_no") > 0) & F.col("target").isin(targets))
-    numbered = with_positions(rows, [F.asc("target"), F.asc("file_name"), F.asc("record_no")],
-                              name="_row", partition_by=["target"])
+    sizes = rows.groupBy("target", "file_name").agg(F.count(F.lit(1)).alias("_rows"))
+    before = with_total_before(sizes, [F.asc("target"), F.asc("file_name")], "_rows", "_before", ["target"])
+    numbered = (rows.join(before.select("target", "file_name", "_before"), ["target", "file_name"])
+                .withColumn("_row", F.col("_before") + F.col("record_no")))
     return {t: _typed_rows(numbered, t) for t in targets}
 
 
@@ -213,7 +219,7 @@ def require_valid_uploads(uploads: DataFrame, targets: list[str] | None = None,
     record has a different number of fields than the header.
     """
     targets = targets or list(UPLOAD_COLUMNS)
-    checks = upload_file_checks(uploads, records).where(F.col("target").isin(targets))
+    checks = upload_file_checks(uploads.where(F.col("target").isin(targets)), records, ("target", "file_name"))
     bad = checks.where(~F.col("header_ok") | (F.col("bad_rows") > 0)).limit(5).collect()
     if bad:
         raise UploadRejected(f"{targets}: {[(r.file_name, r.header_ok, r.bad_rows) for r in bad]}")
