@@ -2,8 +2,11 @@
 
 import pytest
 
+from reelstats.sources import catalogue as cat
 from reelstats.sources import uploads
 
+from .conftest import table_dir
+
 
 def test_records_respect_quotes_and_null_marker():
     body = ('movie_id,user_name,review_content,user_rating\r\n'
@@ -82,3 +85,14 @@ def test_quoted_header_is_not_the_column_list(spark):
                               '"movie_id","actor"\n1,A\n')])
     row = uploads.upload_file_checks(files).first()
     assert row.header_ok is False and row.data_rows == 1 and row.bad_rows == 0
+
+
+def test_ids_follow_files_and_rows_over_many_files(spark, data_dir):
+    table = cat.upload_files(spark, table_dir(data_dir, "sf0.01")).repartition(5)
+    files = table.toPandas().sort_values("file_id").drop_duplicates(["target", "file_name"])
+    for target, column in (("movies", "movie_name"), ("movie_reviews", "review_content")):
+        at = [name for name, _ in uploads.UPLOAD_COLUMNS[target]].index(column)
+        own = files[files["target"] == target].sort_values("file_name")
+        expected = [record[at] for body in own["body"] for record in uploads.csv_records(body)[1:]]
+        got = uploads.load_uploads(table, target).select(uploads.UPLOAD_ID[target], column).collect()
+        assert sorted(map(tuple, got)) == list(enumerate(expected, 1))
