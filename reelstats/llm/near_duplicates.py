@@ -27,7 +27,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelstats.config import fresh_dir, table_path
@@ -43,7 +43,9 @@ TOP = 65535
 # four standard errors of an estimate from 128 registers.
 SLACK = 0.15
 # A tile holds about so many entries, or so many characters of text.
-TILE_ENTRIES, TILE_CHARS = 4096, 1 << 24
+TILE_ENTRIES, TILE_BYTES = 4096, 1 << 24
+# Ids are looked up in a bitmap of this many bits (16 MB) before their rows are shuffled.
+MARKS = 1 << 27
 
 
 def shingle_set(words: np.ndarray, width: int) -> np.ndarray:
@@ -125,28 +127,41 @@ def _sketch_batches(width: int):
                         keys[i], sketches[i] = x.tobytes() + y.tobytes(), r.tobytes()
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(low, high - low), pa.array(sizes, pa.int64()),
-                     pa.array(keys, pa.binary()), pa.array(sketches, pa.binary())],
-                    ["doc_id", "n_shingles", "set_key", "sketch"])
+                     pa.array(np.diff(offsets), pa.int64()), pa.array(keys, pa.binary()),
+                     pa.array(sketches, pa.binary())],
+                    ["doc_id", "n_shingles", "n_bytes", "set_key", "sketch"])
     return run
 
 
 def sketch_documents(documents: DataFrame, width: int = 5) -> DataFrame:
-    """(doc_id, n_shingles, set_key, sketch) of every document.
+    """(doc_id, n_shingles, n_bytes, set_key, sketch) of every document.
 
     ``set_key`` is a 128-bit digest of the shingle set; it and ``sketch`` are
     null for a document without words.
     """
     return documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
-        _sketch_batches(width), "doc_id long, n_shingles long, set_key binary, sketch binary")
+        _sketch_batches(width), "doc_id long, n_shingles long, n_bytes long, set_key binary, sketch binary")
 
 
 def _band_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(value, entry) rows; entries with a common value are to be tied.
+
+    Of the entries of a batch that share a band, only the smallest bears the
+    band's value. Each other one is tied to it by a value that just the two have.
+    """
     for batch in batches:
-        entries = batch.column(0).to_numpy()
-        keys = np.frombuffer(b"".join(batch.column(1).to_pylist()), np.int64).reshape(-1, BANDS)
+        keys = np.frombuffer(b"".join(batch.column(1).to_pylist()), np.uint64).reshape(-1, BANDS)
+        values = mix64(mix64(keys) + np.arange(BANDS, dtype=np.uint64)).ravel()
+        entries = np.repeat(batch.column(0).to_numpy(), BANDS)
+        order = np.lexsort((entries, values))
+        values, entries = values[order], entries[order]
+        first = np.append(True, values[1:] != values[:-1])[:len(values)]
+        least = entries[first][np.cumsum(first) - 1]
+        ties = np.unique(np.stack([entries, least], 1)[entries != least], axis=0)
+        pair = mix64(mix64(ties[:, 0].astype(np.uint64)) + ties[:, 1].astype(np.uint64))
         yield pa.RecordBatch.from_arrays(
-            [pa.array(np.repeat(entries, BANDS)), pa.array(np.tile(np.arange(BANDS, dtype=np.int32), len(entries))),
-             pa.array(keys.ravel())], ["entry", "band", "value"])
+            [pa.array(np.concatenate([values[first], pair, pair]).view(np.int64)),
+             pa.array(np.concatenate([entries[first], ties[:, 0], ties[:, 1]]))], ["value", "entry"])
 
 
 def _link_cluster(width: int, percent: int):
@@ -231,21 +246,38 @@ def connected(links: DataFrame) -> DataFrame:
 
 
 def _clusters(entries: DataFrame) -> DataFrame:
-    """(node, root) of the entries that share bands, directly or through others."""
-    rows = entries.select("entry", "sketch").mapInArrow(_band_batches, "entry long, band int, value long")
-    hubs = (rows.groupBy("band", "value").agg(F.min("entry").alias("a"), F.count(F.lit(1)).alias("n"))
-            .where("n > 1").drop("n"))
-    return connected(rows.join(hubs, ["band", "value"]).select("a", F.col("entry").alias("b")))
+    """(entry, root) of the entries that share bands, directly or through others."""
+    rows = entries.select("entry", "sketch").mapInArrow(_band_batches, "value long, entry long")
+    tied = connected(rows.withColumn("a", F.min("entry").over(Window.partitionBy("value")))
+                     .where("a <> entry").select("a", F.col("entry").alias("b")))
+    return tied.select(F.col("node").alias("entry"), "root").union(tied.select("root", "root").distinct())
 
 
-def _tiled(members: DataFrame) -> DataFrame:
-    """Deal (root, entry, ...) into tasks (root, x, y), each with the tiles x and y of one cluster."""
-    load = F.greatest(F.lit(1 / TILE_ENTRIES), F.length("text") / F.lit(TILE_CHARS))
+def _marked(rows: DataFrame, entries: DataFrame) -> DataFrame:
+    """The rows whose ``entry`` is in ``entries``, and perhaps a few others.
+
+    A bitmap of hashed ids goes to every task, so that other rows needn't be
+    shuffled to a join. It has a fixed size: the more ids, the more others pass.
+    """
+    def place(of: DataFrame) -> DataFrame:
+        return of.withColumn("_at", F.pmod(F.xxhash64("entry"), F.lit(MARKS))).withColumn(
+            "_bucket", F.bitmap_bucket_number("_at")).withColumn("_at", F.bitmap_bit_position("_at"))
+    marks = (place(entries.select("entry")).repartition("_bucket").groupBy(F.col("_bucket").alias("_of"))
+             .agg(F.bitmap_construct_agg("_at").alias("_bits")))
+    byte = F.expr("cast(conv(hex(substring(_bits, cast(_at div 8 as int) + 1, 1)), 16, 10) as int)")
+    return place(rows).join(F.broadcast(marks), (F.col("_bucket") == F.col("_of")) & (
+        F.getbit(byte, F.expr("cast(_at % 8 as int)")) == 1), "left_semi").drop("_at", "_bucket")
+
+
+def _tiled(members: DataFrame, texts: DataFrame) -> DataFrame:
+    """Deal (root, entry, text, ...) into tasks (root, x, y), each with the tiles x and y of one cluster."""
+    load = F.greatest(F.lit(1 / TILE_ENTRIES), F.col("n_bytes") / F.lit(TILE_BYTES))
     tiles = members.groupBy("root").agg(F.ceil(F.sum(load)).cast("int").alias("_tiles"))
-    return (members.join(tiles, "root").withColumn("tile", F.pmod(F.xxhash64("entry"), "_tiles").cast("int"))
+    return (texts.join(members.join(tiles, "root"), "entry")
+            .withColumn("tile", F.pmod(F.xxhash64("entry"), "_tiles").cast("int"))
             .withColumn("_other", F.explode(F.sequence(F.lit(0), F.col("_tiles") - 1)))
             .withColumn("x", F.least("tile", "_other")).withColumn("y", F.greatest("tile", "_other"))
-            .drop("_tiles", "_other"))
+            .drop("_tiles", "_other", "n_bytes"))
 
 
 def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 75) -> DataFrame:
@@ -269,13 +301,13 @@ def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 75) ->
     sketches = saved(sketch_documents(documents, width), "sketches")
     entries = saved(sketches.where("set_key is not null").groupBy("set_key").agg(
         F.min("doc_id").alias("entry"), F.first("sketch").alias("sketch"),
-        F.first("n_shingles").alias("size")).where("entry is not null"), "entries")
+        F.first("n_shingles").alias("size"), F.max("n_bytes").alias("n_bytes")).where("entry is not null"), "entries")
     clusters = _clusters(entries)
-    clusters = clusters.union(clusters.select("root", "root").distinct())
+    members = saved(_marked(entries.drop("set_key"), clusters).join(clusters, "entry"), "members")
     texts = documents.select(F.col("doc_id").cast("long").alias("entry"), F.col("text").cast("string")).where(
         "text is not null")
-    members = saved(texts.join(clusters.withColumnRenamed("node", "entry"), "entry").join(entries, "entry"), "members")
-    links = _tiled(members).groupBy("root", "x", "y").applyInArrow(_link_cluster(width, percent), "a long, b long")
+    links = _tiled(members, _marked(texts, clusters)).groupBy("root", "x", "y").applyInArrow(
+        _link_cluster(width, percent), "a long, b long")
     roots = connected(links)
     named = (entries.select("set_key", "entry").join(roots.withColumnRenamed("node", "entry"), "entry", "left")
              .select("set_key", F.coalesce("root", "entry").alias("component_id")))
