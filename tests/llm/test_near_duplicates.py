@@ -57,6 +57,14 @@ def test_large_clusters_are_cut_into_tiles(spark, monkeypatch):
     assert {r.component_id for r in nd.near_duplicates(documents(spark, texts)).collect()} == {0}
 
 
+def test_marks_keep_all_members_and_few_others(spark):
+    rows = spark.range(-5000, 5000).withColumnRenamed("id", "entry")
+    members = rows.where("entry % 10 = 0")
+    kept = {r.entry for r in nd._marked(rows, members).collect()}
+    assert kept >= set(range(-5000, 5000, 10)) and len(kept) < 1020
+    assert nd._marked(rows, members.limit(0)).count() == 0
+
+
 def test_odd_texts(spark):
     got = {r.doc_id: (r.n_shingles, r.component_id) for r in nd.near_duplicates(documents(spark, ODD_TEXTS)).collect()}
     assert got[0] == (0, 0) and got[1] == (0, 1) and got[2] == (0, 2) and got[12] == (0, 12)
