@@ -30,10 +30,10 @@ from pyspark.sql import functions as F
 from reelstats.config import fresh_dir, table_path
 from reelstats.llm.words import WordHasher, mix64, text_chunks
 
-ORDER = 2
+ORDER = 3
 SHARE = 0.2
 DISCOUNT = 0.5
-BLOCK_BYTES = 1 << 23
+BLOCK_BYTES = 1 << 22
 BUCKET_KEYS = 1_000_000
 BEGIN, END = np.uint64(0x1B873593CC9E2D51), np.uint64(0x52DCE729AB2C3B4D)
 BLOCKS = "block long, doc_ids array<long>, held_out array<boolean>, sizes array<long>, words binary, codes binary"
@@ -95,8 +95,12 @@ def _ask(order: int, bits: int):
         for cell in _cells(batches):
             words, begins, sizes = _sequence(cell)
             train = np.repeat(~np.array(cell["held_out"].as_py(), bool), sizes + 1)
-            keys, code = np.unique(np.concatenate(_grams(words, begins, order)), return_inverse=True)
-            counts = np.bincount(code, np.tile(train, order), len(keys)).astype(np.uint32)
+            grams = _grams(words, begins, order)
+            keys = np.unique(np.concatenate(grams))
+            counts = np.zeros(len(keys), np.uint32)
+            for gram in grams:  # one length at a time, which needs less memory; 0 is in several
+                some, n = np.unique(gram[train], return_counts=True)
+                counts[np.searchsorted(keys, some)] += n.astype(np.uint32)
             cuts = np.searchsorted(keys >> np.uint64(64 - bits), np.arange((1 << bits) + 1))
             parts = [(b, i, j) for b, (i, j) in enumerate(zip(cuts[:-1], cuts[1:], strict=True)) if i < j]
             yield pa.RecordBatch.from_arrays(
