@@ -116,11 +116,11 @@ def _answer(table: pa.Table) -> pa.Table:
     asked = [np.frombuffer(x.as_buffer(), np.uint64) for x in table["keys"]]
     keys, code = np.unique(np.concatenate(asked), return_inverse=True)
     counts = np.concatenate([np.frombuffer(x.as_buffer(), np.uint32) for x in table["counts"]])
-    total = np.bincount(code, counts, len(keys)).astype(np.uint32)
+    total = np.bincount(code, counts, len(keys)).astype(np.int64)
     words = total[(keys & np.uint64(1) == 1) & (keys != BEGIN | np.uint64(1))]
     ends = np.cumsum([len(x) for x in asked])
     known, tokens = [0] * len(asked), [0] * len(asked)
-    known[0], tokens[0] = int((words > 0).sum()), int(words.sum(dtype=np.int64))
+    known[0], tokens[0] = int((words > 0).sum()), int(words.sum())
     return pa.table({
         "block": table["block"], "bucket": table["bucket"],
         "totals": pa.array([total[code[e - len(x): e]].tobytes() for e, x in zip(ends, asked, strict=True)], pa.binary()),
@@ -145,7 +145,7 @@ def _traverse(order: int, tokens: int, known: int):
             words, begins, sizes = _sequence(cell)
             grams = _grams(words, begins, order)
             code = np.unique(np.concatenate(grams), return_inverse=True)[1].reshape(order, -1)
-            totals = np.frombuffer(b"".join(x["totals"].as_buffer() for x in cell["answers"]), np.uint32).astype(np.int64)
+            totals = np.frombuffer(b"".join(x["totals"].as_buffer() for x in cell["answers"]), np.int64)
             counts = np.where(np.stack(grams) > 0, totals[code], -1)
             # A state's count is that of the shorter n-gram one place before.
             states = np.concatenate([np.zeros((1, len(words)), np.int64), np.roll(counts[:-1], 1, axis=1)])
@@ -183,7 +183,7 @@ def score_documents(documents: DataFrame, held_out: Column, order: int = ORDER)
     bits = max(1, (order * size // BUCKET_KEYS).bit_length())
     (blocks.mapInArrow(_ask(order, bits), "bucket int, block long, keys binary, counts binary")
      .groupBy("bucket").applyInArrow(_answer, "block long, bucket int, totals binary, known long, tokens long")
-     .write.parquet(f"{where}/answers"))
+     .write.option("compression", "zstd").parquet(f"{where}/answers"))
     answers = spark.read.parquet(f"{where}/answers")
     known, tokens = answers.select(F.coalesce(F.sum("known"), F.lit(0)), F.coalesce(F.sum("tokens"), F.lit(0))).first()
     sorted_answers = answers.groupBy("block").agg(

@@ -4,6 +4,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -61,5 +62,12 @@ def test_probabilities_of_a_context_add_up_to_one():
     assert abs(p.sum() - 1) < 0.02
 
 
+def test_totals_pass_32_bits():
+    key, count = np.array([7], np.uint64).tobytes(), np.array([3_000_000_000], np.uint32).tobytes()
+    got = lm._answer(pa.table({"block": [0, 1], "bucket": [0, 0], "keys": [key] * 2, "counts": [count] * 2}))
+    assert [np.frombuffer(t, np.int64).tolist() for t in got["totals"].to_pylist()] == [[6_000_000_000]] * 2
+    assert sum(got["tokens"].to_pylist()) == 6_000_000_000
+
+
 def test_empty_table(spark):
     assert lm.score_documents(documents(spark, []), F.lit(None).cast("boolean")).count() == 0
