@@ -10,7 +10,10 @@ what is close is verified by exact edit distance.
 
 A window starts at every word of every document. An item is embedded from each
 of its words that leaves a full window, so it is found if any part of it walks
-in step. The hashes of the items are small and known; only their number is
+in step. Items of less than ``LONG`` words have too few windows for that. They
+are cut into one piece more than they may have edits, so that one piece is
+always left as it was, and every place that holds a piece is verified: none of
+them is missed. The hashes of the items are small and known; only their number is
 broadcast-sized, and it is checked.
 """
 
@@ -29,6 +32,7 @@ from reelstats.llm.words import WordHasher, mix64, text_chunks
 STEPS = 12
 WALKS = 3
 SAMPLES = ((0, 4, 8), (2, 6, 10), (1, 5, 11), (3, 7, 9))
+LONG = 20
 MAX_SHARE = 0.25
 # Items of one broadcast; a larger benchmark is searched in several passes.
 ITEM_WORDS = 2_000_000
@@ -59,6 +63,29 @@ def sample_hash(seen: np.ndarray, sample: tuple[int, ...]) -> np.ndarray:
     return out ^ (out >> np.uint64(29))
 
 
+def hash_table(key: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Sorted hashes, their rows, and which leading bits occur at all."""
+    order = np.argsort(key, kind="stable")
+    may = np.zeros(1 << 20, bool)
+    may[(key >> np.uint64(44)).astype(np.int64)] = True
+    return key[order], order, may
+
+
+def look_up(table: tuple[np.ndarray, np.ndarray, np.ndarray], own: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All pairs (place in ``own``, row of the table) with equal hashes."""
+    key, order, may = table
+    at = np.flatnonzero(may[(own >> np.uint64(44)).astype(np.int64)])
+    low, high = (np.searchsorted(key, own[at], side) for side in ("left", "right"))
+    count = high - low
+    row = np.repeat(low - np.concatenate([[0], np.cumsum(count)[:-1]]).astype(np.int64), count)
+    return np.repeat(at, count), order[row + np.arange(len(row))]
+
+
+def run_hashes(words: np.ndarray, size: int) -> np.ndarray:
+    """Hash of each run of ``size`` words."""
+    return sample_hash(np.lib.stride_tricks.sliding_window_view(words, size).T, tuple(range(size)))
+
+
 def best_match(item: np.ndarray, words: np.ndarray) -> tuple[int, int]:
     """Least edit distance of the item to any run of the words, and where the first such run ends.
 
@@ -91,9 +118,20 @@ class ItemIndex:
         self.sizes = np.array([len(w) for w in items])
         self.own_words = np.unique(np.concatenate(
             [np.zeros(0, np.uint64), *(w ^ mix64(np.array([i], np.uint64)) for i, w in enumerate(items))]))
+        pieces: dict[int, list[tuple[int, int, np.uint64]]] = {}
+        for i, w in enumerate(items):
+            if 0 < len(w) < LONG:
+                parts = int(max_share * len(w)) + 1
+                cuts = [len(w) * k // parts for k in range(parts + 1)]
+                for a, b in zip(cuts[:-1], cuts[1:], strict=True):
+                    pieces.setdefault(b - a, []).append((i, a, run_hashes(w[a:b], b - a)[0]))
+        self.pieces = {}
+        for size, rows in pieces.items():
+            item, place, key = zip(*rows, strict=True)
+            self.pieces[size] = np.array(item), np.array(place), hash_table(np.array(key, np.uint64))
         self.classes = {}
-        for steps in sorted({min(len(w), STEPS) for w in items if len(w)}):
-            owners = [i for i, w in enumerate(items) if min(len(w), STEPS) == steps]
+        for steps in sorted({min(len(w), STEPS) for w in items if len(w) >= LONG}):
+            owners = [i for i, w in enumerate(items) if len(w) >= LONG]
             starts = np.array([len(items[i]) - steps + 1 for i in owners])
             item = np.repeat(owners, starts)
             place = np.concatenate([np.arange(n) for n in starts])
@@ -102,33 +140,27 @@ class ItemIndex:
                 seen = np.concatenate([embed(items[i], n, steps, walk)
                                        for i, n in zip(owners, starts, strict=True)], axis=1)
                 for sample in SAMPLES:
-                    key = sample_hash(seen, sample)
-                    order = np.argsort(key, kind="stable")
-                    may = np.zeros(1 << 20, bool)
-                    may[(key >> np.uint64(44)).astype(np.int64)] = True
-                    tables.append((walk, sample, key[order], order, may))
-                tables.append((walk, None, seen, None, None))
+                    tables.append((walk, sample, hash_table(sample_hash(seen, sample))))
+                tables.append((walk, None, seen))
             self.classes[steps] = item, place, tables
 
     def candidates(self, words: np.ndarray) -> np.ndarray:
         """Sorted distinct rows (item, word at which the item would start)."""
         found = []
+        for size, (item, place, table) in self.pieces.items():
+            if len(words) >= size:
+                window, row = look_up(table, run_hashes(words, size))
+                found.append(np.stack([item[row], window - place[row]], 1))
         for steps, (item, place, tables) in self.classes.items():
             seen, walked, hits = None, None, []
-            for walk, sample, key, order, may in tables:
+            for walk, sample, table in tables:
                 if walk != walked:
                     seen, walked, hits = embed(words, len(words), steps, walk), walk, []
                 if sample is not None:
-                    own = sample_hash(seen, sample)
-                    at = np.flatnonzero(may[(own >> np.uint64(44)).astype(np.int64)])
-                    low, high = (np.searchsorted(key, own[at], side) for side in ("left", "right"))
-                    count = high - low
-                    window = np.repeat(at, count)
-                    row = np.repeat(low - np.concatenate([[0], np.cumsum(count)[:-1]]).astype(np.int64), count)
-                    hits.append((window, order[row + np.arange(len(row))]))
+                    hits.append(look_up(table, sample_hash(seen, sample)))
                     continue
                 window, row = (np.concatenate(x) for x in zip(*hits, strict=True))
-                near = (seen[:, window] == key[:, row]).sum(0) >= (1 - self.max_share) * steps
+                near = (seen[:, window] == table[:, row]).sum(0) >= (1 - self.max_share) * steps
                 found.append(np.stack([item[row[near]], window[near] - place[row[near]]], 1))
         return np.unique(np.concatenate(found), axis=0) if found else np.zeros((0, 2), np.int64)
 

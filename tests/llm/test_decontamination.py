@@ -41,6 +41,20 @@ def test_items_are_found_with_edits_and_others_are_not(spark):
             assert got.get((d, i)) == (least if least <= int(len(item) * 0.25) else None), (d, i, least)
 
 
+def test_short_items_are_found_with_all_allowed_edits(spark):
+    rng = random.Random(5)
+    items = [sentence(rng, n).split() for n in range(1, 20) for _ in range(30)]
+    texts = []
+    for item in items:
+        words = list(item)
+        for k in rng.sample(range(len(item)), len(item) // 4):
+            words[k] = f"other{k}"
+        texts.append(" ".join(sentence(rng, 20).split() + words + sentence(rng, 20).split()))
+    benchmark = spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(items)], "item_id long, text string")
+    got = {(r.doc_id, r.item_id) for r in find_items(documents(spark, texts), benchmark).collect()}
+    assert [len(items[i]) for i in range(len(items)) if (i, i) not in got] == []
+
+
 def test_odd_tables(spark):
     items = documents(spark, ["a b c d", "one two three four"]).selectExpr("doc_id AS item_id", "text")
     assert [(r.doc_id, r.item_id) for r in find_items(documents(spark, ODD_TEXTS), items).collect()] == [(9, 1)]
