@@ -23,8 +23,13 @@ TOKENIZER = "word_bpe_49k.json"
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep documents in a language that can be told; texts without letters go."""
+    """Keep documents in a language that can be told; texts without letters go.
+
+    If no document has a language to learn from, all texts with letters stay.
+    """
     model = train_language_model(docs.where(~held_out(F.col("doc_id"))))
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     return identify_languages(docs.withColumn("_kept", F.struct(*docs.columns)), model, ["_kept"]).where(
         F.col("lang_pred") != UNKNOWN).select("_kept.*")
 

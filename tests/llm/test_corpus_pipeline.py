@@ -23,3 +23,8 @@ def test_stages_drop_what_they_should(spark, tmp_path):
     spark.createDataFrame([], DOCUMENTS).write.parquet(str(tmp_path / "none" / "documents.parquet"))
     spark.createDataFrame([], "item_id long, text string").write.parquet(str(tmp_path / "none" / "benchmark.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path / "none")).count() == 0
+
+
+def test_texts_stay_if_no_language_is_given(spark, tmp_path):
+    docs = documents(spark, ["one two", None, "12 34", "\u4e2d\u6587", ""], extra=False)
+    assert sorted(r.doc_id for r in corpus_pipeline.known_language(spark, docs, str(tmp_path)).collect()) == [0, 3]
