@@ -7,15 +7,23 @@ ranges of equal size. A query is compared with the vectors of its own range and
 of the two beside it, on every curve; the best of all curves are ranked by
 their exact inner products.
 
-How many ranges there may be depends on the data. It is measured on a sample of
-at most ``SAMPLE`` vectors: the most ranges with which the curves still find
-``RECALL`` of the sample's true neighbours. In the whole table the true
-neighbours are nearer, so its recall is higher. Vectors without any structure
-need wide ranges, and then most of the table is compared.
+The largest inner products are not those of the nearest vectors if lengths
+differ. So vectors of similar length form bands, each with its own curves, and
+get one more component that brings them to the same length; within a band the
+nearest points then have the largest products. Every query searches all bands.
+
+How many ranges a band may have depends on the data. It is measured with at most
+``QUERIES`` of the queries, which are compared with the whole table: the most
+ranges with which the curves still find ``RECALL`` of their true neighbours in
+the band. Vectors without any structure need wide ranges, and then most of the
+band is compared. A band of at most ``GROUP_ROWS`` vectors is compared in full.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from typing import NamedTuple
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -27,6 +35,7 @@ CURVES = 6
 DIRECTIONS = 8
 BITS = 3
 SAMPLE = 4096
+QUERIES = 256
 RECALL = 0.95
 RANGES = (1024, 512, 256, 128, 64, 48, 32, 24, 16, 12, 8, 6, 4, 3)
 GROUP_ROWS = 20_000
@@ -59,6 +68,19 @@ def hilbert_index(cells: np.ndarray, bits: int) -> np.ndarray:
     return index
 
 
+def lift(vectors: np.ndarray, longest: float | None = None) -> np.ndarray:
+    """Points of length 1; the nearer to a query's point, the larger the inner product with it.
+
+    Vectors of a band are divided by its greatest length and filled up by one
+    more component. Queries, without ``longest``, have 0 there.
+    """
+    if longest is None:
+        vectors = vectors / np.abs(vectors).max(1, keepdims=True)
+        return np.column_stack([vectors / np.sqrt((vectors ** 2).sum(1, keepdims=True)), np.zeros(len(vectors))])
+    vectors = vectors / longest
+    return np.column_stack([vectors, np.sqrt(np.maximum(0, 1 - (vectors ** 2).sum(1)))])
+
+
 class Curves:
     """Random projections and shifts, with cell and range limits taken from a sample."""
 
@@ -68,60 +90,119 @@ class Curves:
         self.directions = [np.linalg.qr(random.normal(size=(width, width)))[0][:, :DIRECTIONS] for _ in range(CURVES)]
         self.shifts = random.random((CURVES, min(DIRECTIONS, width)))
         self.limits = [np.sort(sample @ d, axis=0) for d in self.directions]
-        self.order = [np.sort(k) for k in self.keys(sample)]
+        self.order = np.sort(self.keys(sample), axis=1)
         self.ranges = 1
 
-    def keys(self, vectors: np.ndarray) -> list[np.ndarray]:
-        """Each vector's position on each curve."""
+    def keys(self, vectors: np.ndarray) -> np.ndarray:
+        """Each vector's position on each curve (rows)."""
         out = []
         for directions, shift, limits in zip(self.directions, self.shifts, self.limits, strict=True):
             projected = vectors @ directions
             place = np.stack([np.searchsorted(a, p) / len(a) for a, p in zip(limits.T, projected.T, strict=True)], 1)
             out.append(hilbert_index(np.floor(place * ((1 << BITS) - 1.001) + shift), BITS))
-        return out
-
-    def places(self, vectors: np.ndarray, ranges: int) -> np.ndarray:
-        """Each vector's range on each curve (rows)."""
-        cut = [order[np.arange(1, ranges) * len(order) // ranges] for order in self.order]
-        return np.stack([np.searchsorted(c, k, "right") for c, k in zip(cut, self.keys(vectors), strict=True)])
-
-    def choose_ranges(self, sample: np.ndarray, nearest: int) -> None:
-        """Take the most ranges with which enough of the sample's neighbours are found."""
-        queries = np.arange(0, len(sample), max(1, len(sample) // 256))
-        score = sample[queries] @ sample.T
-        score[np.arange(len(queries)), queries] = -np.inf
-        top = np.argsort(-score, axis=1)[:, : min(nearest, len(sample) - 1)]
+        return np.stack(out)
+
+    def places(self, keys: np.ndarray, ranges: int) -> np.ndarray:
+        """The range of each position on each curve (rows)."""
+        cut = self.order[:, np.arange(1, ranges) * self.order.shape[1] // ranges]
+        return np.stack([np.searchsorted(c, k, "right") for c, k in zip(cut, keys, strict=True)])
+
+    def choose_ranges(self, queries: np.ndarray, found: np.ndarray) -> None:
+        """Take the most ranges with which enough true neighbours are found, from both sides' positions."""
         for ranges in RANGES:
-            at = self.places(sample, ranges)
-            near = (np.abs(at[:, queries, None] - at[:, top]) <= 1).any(0)
+            near = (np.abs(self.places(queries, ranges) - self.places(found, ranges)) <= 1).any(0)
             if near.size and near.mean() >= RECALL:
                 self.ranges = ranges
                 return
 
 
-def _deal(curves, candidate_parts: int, query_parts: int):
-    """Rows of each vector for every curve: as a candidate in its range, as a query in three."""
+class Band(NamedTuple):
+    """Vectors of similar length; without curves all of them are one range."""
+
+    number: int
+    rows: int
+    longest: float
+    curves: Curves | None
+
+    @property
+    def shape(self) -> tuple[int, int]:
+        """Number of curves and of ranges on each."""
+        return (CURVES, self.curves.ranges) if self.curves else (1, 1)
+
+    def places(self, vectors: np.ndarray, query: bool) -> np.ndarray:
+        if not self.curves:
+            return np.zeros((1, len(vectors)), np.int64)
+        return self.curves.places(self.curves.keys(lift(vectors, None if query else self.longest)), self.curves.ranges)
+
+
+def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """Ids, vectors, bands and whether they are queries."""
+    for batch in batches:
+        if batch.num_rows:
+            yield (batch.column("vec_id").to_numpy(), np.array(batch.column("embedding").to_pylist(), np.float64),
+                   batch.column("band").to_numpy(), batch.column("query").to_numpy(zero_copy_only=False))
+
+
+def _true_neighbours(bands: list[Band], ids: np.ndarray, queries: np.ndarray, nearest: int):
+    """The sampled queries' nearest vectors in a part of the table, as positions on their band's curves."""
+    def run(batches):
+        best = {band: (np.full((len(ids), nearest), -np.inf), np.zeros((len(ids), nearest, queries.shape[1])))
+                for band in range(len(bands))}
+        line = np.arange(len(ids))[:, None]
+        for own, vectors, of, _ in _read(batches):
+            for band, (score, held) in best.items():
+                some = np.flatnonzero(of == bands[band].number)
+                if len(some):
+                    new = queries @ vectors[some].T
+                    new[ids[:, None] == own[some]] = -np.inf
+                    both = np.concatenate([score, new], 1)
+                    top = np.argpartition(-both, nearest - 1, axis=1)[:, :nearest]
+                    best[band] = both[line, top], np.where(
+                        (top < nearest)[:, :, None], held[line, np.minimum(top, nearest - 1)],
+                        vectors[some[np.maximum(top - nearest, 0)]])
+        for band, (score, held) in best.items():
+            query, at = np.nonzero(score > -np.inf)
+            if len(query):
+                keys = bands[band].curves.keys(lift(held[query, at], bands[band].longest))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.full(len(query), band)), pa.array(query), pa.array(score[query, at]),
+                     pa.array(list(keys.T), pa.list_(pa.int64()))], ["band", "query", "score", "keys"])
+    return run
+
+
+def _cells(bands: list[Band], vectors: np.ndarray, of: np.ndarray, query: np.ndarray
+           ) -> Iterator[tuple[bool, np.ndarray, np.ndarray]]:
+    """(as a query, rows, cells): a cell is a range of a curve; queries are in three of every curve of all bands."""
+    first = 0
+    for band in bands:
+        curves, ranges = band.shape
+        for side, rows in ((False, np.flatnonzero(of == band.number)), (True, np.flatnonzero(query))):
+            for curve, place in enumerate(band.places(vectors[rows], side) if len(rows) else []):
+                for step in (-1, 0, 1) if side else (0,):
+                    to = place + step
+                    some = (to >= 0) & (to < ranges)
+                    yield side, rows[some], first + curve * ranges + to[some]
+        first += curves * ranges
+
+
+def _deal(bands: list[Band], parts: np.ndarray):
+    """Rows of each vector for every cell; ``parts`` has each cell's parts of candidates and of queries."""
+    first = np.cumsum(parts.prod(0)) - parts.prod(0)
+
     def run(batches):
-        held = curves
-        for batch in batches:
-            ids = batch.column("vec_id").to_numpy()
-            vectors = np.array(batch.column("embedding").to_pylist(), np.float64).reshape(len(ids), -1)
-            query = batch.column("query").to_numpy(zero_copy_only=False)
+        for ids, vectors, of, query in _read(batches):
             raw = np.array([v.tobytes() for v in vectors], object)
-            mixed = ids.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(33)
-            for curve, place in enumerate(held.places(vectors, held.ranges) if len(ids) else []):
-                for side, rows, steps in ((False, np.arange(len(ids)), (0,)), (True, np.flatnonzero(query), (-1, 0, 1))):
-                    own, others = (query_parts, candidate_parts) if side else (candidate_parts, query_parts)
-                    for step in steps:
-                        to = place[rows] + step
-                        some = rows[(to >= 0) & (to < held.ranges)]
-                        for other in range(others):
-                            mine = (mixed[some] % np.uint64(own)).astype(np.int64)
-                            part = mine * others + other if side else other * own + mine
-                            group = (curve * held.ranges + place[some] + step) * own * others + part
-                            yield pa.RecordBatch.from_arrays(
-                                [pa.array(group), pa.array(np.full(len(some), side)), pa.array(ids[some]),
-                                 pa.array(raw[some], pa.binary())], ["cell", "query", "vec_id", "vector"])
+            mixed = (ids.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(33)).astype(np.int64)
+            for side, rows, cells in _cells(bands, vectors, of, query):
+                own, others = parts[int(side)][cells], parts[1 - int(side)][cells]
+                mine = mixed[rows] % np.maximum(own, 1)
+                for other in range(int(others.max(initial=0))):
+                    some = np.flatnonzero(others > other)
+                    part = mine[some] * others[some] + other if side else other * own[some] + mine[some]
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(first[cells[some]] + part), pa.array(np.full(len(some), side)),
+                         pa.array(ids[rows[some]]), pa.array(raw[rows[some]], pa.binary())],
+                        ["cell", "query", "vec_id", "vector"])
     return run
 
 
@@ -149,6 +230,34 @@ def _search(nearest: int):
     return run
 
 
+def _bands(whole: DataFrame, nearest: int) -> list[Band]:
+    """Bands of (vec_id, embedding, query, length, band), with ranges that find enough true neighbours."""
+    def some(rows: DataFrame, n: int) -> list:
+        return rows.orderBy(F.xxhash64("vec_id"), "vec_id").limit(n).select("vec_id", "embedding").collect()
+
+    bands = []
+    for r in whole.groupBy("band").agg(F.count(F.lit(1)).alias("n"), F.max("length").alias("longest")).collect():
+        curves = None
+        if r.n > GROUP_ROWS:
+            sample = np.array([x.embedding for x in some(whole.where(F.col("band") == r.band), SAMPLE)])
+            curves = Curves(lift(sample, r.longest))
+        bands.append(Band(r.band, r.n, r.longest, curves))
+    large = [band for band in bands if band.curves]
+    asked = some(whole.where("query"), QUERIES) if large else []
+    if asked:
+        ids, queries = np.array([x.vec_id for x in asked]), np.array([x.embedding for x in asked])
+        rank = F.row_number().over(Window.partitionBy("band", "query").orderBy(F.desc("score"), "keys"))
+        true = (whole.drop("length").mapInArrow(_true_neighbours(large, ids, queries, nearest),
+                                                "band long, query long, score double, keys array<long>")
+                .withColumn("rank", rank).where(F.col("rank") <= nearest).collect())
+        for k, band in enumerate(large):
+            found = [x for x in true if x.band == k]
+            if found:
+                keys = band.curves.keys(lift(queries))
+                band.curves.choose_ranges(keys[:, [x.query for x in found]], np.array([x.keys for x in found]).T)
+    return bands
+
+
 def nearest_neighbours(vectors: DataFrame, query: Column, nearest: int = 20) -> DataFrame:
     """(query_id, rank, vec_id, score) of the nearest vectors found for each query.
 
@@ -164,17 +273,20 @@ def nearest_neighbours(vectors: DataFrame, query: Column, nearest: int = 20) ->
                            F.coalesce(query, F.lit(False)).alias("query")).where(
         "vec_id is not null and size(embedding) > 0 and exists(embedding, x -> x <> 0) and "
         "forall(embedding, x -> x is not null and not isnan(x) and abs(x) < double('infinity'))")
-    widths = whole.groupBy(F.size("embedding").alias("width")).agg(
-        F.count(F.lit(1)).alias("n"), F.count_if("query").alias("queries"))
+    widths = whole.groupBy(F.size("embedding").alias("width")).agg(F.count(F.lit(1)).alias("n"))
     most = widths.orderBy(F.desc("n"), "width").first()
     if most is None:
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
-    whole = whole.where(F.size("embedding") == most.width)
-    sample = np.array([r.embedding for r in whole.orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE).collect()])
-    curves = Curves(sample)
-    curves.choose_ranges(sample, nearest)
-    parts = [-(-rows // (curves.ranges * GROUP_ROWS)) or 1 for rows in (most.n, 3 * most.queries)]
-    dealt = whole.mapInArrow(_deal(curves, *parts),
+    length = F.sqrt(F.aggregate("embedding", F.lit(0.0), lambda total, x: total + x * x))
+    whole = (whole.where(F.size("embedding") == most.width)
+             .withColumn("length", F.least(F.greatest(length, F.lit(1e-150)), F.lit(1e150)))
+             .withColumn("band", F.floor(F.log2("length") + 0.5).cast("long")))
+    bands = _bands(whole, nearest)
+    whole = whole.drop("length")
+    queries = whole.where("query").count()
+    counts = np.concatenate([np.full((int(np.prod(b.shape)), 2), [-(-b.rows // b.shape[1]), -(-3 * queries // b.shape[1])])
+                             for b in bands]).T
+    dealt = whole.mapInArrow(_deal(bands, -(-counts // GROUP_ROWS)),
                              "cell long, query boolean, vec_id long, vector binary")
     found = (dealt.groupBy("cell").applyInArrow(_search(nearest), "query_id long, vec_id long, score double")
              .groupBy("query_id", "vec_id").agg(F.max("score").alias("score")))

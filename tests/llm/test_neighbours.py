@@ -31,6 +31,23 @@ def test_recall_against_all_pairs(spark, monkeypatch):
     assert hits >= 900
 
 
+def test_recall_when_few_vectors_are_much_longer(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "GROUP_ROWS", 1000)
+    monkeypatch.setattr(neighbours, "SAMPLE", 500)
+    rng = np.random.default_rng(3)
+    vectors = rng.normal(size=(40, 24))[rng.integers(0, 40, 12000)] + 0.3 * rng.normal(size=(12000, 24))
+    vectors /= np.sqrt((vectors ** 2).sum(1, keepdims=True))
+    vectors[rng.choice(12000, 60, replace=False)] *= 10
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    found = {(r.query_id, r.vec_id) for r in nearest_neighbours(df, neighbours.F.col("vec_id") % 60 == 0, 10).collect()}
+    hits = 0
+    for q in range(0, 12000, 60):
+        score = vectors @ vectors[q]
+        score[q] = -np.inf
+        hits += sum((q, i) in found for i in np.argsort(-score)[:10].tolist())
+    assert hits >= 0.93 * 2000
+
+
 def test_odd_vectors_take_no_part(spark):
     rows = [(0, [1.0, 2.0]), (1, None), (2, [0.0, 0.0]), (3, [1.0, None]), (4, [float("nan"), 1.0]), (5, [1.0]),
             (6, [float("inf"), 1.0]), (7, [2.0, 1.0]), (None, [1.0, 1.0]), (7, [2.0, 1.0]), (8, [])]
