@@ -17,6 +17,9 @@ How many ranges a band may have depends on the data. It is measured with at most
 ranges with which the curves still find ``RECALL`` of their true neighbours in
 the band. Vectors without any structure need wide ranges, and then most of the
 band is compared. A band of at most ``GROUP_ROWS`` vectors is compared in full.
+
+The rows of each range are counted first, and a range with many is compared in
+parts, so that copies of one vector do not all meet in one task.
 """
 
 from __future__ import annotations
@@ -120,7 +123,6 @@ class Band(NamedTuple):
     """Vectors of similar length; without curves all of them are one range."""
 
     number: int
-    rows: int
     longest: float
     curves: Curves | None
 
@@ -185,6 +187,18 @@ def _cells(bands: list[Band], vectors: np.ndarray, of: np.ndarray, query: np.nda
         first += curves * ranges
 
 
+def _count(bands: list[Band]):
+    """Rows of each cell, as candidates and as queries."""
+    def run(batches):
+        counts = np.zeros((2, sum(int(np.prod(b.shape)) for b in bands)), np.int64)
+        for _, vectors, of, query in _read(batches):
+            for side, _, cells in _cells(bands, vectors, of, query):
+                counts[int(side)] += np.bincount(cells, minlength=counts.shape[1])
+        at = np.flatnonzero(counts.any(0))
+        yield pa.RecordBatch.from_arrays([pa.array(at), *map(pa.array, counts[:, at])], ["cell", "rows", "queries"])
+    return run
+
+
 def _deal(bands: list[Band], parts: np.ndarray):
     """Rows of each vector for every cell; ``parts`` has each cell's parts of candidates and of queries."""
     first = np.cumsum(parts.prod(0)) - parts.prod(0)
@@ -241,7 +255,7 @@ def _bands(whole: DataFrame, nearest: int) -> list[Band]:
         if r.n > GROUP_ROWS:
             sample = np.array([x.embedding for x in some(whole.where(F.col("band") == r.band), SAMPLE)])
             curves = Curves(lift(sample, r.longest))
-        bands.append(Band(r.band, r.n, r.longest, curves))
+        bands.append(Band(r.band, r.longest, curves))
     large = [band for band in bands if band.curves]
     asked = some(whole.where("query"), QUERIES) if large else []
     if asked:
@@ -283,9 +297,10 @@ def nearest_neighbours(vectors: DataFrame, query: Column, nearest: int = 20) ->
              .withColumn("band", F.floor(F.log2("length") + 0.5).cast("long")))
     bands = _bands(whole, nearest)
     whole = whole.drop("length")
-    queries = whole.where("query").count()
-    counts = np.concatenate([np.full((int(np.prod(b.shape)), 2), [-(-b.rows // b.shape[1]), -(-3 * queries // b.shape[1])])
-                             for b in bands]).T
+    counts = np.zeros((2, sum(int(np.prod(b.shape)) for b in bands)), np.int64)
+    for r in (whole.mapInArrow(_count(bands), "cell long, rows long, queries long")
+              .groupBy("cell").agg(F.sum("rows").alias("n"), F.sum("queries").alias("queries")).collect()):
+        counts[:, r.cell] = r.n, r.queries
     dealt = whole.mapInArrow(_deal(bands, -(-counts // GROUP_ROWS)),
                              "cell long, query boolean, vec_id long, vector binary")
     found = (dealt.groupBy("cell").applyInArrow(_search(nearest), "query_id long, vec_id long, score double")

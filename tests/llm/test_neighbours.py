@@ -1,4 +1,5 @@
 import numpy as np
+import pyarrow as pa
 
 from reelstats.llm import neighbours
 from reelstats.llm.neighbours import hilbert_index, nearest_neighbours
@@ -48,6 +49,22 @@ def test_recall_when_few_vectors_are_much_longer(spark, monkeypatch):
     assert hits >= 0.93 * 2000
 
 
+def test_copies_do_not_all_meet_in_one_group(spark, monkeypatch):
+    def sizes(nearest):
+        def run(table):
+            return pa.table({"query_id": table["cell"][:1], "vec_id": [0], "score": [float(table.num_rows)]})
+        return run
+
+    monkeypatch.setattr(neighbours, "GROUP_ROWS", 200)
+    monkeypatch.setattr(neighbours, "_search", sizes)
+    rng = np.random.default_rng(4)
+    vectors = rng.normal(size=(20, 12))[rng.integers(0, 20, 6000)] + 0.1 * rng.normal(size=(6000, 12))
+    vectors[::3] = vectors[0]
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    groups = nearest_neighbours(df, neighbours.F.col("vec_id") % 20 == 0).collect()
+    assert max(r.score for r in groups) <= 2 * 200 * 1.2
+
+
 def test_odd_vectors_take_no_part(spark):
     rows = [(0, [1.0, 2.0]), (1, None), (2, [0.0, 0.0]), (3, [1.0, None]), (4, [float("nan"), 1.0]), (5, [1.0]),
             (6, [float("inf"), 1.0]), (7, [2.0, 1.0]), (None, [1.0, 1.0]), (7, [2.0, 1.0]), (8, [])]
