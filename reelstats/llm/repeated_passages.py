@@ -188,7 +188,8 @@ def remove_repeated_passages(documents: DataFrame, window: int = WINDOW) -> Data
     others = [c for c in documents.columns if c.lower() not in ("text", "n_words", "n_removed")]
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     rows = documents.select(F.struct(*others).alias("kept"), text.alias("text"),
-                            F.coalesce(F.col("doc_id").cast("long"), F.lit(LAST)).alias("doc"), F.xxhash64(text).alias("row"))
+                            F.coalesce(F.col("doc_id").cast("long"), F.lit(LAST)).alias("doc"),
+                            F.xxhash64("doc_id", text).alias("row"))
     spans = repeated_spans(rows.select(*ROW, "text"), window)
     touched, clean = divided(rows, spans, "row")
     none = F.array().cast(spans.schema["spans"].dataType)
