@@ -25,6 +25,7 @@ def _char_class(ranges) -> str:
     return "[" + "".join(parts) + "]"
 
 
+WHITE_SPACE = "".join(chr(c) for lo, hi in WHITE_SPACE_RANGES for c in range(lo, hi + 1))
 # A character class usable by both Java regexes and RE2.
 WHITE_SPACE_CLASS = _char_class(WHITE_SPACE_RANGES)
 TRIM_PATTERN = f"^{WHITE_SPACE_CLASS}+|{WHITE_SPACE_CLASS}+$"
@@ -39,8 +40,11 @@ ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 
 
 def utrim(col: Column | str) -> Column:
-    """Strip leading and trailing Unicode white space (tab and U+3000 too)."""
-    return F.regexp_replace(_c(col), TRIM_PATTERN, "")
+    """Strip leading and trailing Unicode white space (tab and U+3000 too).
+
+    Time grows with the text's length only, whatever white space it holds.
+    """
+    return F.btrim(_c(col), F.lit(WHITE_SPACE))
 
 
 def trimmed_or_null(col: Column | str) -> Column:
