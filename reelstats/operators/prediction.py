@@ -12,8 +12,8 @@ Features, as the catalogue's regression defines them:
 Both are fitted on all regression films before the split. A film trains
 when a seeded multiplicative hash of its id falls below 80% of 2**32, so
 the split is the same under any partitioning or row order. The model is
-Spark ML's ``LinearRegression`` with ``regParam=0.3`` and no L1 part; up to
-4096 features it solves the normal equations directly.
+Spark ML's ``LinearRegression`` with ``regParam=0.3`` and no L1 part, solved
+step by step until it no longer moves.
 
 Genre lists are built from (film, tag, count) rows, so a tag repeated
 many times on one film is one row in the shuffle.
@@ -90,11 +90,15 @@ def genre_features(movies: DataFrame, genres: DataFrame) -> DataFrame:
             .select("movie_id", "genre", F.col("tag_count").alias("term_count")))
 
 
+def split_hash(id_col: str = "movie_id", seed: int = SPLIT_SEED) -> F.Column:
+    """``((id + seed) * M) mod 2**32`` in exact arithmetic."""
+    return F.pmod((F.col(id_col).cast("decimal(20,0)") + F.lit(seed)) * F.lit(SPLIT_MULTIPLIER),
+                  F.lit(SPLIT_MODULUS).cast("decimal(20,0)"))
+
+
 def split_column(id_col: str = "movie_id", seed: int = SPLIT_SEED) -> F.Column:
-    """'train' or 'test' from ``((id + seed) * M) mod 2**32`` in exact arithmetic."""
-    h = F.pmod((F.col(id_col).cast("decimal(20,0)") + F.lit(seed)) * F.lit(SPLIT_MULTIPLIER),
-               F.lit(SPLIT_MODULUS).cast("decimal(20,0)"))
-    return F.when(h < F.lit(SPLIT_TRAIN_BOUND), "train").otherwise("test")
+    """'train' or 'test' by the film's hash."""
+    return F.when(split_hash(id_col, seed) < F.lit(SPLIT_TRAIN_BOUND), "train").otherwise("test")
 
 
 def train_test_split(joined: DataFrame) -> DataFrame:
@@ -198,6 +202,27 @@ def score(model: LinearRegressionModel, rows: DataFrame) -> DataFrame:
         F.round("prediction", 1).alias("predicted_rating"))
 
 
+def unrated_films(movies: DataFrame, genres: DataFrame) -> DataFrame:
+    """(movie_id, director, genres) of films with a director and a tag row, but no valid rating."""
+    unrated = movies.where(F.col("director").isNotNull() & (F.col("director") != "") & ~F.coalesce(
+        in_rating_range("rating"), F.lit(False)))
+    return unrated.join(genres_per_movie(genres), "movie_id").select("movie_id", "director", "genres")
+
+
+def unrated_film_predictions(model: RatingModel, movies: DataFrame, genres: DataFrame) -> DataFrame:
+    """(movie_id, known_director, predicted_rating) of every film without a valid rating.
+
+    A director whom the model doesn't know ranks behind all others; tags that
+    it doesn't know add nothing. Predictions are rounded to 0.1, not clamped.
+    """
+    ranks = model.director_ranks.select("director", F.col("director_index").cast("double"))
+    films = unrated_films(movies, genres).join(ranks, "director", "left")
+    known = films.withColumn("known_director", F.col("director_index").isNotNull()).withColumn(
+        "director_index", F.coalesce("director_index", F.lit(float(model.director_ranks.count()))))
+    return model.regression.transform(model.features.transform(known)).select(
+        "movie_id", "known_director", F.round("prediction", 1).alias("predicted_rating"))
+
+
 def prediction_error_by_genre(predictions: DataFrame, genres: DataFrame) -> DataFrame:
     """Mean absolute error of the rounded predictions per distinct tag."""
     tags = genre_tag_counts(genres).where(F.col("genre").isNotNull()).select("movie_id", "genre")

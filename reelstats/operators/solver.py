@@ -13,12 +13,12 @@ the shared folder, so a lost executor costs one step.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from reelstats.config import fresh_dir
 
-TOLERANCE = 1e-11
+TOLERANCE = 1e-10
 MAX_STEPS = 1000
 # A group of more members gets its total in several tasks.
 PART_ROWS = 1_000_000
@@ -37,7 +37,7 @@ def solve_shared(ties: DataFrame, unknowns: DataFrame, tolerance: float = TOLERA
 
     def saved(df: DataFrame, name: str) -> DataFrame:
         df.write.parquet(f"{folder}/{name}")
-        return spark.read.parquet(f"{folder}/{name}")
+        return spark.read.schema(df.schema).parquet(f"{folder}/{name}")
 
     sizes = ties.groupBy("group").agg(F.ceil(F.count(F.lit(1)) / F.lit(PART_ROWS)).cast("int").alias("parts"))
     ties = saved(ties.join(sizes, "group").withColumn("part", F.pmod(F.xxhash64("key"), "parts").cast("int")), "ties")
@@ -50,11 +50,13 @@ def solve_shared(ties: DataFrame, unknowns: DataFrame, tolerance: float = TOLERA
             .select("group", "total", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part")))
         drawn = (ties.join(totals, ["group", "part"]).groupBy("key")
                  .agg(F.sum(F.col("weight") * F.col("total")).alias("drawn")))
-        here = saved(state.join(drawn, "key", "left").withColumn(
-            "q", F.col("diagonal") * F.col("p") - F.coalesce("drawn", F.lit(0.0))).drop("drawn"), f"step-{step}")
         r, q, d = F.col("r"), F.col("q"), F.col("diagonal")
-        pq, rr, rq, qq = (v or 0.0 for v in here.agg(
-            F.sum(F.col("p") * q), F.sum(r * r / d), F.sum(r * q / d), F.sum(q * q / d)).first())
+        sums = Observation()
+        here = saved(state.join(drawn, "key", "left").withColumn(
+            "q", d * F.col("p") - F.coalesce("drawn", F.lit(0.0))).drop("drawn").observe(
+                sums, F.sum(F.col("p") * q).alias("pq"), F.sum(r * r / d).alias("rr"),
+                F.sum(r * q / d).alias("rq"), F.sum(q * q / d).alias("qq")), f"step-{step}")
+        pq, rr, rq, qq = (sums.get[k] or 0.0 for k in ("pq", "rr", "rq", "qq"))
         start = rr if start is None else start
         if rr <= tolerance ** 2 * start:
             return here.select("key", "x")

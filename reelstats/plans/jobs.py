@@ -17,9 +17,9 @@ from pyspark.sql import functions as F
 
 from reelstats.config import fresh_dir, shared_dir, subdir
 from reelstats.functions.ids import small_positions, with_positions
-from reelstats.operators import (approx, dump_reports, prediction, quality, reports, reviews,
-                                 segmentation)
-from reelstats.plans import refresh
+from reelstats.operators import (approx, audience, dump_reports, networks, pages, prediction, quality,
+                                 reports, reviews, segmentation, tuning)
+from reelstats.plans import append, refresh
 from reelstats.schemas import RESULTS, conform
 from reelstats.sinks.publish import (current_manifest, default_root, make_current, publish_outputs,
                                      publish_table, publish_tables, read_published, write_outputs)
@@ -161,6 +161,44 @@ def director_yearly_rating(spark: SparkSession, root: str) -> DataFrame:
     return reviews.director_yearly_rating(cat.movies(spark, root))
 
 
+def actor_centrality(spark: SparkSession, root: str) -> DataFrame:
+    """Actors' standing in the network of shared films, with their films and co-stars."""
+    return networks.actor_centrality(cat.movie_actors(spark, root))
+
+
+def adjusted_film_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Film scores without the strictness or leniency of the film's reviewers."""
+    return audience.adjusted_film_scores(cat.movies(spark, root), cat.movie_reviews(spark, root))
+
+
+def film_recommendations(spark: SparkSession, root: str) -> DataFrame:
+    """Ten unseen films for every reviewer; the reviewer and film vectors are published."""
+    reviewers, films, seen = audience.taste_vectors(cat.movies(spark, root), cat.movie_reviews(spark, root))
+    publish_tables(spark, {"reviewer_vectors": reviewers, "film_vectors": films},
+                   {"reviewer_vectors": ["user_name"], "film_vectors": ["movie_id"]})
+    return audience.recommended_films(read_published(spark, "reviewer_vectors"),
+                                      read_published(spark, "film_vectors"), seen)
+
+
+# --- film, genre and ranking pages ------------------------------------------------
+
+def genre_keywords(spark: SparkSession, root: str) -> DataFrame:
+    """The twenty words most typical of each genre's reviews."""
+    return pages.genre_keywords(cat.movie_genres(spark, root), cat.movie_reviews(spark, root))
+
+
+def film_profiles(spark: SparkSession, root: str) -> DataFrame:
+    """One record per film from all four tables; published as film_profiles."""
+    profiles = pages.film_profiles(cat.movies(spark, root), cat.movie_actors(spark, root),
+                                   cat.movie_genres(spark, root), cat.movie_reviews(spark, root))
+    return publish_table(spark, "film_profiles", profiles, ["movie_id"])
+
+
+def top_rated_films(spark: SparkSession, root: str) -> DataFrame:
+    """The 250 best films by rating, weighted by the votes behind it."""
+    return pages.top_rated_films(cat.movies(spark, root))
+
+
 # --- approximate aggregates -------------------------------------------------------
 
 def approx_distinct_reviewers_per_movie(spark: SparkSession, root: str) -> DataFrame:
@@ -350,6 +388,20 @@ def rating_model_coefficients(spark: SparkSession, root: str) -> DataFrame:
     return coefficients
 
 
+def rating_model_tuning(spark: SparkSession, root: str) -> DataFrame:
+    """The regression's error for seven penalties in five-fold cross-validation."""
+    return tuning.rating_model_tuning(cat.movies(spark, root), cat.movie_genres(spark, root))
+
+
+def unrated_film_predictions(spark: SparkSession, root: str) -> DataFrame:
+    """Predicted ratings of the films without a valid one; published under this name."""
+    model = _rating_model(spark, root)
+    predicted = prediction.unrated_film_predictions(model, cat.movies(spark, root), cat.movie_genres(spark, root))
+    published = publish_table(spark, "unrated_film_predictions", predicted, ["movie_id"])
+    model.release()
+    return published
+
+
 def model_drift_report(spark: SparkSession, root: str) -> DataFrame:
     """Refit the regression, publish its coefficients, compare with the last published ones."""
     model = _rating_model(spark, root)
@@ -496,6 +548,11 @@ def load_catalogue(spark: SparkSession, root: str) -> DataFrame:
     return spark.createDataFrame(rows, "table_name string, row_count bigint, orphan_rows bigint")
 
 
+def append_uploads(spark: SparkSession, root: str) -> DataFrame:
+    """Add the uploads to the catalogue under new keys; children of unknown films are rejected."""
+    return append.append_uploads(spark, root)
+
+
 # --- refresh, exports and serving ----------------------------------------------------
 
 def refresh_all(spark: SparkSession, root: str) -> DataFrame:
