@@ -21,7 +21,7 @@ from reelstats.operators import (approx, audience, dump_reports, networks, pages
                                  reports, reviews, segmentation, tuning)
 from reelstats.plans import append, refresh
 from reelstats.schemas import RESULTS, conform
-from reelstats.sinks.publish import (current_manifest, default_root, make_current, publish_outputs,
+from reelstats.sinks.publish import (current_folders, default_root, make_current, publish_outputs,
                                      publish_table, publish_tables, read_published, write_outputs)
 from reelstats.sinks.text import write_tsv
 from reelstats.sources import catalogue as cat
@@ -405,7 +405,7 @@ def unrated_film_predictions(spark: SparkSession, root: str) -> DataFrame:
 def model_drift_report(spark: SparkSession, root: str) -> DataFrame:
     """Refit the regression, publish its coefficients, compare with the last published ones."""
     model = _rating_model(spark, root)
-    earlier = current_manifest(spark, default_root(spark)).get("model_coefficients")
+    earlier = current_folders(spark, default_root(spark)).get("model_coefficients")
     previous = spark.read.parquet(earlier) if earlier else None
     publish_tables(spark, {"model_coefficients": model.coefficients()},
                    {"model_coefficients": ["feature"]})
@@ -414,18 +414,23 @@ def model_drift_report(spark: SparkSession, root: str) -> DataFrame:
     return prediction.coefficient_drift(previous, current)
 
 
-def first_predictions(spark: SparkSession, root: str) -> DataFrame:
-    """The hundred test films with the smallest ids, actual and predicted."""
+def _test_predictions(spark: SparkSession, root: str) -> DataFrame:
+    """The test films' predictions, written before the model's caches are released."""
+    shared_dir(spark)
     model = _rating_model(spark, root)
+    predictions = model.predictions().checkpoint()
     model.release()
-    return prediction.first_predictions(model.predictions())
+    return predictions
+
+
+def first_predictions(spark: SparkSession, root: str) -> DataFrame:
+    """The hundred test films with the smallest ids, actual and predicted."""
+    return prediction.first_predictions(_test_predictions(spark, root))
 
 
 def prediction_error_by_genre(spark: SparkSession, root: str) -> DataFrame:
     """Mean absolute prediction error per genre of the test films."""
-    model = _rating_model(spark, root)
-    model.release()
-    return prediction.prediction_error_by_genre(model.predictions(), cat.movie_genres(spark, root))
+    return prediction.prediction_error_by_genre(_test_predictions(spark, root), cat.movie_genres(spark, root))
 
 
 def save_and_reload_models(spark: SparkSession, root: str) -> DataFrame:

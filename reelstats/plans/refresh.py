@@ -3,7 +3,7 @@
 ``refresh_all`` recomputes the six results from the whole catalogue,
 saves the clustering and regression models, writes every table to a new
 version, rejects any table with a NULL or repeated key, and only then makes
-all of them current in one manifest write (see ``sinks.publish``). A run
+all of them current in one write (see ``sinks.publish``). A run
 that stops part way leaves the previous tables current; running it again
 publishes a complete new set.
 """
@@ -16,7 +16,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelstats.config import subdir
+from reelstats.config import shared_dir, subdir
 from reelstats.operators import prediction, reports, segmentation
 from reelstats.schemas import CATALOGUE, CATALOGUE_KEYS, RESULTS, conform
 from reelstats.sinks.publish import (make_current, publish_outputs, publish_tables,
@@ -53,6 +53,7 @@ def all_results(spark: SparkSession, root: str, save_models: bool = True
     written below the shared folder. The last value maps their names to their
     folders, for ``make_current`` once the tables have been accepted.
     """
+    shared_dir(spark)
     saved: dict[str, str] = {}
     results = aggregate_results(spark, root)
     movies, genres = cat.movies(spark, root), cat.movie_genres(spark, root)
@@ -69,7 +70,7 @@ def all_results(spark: SparkSession, root: str, save_models: bool = True
                 cluster_model, clusters, centres, path)
         saved = write_outputs(writers, subdir(spark, "models"))
     results["movie_clusters"] = conform(clusters, RESULTS["movie_clusters"][0])
-    results["rating_predictions"] = conform(model.predictions(), RESULTS["rating_predictions"][0])
+    results["rating_predictions"] = conform(model.predictions(), RESULTS["rating_predictions"][0]).checkpoint()
     metrics, coefficients = model.metrics(), model.coefficients()
     model.release()
     return results, metrics, coefficients, saved

@@ -1,2 +1 @@
-"""Writers: versioned publishing with key checks and manifests, and the
-tab-separated, CSV and JSON renderings."""
+"""Writers: versioned publishing with key checks, and the tab-separated, CSV and JSON renderings."""

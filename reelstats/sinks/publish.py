@@ -3,34 +3,32 @@
 Every output (a result table, a text export, a saved model) is written to
 a new, versioned folder ``<root>/<name>/run=<run id>`` and never over an
 existing one. Tables are read back and rejected when a key is NULL or
-repeated. Only then is a manifest written naming the versions now current:
-under a temporary name, renamed to the next free number in
-``<root>/_manifests``; readers take the highest number. A run stopped part way leaves only
-unreferenced folders behind, so the previous versions stay current and a
-restart simply publishes again. Outputs published in one call become
-current together. "Replacing" an output therefore never deletes anything.
+repeated. Only then do they become current: the table ``<root>/current_versions``
+gets a row (name, folder) for each output, all rows of one call in one file.
+The latest row of a name says where its current version is. A run stopped part
+way leaves unreferenced folders behind, so the previous versions stay current
+and a restart simply publishes again. "Replacing" an output never deletes anything.
 
 Old versions are kept; removing them is a retention decision for the
-operator of the cluster. A manifest carries forward the entries of the one
-before it. Runs may overlap: each takes its number when it is done, and if
-another run took that number meanwhile, it reads that run's manifest and tries
-the next, so the run that ends last is current and no entry is lost.
+operator of the cluster. Runs may overlap: the one that ends last is current.
 """
 
 from __future__ import annotations
 
-import json
 import time
 import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
-from py4j.protocol import Py4JJavaError
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelstats.config import subdir
 
+# The table of published versions, beside the outputs' own folders.
+VERSIONS = "current_versions"
+
 
 class KeyViolation(ValueError):
     """A result has a NULL or repeated key and must not be published."""
@@ -69,58 +67,6 @@ def _count_and_check(df: DataFrame, keys: list[str]) -> tuple[int, int]:
     return int(row["rows"] or 0), int(row["bad"] or 0)
 
 
-def _hadoop_path(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
-
-
-def _create_small_file(spark: SparkSession, path: str, text: str) -> bool:
-    """Write ``text`` to the new file ``path`` (temporary name, then rename); False if it exists."""
-    fs, final = _hadoop_path(spark, path)
-    context = spark.sparkContext
-    tmp = context._jvm.org.apache.hadoop.fs.Path(final.getParent(), f".{uuid.uuid4().hex}.tmp")
-    out = fs.create(tmp, False)
-    out.write(bytearray(text.encode("utf-8")))
-    out.close()
-    files = context._jvm.org.apache.hadoop.fs.FileContext.getFileContext(
-        final.toUri() if final.toUri().getScheme() else fs.getUri(), context._jsc.hadoopConfiguration())
-    no_overwrite = context._gateway.new_array(getattr(context._jvm.org.apache.hadoop.fs, "Options$Rename"), 0)
-    try:
-        files.rename(fs.makeQualified(tmp), fs.makeQualified(final), no_overwrite)
-    except Py4JJavaError as error:
-        if "FileAlreadyExists" in error.java_exception.getClass().getName():
-            return False
-        raise
-    return True
-
-
-def _read_small_file(spark: SparkSession, path: str) -> str:
-    fs, p = _hadoop_path(spark, path)
-    stream = fs.open(p)
-    try:
-        jvm = spark.sparkContext._jvm
-        return jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
-    finally:
-        stream.close()
-
-
-def _newest_manifest(spark: SparkSession, root: str) -> tuple[int, dict[str, str]]:
-    """Number and entries of the newest manifest under ``root``; 0 if there is none."""
-    fs, folder = _hadoop_path(spark, f"{root}/_manifests")
-    names = [s.getPath().getName() for s in fs.listStatus(folder)] if fs.exists(folder) else []
-    newest = max((n for n in names if n.endswith(".json") and not n.startswith(".")), default=None)
-    if newest is None:
-        return 0, {}
-    tables = json.loads(_read_small_file(spark, f"{root}/_manifests/{newest}"))["tables"]
-    return int(newest[:20]), tables
-
-
-def current_manifest(spark: SparkSession, root: str) -> dict[str, str]:
-    """The newest manifest under ``root``: table name to folder."""
-    return _newest_manifest(spark, root)[1]
-
-
 def new_run_id() -> str:
     """A run id that sorts by time."""
     return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
@@ -128,11 +74,19 @@ def new_run_id() -> str:
 
 def make_current(spark: SparkSession, root: str, written: dict[str, str]) -> None:
     """Make the folders in ``written`` the current versions of their outputs, together."""
-    while True:
-        number, tables = _newest_manifest(spark, root)
-        text = json.dumps({"tables": tables | written}, sort_keys=True)
-        if _create_small_file(spark, f"{root}/_manifests/{number + 1:020d}.json", text):
-            return
+    (spark.createDataFrame(list(written.items()), "name string, folder string").coalesce(1)
+     .write.parquet(f"{root}/{VERSIONS}/run={new_run_id()}"))
+
+
+def current_folders(spark: SparkSession, root: str) -> dict[str, str]:
+    """The folder of the current version of every output under ``root``."""
+    try:
+        rows = spark.read.schema("name string, folder string, run string").parquet(f"{root}/{VERSIONS}")
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return {}
+        raise
+    return dict(rows.groupBy("name").agg(F.max_by("folder", "run")).collect())
 
 
 def write_outputs(writers: dict[str, Callable[[str], object]], root: str,
@@ -159,10 +113,10 @@ def publish_outputs(spark: SparkSession, writers: dict[str, Callable[[str], obje
 
 def current_path(spark: SparkSession, name: str, root: str) -> str:
     """The folder of the current version of output ``name`` under ``root``."""
-    manifest = current_manifest(spark, root)
-    if name not in manifest:
+    folders = current_folders(spark, root)
+    if name not in folders:
         raise KeyError(f"{name} has not been published under {root}")
-    return manifest[name]
+    return folders[name]
 
 
 def publish_tables(spark: SparkSession, tables: dict[str, DataFrame],
@@ -186,7 +140,7 @@ def publish_tables(spark: SparkSession, tables: dict[str, DataFrame],
         return name, path, rows
 
     # The tables are independent jobs; submitting them together lets the
-    # scheduler overlap them. Any failure stops the publish before the manifest.
+    # scheduler overlap them. After any failure none becomes current.
     with ThreadPoolExecutor(max_workers=min(len(tables), max_parallel) or 1) as pool:
         done = list(pool.map(write_and_check, tables))
     make_current(spark, root, {name: path for name, path, _ in done})

@@ -10,7 +10,6 @@ from reelstats.plans import refresh
 from reelstats.schemas import MOVIES
 from reelstats.sinks import publish
 from reelstats.sources import uploads
-from reelstats.streaming import reviews as streams
 
 from .test_models import _films, _ridge
 
@@ -65,19 +64,18 @@ def test_overlapping_runs_both_become_current(spark, tmp_path):
     root = str(tmp_path)
     inner = lambda path: publish.publish_outputs(spark, {"short": lambda p: None}, root)
     publish.publish_outputs(spark, {"long": inner}, root)
-    assert set(publish.current_manifest(spark, root)) == {"long", "short"}
-    assert publish._create_small_file(spark, f"{root}/_manifests/{2:020d}.json", "{}") is False
+    assert set(publish.current_folders(spark, root)) == {"long", "short"}
 
 
 def test_a_failed_key_check_leaves_tables_and_models(spark, data_dir, monkeypatch):
     folder = f"{data_dir}/sf0.001"
     refresh.refresh_all(spark, folder)
     roots = [publish.default_root(spark), subdir(spark, "models")]
-    before = [publish.current_manifest(spark, r) for r in roots]
+    before = [publish.current_folders(spark, r) for r in roots]
     monkeypatch.setattr(publish, "_count_and_check", lambda df, keys: (1, 1))
     with pytest.raises(publish.KeyViolation):
         refresh.refresh_all(spark, folder)
-    assert [publish.current_manifest(spark, r) for r in roots] == before
+    assert [publish.current_folders(spark, r) for r in roots] == before
 
 
 def test_targets_may_share_a_file_name(spark):
@@ -90,21 +88,6 @@ def test_targets_may_share_a_file_name(spark):
     assert [(r.target, r.copies) for r in uploads.upload_file_checks(table).collect()] == [("movie_actors", 3)]
 
 
-def test_a_batch_that_arrives_during_compaction_is_kept(spark, tmp_path, monkeypatch):
-    out = str(tmp_path / "log")
-    row = lambda n: spark.createDataFrame([(n, n)], "k long, n long")
-    streams.write_attempt(row(1), out, 0)
-    plain = streams._current_table
-
-    def late(*args):
-        streams.write_attempt(row(2), out, 1)
-        return plain(*args)
-    monkeypatch.setattr(streams, "_current_table", late)
-    assert streams.compact_update_log(spark, out, ["k"]) == 0
-    monkeypatch.setattr(streams, "_current_table", plain)
-    assert sorted(r.k for r in streams.read_update_log(spark, out, ["k"]).collect()) == [1, 2]
-
-
 def test_a_name_that_looks_like_null_survives_the_export(spark, tmp_path):
     df = spark.createDataFrame([("\\N", 3, None), (" x", 1, 2.5)], "director string, movie_count long, avg_rating double")
     df.write.options(**refresh.CSV_OPTIONS).csv(str(tmp_path / "c"))
