@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -22,10 +23,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelstats.config import table_path
+from reelstats.functions.text import WHITE_SPACE
 
 # How a text is split before byte pairs are merged: contractions, letters, digits, other signs, spaces.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RULES = ("first", "last", "share")
+# Longer runs of white space are cut off before the pattern is applied, which nests with their length.
+LONG_SPACE = re.compile("[" + re.escape(WHITE_SPACE) + "]{1000,}")
 
 
 def load_encoding(path: str) -> tuple[tiktoken.Encoding, np.ndarray]:
@@ -37,6 +41,21 @@ def load_encoding(path: str) -> tuple[tiktoken.Encoding, np.ndarray]:
     return tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={}), sizes
 
 
+def encode(encoding: tiktoken.Encoding, text: str) -> list[int]:
+    """The ids of a text, whatever white space it holds.
+
+    The pattern takes a run of white space as one piece, without its last
+    character if something follows. Long runs are encoded as such pieces directly.
+    """
+    ids, done = [], 0
+    for run in LONG_SPACE.finditer(text):
+        end = run.end() - (run.end() < len(text))
+        ids += encoding.encode_ordinary(text[done: run.start()])
+        ids += encoding._encode_single_piece(text[run.start(): end])
+        done = end
+    return ids + encoding.encode_ordinary(text[done:])
+
+
 def allocate(ends: np.ndarray, section_ends: np.ndarray, rule: str) -> np.ndarray:
     """Tokens of each section, given the bytes at which tokens and sections end.
 
@@ -59,7 +78,7 @@ def _count(path: str, rule: str):
             for row in batch.column("_sections"):
                 parts = row.as_py() or []
                 spans = np.cumsum([len((p or "").encode()) for p in parts], dtype=np.int64)
-                ids = encoding.encode_ordinary("".join(p or "" for p in parts))
+                ids = encode(encoding, "".join(p or "" for p in parts))
                 counts.append(allocate(np.cumsum(sizes[ids]), spans, rule))
                 bounds.append(bounds[-1] + len(parts))
             tokens = pa.ListArray.from_arrays(np.array(bounds, np.int32), pa.array(np.concatenate(counts)))
