@@ -23,11 +23,9 @@ FANOUT = 4
 BATCHES = 8
 
 
-def line_key(line: Column) -> Column:
-    """128-bit hash of a line without outer white space, A-Z as a-z; null if nothing is left."""
-    plain = F.translate(F.btrim(line, F.lit(SPACE)), UPPER, LOWER)
-    return F.when(plain != "", F.struct(F.xxhash64(plain).alias("h1"),
-                                        F.xxhash64(F.lit("line"), plain).alias("h2")))
+def plain_line(line: Column) -> Column:
+    """A line as it is compared: without outer white space, and with A-Z as a-z."""
+    return F.translate(F.btrim(line, F.lit(SPACE)), UPPER, LOWER)
 
 
 class LineRuns:
@@ -92,21 +90,34 @@ def drop_common_lines(documents: DataFrame, least: int = 10) -> DataFrame:
     ident = [F.coalesce(F.col("doc_id").cast("string"), F.lit("")).alias("_id"),
              F.xxhash64("text").alias("_hash")]
     path = fresh_dir(spark, "line_keys")
-    (documents.select(*ident, F.explode(F.array_distinct(F.transform(lines, line_key))).alias("k"))
-     .where("k is not null").select("_id", "_hash", "k.*", F.pmod(F.xxhash64("_id"), F.lit(BATCHES)).alias("batch"))
+    # Strings are told apart by hashing; structs would be compared pair by pair.
+    (documents.select(*ident, F.explode(F.array_distinct(F.transform(lines, plain_line))).alias("line"))
+     .where("line <> ''").select(
+         "_id", "_hash", F.xxhash64("line").alias("h1"), F.xxhash64(F.lit("line"), "line").alias("h2"),
+         F.pmod(F.xxhash64("_id"), F.lit(BATCHES)).alias("batch"))
      .write.partitionBy("batch").parquet(path))
     keys = spark.read.schema("_id string, _hash long, h1 long, h2 long, batch int").parquet(path)
     runs = LineRuns(spark, least)
     for batch in range(BATCHES):
         runs.add(keys.where(F.col("batch") == batch))
+    # Within one document 64 bits tell lines apart. Its common lines are dealt into
+    # cells, few enough to fill quickly and small enough to search quickly.
+    cells = F.ceil(F.sqrt(F.size("common") / 10)).cast("int")
     found = (keys.join(runs.finish(), KEY).groupBy("_id", "_hash")
-             .agg(F.collect_set(F.struct(*KEY)).alias("_common")))
-    stay = F.when(F.col("_common").isNull(), lines).otherwise(F.filter(
-        lines, lambda line: ~F.coalesce(F.array_contains(F.col("_common"), line_key(line)), F.lit(False))))
-    return (documents.select("*", *ident).join(found, ["_id", "_hash"], "left")
-            .withColumn("_stay", stay).withColumn("n_lines", F.size(lines).cast("long"))
-            .withColumn("n_dropped", (F.size(lines) - F.size("_stay")).cast("long"))
-            .withColumn("text", F.array_join("_stay", "\n")).drop("_id", "_hash", "_common", "_stay"))
+             .agg(F.collect_set("h1").alias("common")).withColumn("n", cells)
+             .select("_id", "_hash", F.transform(F.sequence(F.lit(0), F.col("n") - 1), lambda i: F.filter(
+                 "common", lambda h: F.pmod(h, "n") == i)).alias("_cells")))
+
+    def rare(line: Column) -> Column:
+        plain = plain_line(line)
+        cell = F.get(F.col("_cells"), F.pmod(F.xxhash64(plain), F.size("_cells")).cast("int"))
+        return (plain == "") | ~F.array_contains(cell, F.xxhash64(plain))
+    stay = F.when(F.col("_cells").isNull(), lines).otherwise(F.filter(lines, rare))
+    kept = [c for c in documents.columns if c.lower() not in ("text", "n_lines", "n_dropped")]
+    whole = documents.select(F.struct(*kept).alias("_row"), "text", *ident).join(found, ["_id", "_hash"], "left")
+    return (whole.select("_row", stay.alias("_stay"), F.size(lines).cast("long").alias("_lines"))
+            .select("_row.*", F.array_join("_stay", "\n").alias("text"), F.col("_lines").alias("n_lines"),
+                    (F.col("_lines") - F.size("_stay")).alias("n_dropped")))
 
 
 def document_lines(spark: SparkSession, root: str) -> DataFrame:

@@ -1,4 +1,5 @@
 import random
+import time
 from collections import Counter
 
 from reelstats.llm import line_runs
@@ -30,3 +31,17 @@ def test_repeated_rows_and_empty_table(spark):
     assert line_runs.drop_common_lines(documents(spark, [])).count() == 0
     rows = line_runs.drop_common_lines(documents(spark, ["same\nrow"] * 12, ids=[None] * 12)).collect()
     assert len(rows) == 12 and {(r.text, r.n_dropped) for r in rows} == {("", 2)}
+
+
+def test_other_columns_stay(spark):
+    df = documents(spark, ["a\nb"] * 12).selectExpr("*", "1 AS _id", "2 AS _hash", "3 AS _cells", "4 AS _stay", "5 AS _row", "6 AS _lines")
+    row = line_runs.drop_common_lines(df).first()
+    assert (row._id, row._hash, row._cells, row._stay, row._row, row._lines, row.text, row.n_dropped) == (1, 2, 3, 4, 5, 6, "", 2)
+
+
+def test_documents_of_many_common_lines(spark):
+    text = "\n".join(f"line {i}" for i in range(50_000))
+    began = time.time()
+    rows = line_runs.drop_common_lines(documents(spark, [text + f"\nown {i}" for i in range(12)])).collect()
+    assert {(r.n_dropped, r.text) for r in rows} == {(50_000, f"own {i}") for i in range(12)}
+    assert time.time() - began < 120
