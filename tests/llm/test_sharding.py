@@ -16,6 +16,21 @@ def test_slots_are_gapless_and_growth_moves_rows_into_the_new_shard_only(spark,
     assert {r.grown_shard for r in moved} == {8} and abs(len(moved) - 1000) < 150
 
 
+def test_shards_equal_a_plain_walk(spark):
+    """Draw each key's jumps one after the other until one passes the last shard."""
+    rows = spark.range(300).selectExpr("id", "explode(sequence(0L, 40L)) AS b").selectExpr("id", "b", "xxhash64(id, b) AS h").collect()
+    draws = {(r.id, r.b): (((r.h % 2 ** 64) >> 11) + 1) / 2 ** 53 for r in rows}
+
+    def walk(key, shards):
+        here, there = 0, 0
+        while there < shards:
+            here, there = there, int((there + 1) / draws[key, there])
+        return here
+    for shards in (1, 2, 8, 41):
+        found = spark.range(300).select("id", sharding.jump_shard(sharding.F.col("id"), shards).alias("shard")).collect()
+        assert {r.id: r.shard for r in found} == {k: walk(k, shards) for k in range(300)}
+
+
 def test_long_walks_end_below_the_number_of_shards(spark):
     found = spark.range(2000).select(sharding.jump_shard(sharding.F.col("id"), 1000).alias("a"),
                                      sharding.jump_shard(sharding.F.col("id"), 1001).alias("b"),
