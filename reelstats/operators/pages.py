@@ -1,4 +1,4 @@
-"""What film, genre and ranking pages show: keywords, film profiles and the top list."""
+"""What film, genre and ranking pages show: keywords, film profiles, the top list and drill-down counts."""
 
 from __future__ import annotations
 
@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelstats.config import fresh_dir
-from reelstats.functions import in_rating_range, trimmed_or_null, utrim
+from reelstats.functions import exact_mean_aggs, in_rating_range, mean_half_even, trimmed_or_null, utrim
 from reelstats.functions.ids import small_positions
-from reelstats.functions.sqltext import trimmed_or_null_sql
+from reelstats.functions.sqltext import exact_sum_sql, in_range_sql, mean2_sql, trimmed_or_null_sql
 from reelstats.operators.quality import RATED_MOVIES_SQL
 
 
@@ -142,3 +142,43 @@ SELECT row_number() OVER (ORDER BY weighted_rating DESC, rating_count DESC, movi
        movie_id, movie_name, rating, rating_count, weighted_rating
 FROM weighted ORDER BY position LIMIT 250
 """
+
+
+def catalogue_cube(movies: DataFrame, genres: DataFrame) -> DataFrame:
+    """(genre, country, decade, movie_count, avg_rating) of rated films, with every subtotal.
+
+    A column that is left out is null. Each film lists its distinct genres and
+    countries and adds "all" to each, so it counts once in every row, and one
+    aggregation gives all levels.
+    """
+    tags = (genres.select("movie_id", trimmed_or_null("genre").alias("genre"))
+            .groupBy("movie_id").agg(F.collect_set("genre").alias("genres")))
+    every = F.array(F.lit(None).cast("string"))
+    countries = F.array_distinct(F.filter(F.transform(F.split("country", "/"), trimmed_or_null), lambda c: c.isNotNull()))
+    decade = (F.floor(F.col("year") / 10) * 10).cast("int")
+    films = movies.where(in_rating_range("rating")).join(tags, "movie_id", "left").select(
+        "rating", F.concat(F.coalesce("genres", F.array().cast("array<string>")), every).alias("genres"),
+        F.concat(F.coalesce(countries, F.array().cast("array<string>")), every).alias("countries"),
+        F.array_distinct(F.array(decade, F.lit(None).cast("int"))).alias("decades"))
+    return (films.select("rating", "countries", "decades", F.explode("genres").alias("genre"))
+            .select("rating", "genre", "decades", F.explode("countries").alias("country"))
+            .select("rating", "genre", "country", F.explode("decades").alias("decade"))
+            .groupBy("genre", "country", "decade").agg(*exact_mean_aggs("rating"))
+            .select("genre", "country", "decade", F.col("_n").alias("movie_count"),
+                    mean_half_even("_sum", "_n").alias("avg_rating")))
+
+
+CATALOGUE_CUBE_SQL = f"""
+WITH films AS (SELECT movie_id, rating, CAST(floor(year / 10.0) * 10 AS INTEGER) AS decade, country FROM movies
+               WHERE {in_range_sql('rating')}),
+     g AS (SELECT DISTINCT movie_id, {trimmed_or_null_sql('genre')} AS genre, 1 AS by_genre FROM movie_genres
+           WHERE {trimmed_or_null_sql('genre')} IS NOT NULL
+           UNION ALL SELECT movie_id, NULL, 0 FROM films),
+     c AS (SELECT DISTINCT movie_id, {trimmed_or_null_sql('part')} AS country, 1 AS by_country
+           FROM (SELECT movie_id, unnest(string_split(country, '/')) AS part FROM films)
+           WHERE {trimmed_or_null_sql('part')} IS NOT NULL
+           UNION ALL SELECT movie_id, NULL, 0 FROM films),
+     d AS (SELECT movie_id, decade FROM films WHERE decade IS NOT NULL UNION ALL SELECT movie_id, NULL FROM films)
+SELECT genre, c.country, d.decade, count(*) AS movie_count, {mean2_sql(exact_sum_sql('rating'), 'count(*)')} AS avg_rating
+FROM films JOIN g USING (movie_id) JOIN c USING (movie_id) JOIN d USING (movie_id) GROUP BY 1, 2, 3
+"""

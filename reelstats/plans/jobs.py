@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from reelstats.config import fresh_dir, shared_dir, subdir
 from reelstats.functions.ids import small_positions, with_positions
 from reelstats.operators import (approx, audience, dump_reports, networks, pages, prediction, quality,
-                                 reports, reviews, segmentation, tuning)
+                                 reports, reviews, search, segmentation, tuning)
 from reelstats.plans import append, refresh
 from reelstats.schemas import RESULTS, conform
 from reelstats.sinks.publish import (current_folders, default_root, make_current, publish_outputs,
@@ -194,6 +194,17 @@ def film_profiles(spark: SparkSession, root: str) -> DataFrame:
     return publish_table(spark, "film_profiles", profiles, ["movie_id"])
 
 
+def film_search_index(spark: SparkSession, root: str) -> DataFrame:
+    """For every word, the films it finds and how strongly; published as film_search_index."""
+    index = search.film_search_index(cat.movies(spark, root), cat.movie_actors(spark, root))
+    return publish_table(spark, "film_search_index", index, ["word", "movie_id"])
+
+
+def catalogue_cube(spark: SparkSession, root: str) -> DataFrame:
+    """Film counts and mean ratings by genre, country and decade, with every subtotal."""
+    return pages.catalogue_cube(cat.movies(spark, root), cat.movie_genres(spark, root))
+
+
 def top_rated_films(spark: SparkSession, root: str) -> DataFrame:
     """The 250 best films by rating, weighted by the votes behind it."""
     return pages.top_rated_films(cat.movies(spark, root))
