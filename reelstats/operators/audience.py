@@ -1,4 +1,4 @@
-"""What reviewers' scores say once their habits are known: adjusted scores and recommendations."""
+"""What is known from reviewers' scores: score histories, adjusted scores and recommendations."""
 
 from __future__ import annotations
 
@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelstats.config import fresh_dir, shared_dir
-from reelstats.functions import exact_sum, in_rating_range, utrim
+from reelstats.functions import exact_sum, exact_value, in_rating_range, utrim
 from reelstats.functions.ids import with_positions
+from reelstats.functions.sqltext import in_range_sql, trimmed_or_null_sql
 from reelstats.operators.solver import solve_shared
 
 # Squared offsets weigh as much as so many reviews.
@@ -31,6 +32,65 @@ def scored_reviews(movies: DataFrame, reviews: DataFrame) -> DataFrame:
             .join(movies.select("movie_id").distinct(), "movie_id", "left_semi"))
 
 
+def _known_before(scores: DataFrame, key: str, prefix: str) -> DataFrame:
+    """Add number and mean of the ``key``'s scores of strictly earlier moments.
+
+    Earlier days are added up per day, and only the scores of one day are put in
+    order together, so a film with a large part of all reviews is dealt to many tasks.
+    """
+    days = scores.groupBy(key, "day").agg(F.count(F.lit(1)).alias("n"), F.sum("exact").alias("total"))
+    earlier_days = Window.partitionBy(key).orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    same_day = Window.partitionBy(key, "day").orderBy("moment").rangeBetween(Window.unboundedPreceding, -1)
+    before = days.select(key, "day", *[F.coalesce(F.sum(c).over(earlier_days), F.lit(0)).alias(f"{c}_before")
+                                       for c in ("n", "total")])
+    n = F.col("n_before") + F.col("n_today")
+    total = F.col("total_before") + F.coalesce("total_today", F.lit(0))
+    return (scores.withColumns({"n_today": F.count(F.lit(1)).over(same_day), "total_today": F.sum("exact").over(same_day)})
+            .join(before, [key, "day"])
+            .withColumns({f"{prefix}_reviews_before": n, f"{prefix}_avg_before": F.when(n > 0, total.cast("double") / n)})
+            .drop("n_today", "total_today", "n_before", "total_before"))
+
+
+def score_history_features(movies: DataFrame, reviews: DataFrame) -> DataFrame:
+    """Each valid score with what was known of its film and reviewer before it was posted.
+
+    Of reviews scraped more than once the one with the smallest id counts. Reviews posted at
+    the same moment don't see each other.
+    """
+    valid = reviews.where(in_rating_range("user_rating") & F.col("review_time").isNotNull() & (utrim("user_name") != ""))
+    text = [F.xxhash64("review_content").alias("h1"), F.xxhash64(F.lit("text"), "review_content").alias("h2"),
+            F.col("review_content").isNull().alias("h3")]
+    scores = (valid.groupBy("movie_id", "user_name", "user_rating", "review_time", *text).agg(F.min("id").alias("id"))
+              .join(movies.select("movie_id").distinct(), "movie_id", "left_semi")
+              .select("id", "movie_id", "user_name", "user_rating", exact_value("user_rating").alias("exact"),
+                      F.unix_micros("review_time").alias("moment"), F.unix_date(F.to_date("review_time")).alias("day")))
+    known = _known_before(_known_before(scores, "movie_id", "film"), "user_name", "user")
+    return known.select("id", "movie_id", "user_name", "user_rating", "film_reviews_before", "film_avg_before",
+                        "user_reviews_before", "user_avg_before")
+
+
+_EARLIER_SQL = "ORDER BY review_time RANGE BETWEEN UNBOUNDED PRECEDING AND INTERVAL 1 MICROSECOND PRECEDING"
+
+
+def _mean_sql(window: str) -> str:
+    total = f"sum(CAST(user_rating AS DECIMAL(28,6))) OVER {window}"
+    return f"CAST({total} AS DOUBLE) / nullif(count(*) OVER {window}, 0)"
+
+
+SCORE_HISTORY_FEATURES_SQL = f"""
+WITH counting AS (
+  SELECT min(id) AS id, movie_id, user_name, user_rating, review_time FROM movie_reviews
+  WHERE {in_range_sql('user_rating')} AND review_time IS NOT NULL AND {trimmed_or_null_sql('user_name')} IS NOT NULL
+    AND movie_id IN (SELECT movie_id FROM movies)
+  GROUP BY movie_id, user_name, user_rating, review_time, review_content)
+SELECT id, movie_id, user_name, user_rating,
+       count(*) OVER film AS film_reviews_before, {_mean_sql('film')} AS film_avg_before,
+       count(*) OVER reviewer AS user_reviews_before, {_mean_sql('reviewer')} AS user_avg_before
+FROM counting
+WINDOW film AS (PARTITION BY movie_id {_EARLIER_SQL}), reviewer AS (PARTITION BY user_name {_EARLIER_SQL})
+"""
+
+
 def adjusted_film_scores(movies: DataFrame, reviews: DataFrame) -> DataFrame:
     """(movie_id, reviews, avg_user_rating, adjusted_score) of every film with a valid score.
 

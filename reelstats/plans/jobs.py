@@ -171,6 +171,12 @@ def adjusted_film_scores(spark: SparkSession, root: str) -> DataFrame:
     return audience.adjusted_film_scores(cat.movies(spark, root), cat.movie_reviews(spark, root))
 
 
+def score_history_features(spark: SparkSession, root: str) -> DataFrame:
+    """Every valid score with its film's and reviewer's scores so far; published under this name."""
+    features = audience.score_history_features(cat.movies(spark, root), cat.movie_reviews(spark, root))
+    return publish_table(spark, "score_history_features", features, ["id"])
+
+
 def film_recommendations(spark: SparkSession, root: str) -> DataFrame:
     """Ten unseen films for every reviewer; the reviewer and film vectors are published."""
     reviewers, films, seen = audience.taste_vectors(cat.movies(spark, root), cat.movie_reviews(spark, root))
