@@ -74,8 +74,9 @@ def new_run_id() -> str:
 
 def make_current(spark: SparkSession, root: str, written: dict[str, str]) -> None:
     """Make the folders in ``written`` the current versions of their outputs, together."""
-    (spark.createDataFrame(list(written.items()), "name string, folder string").coalesce(1)
-     .write.parquet(f"{root}/{VERSIONS}/run={new_run_id()}"))
+    rows = F.array(*[F.struct(F.lit(name).alias("name"), F.lit(folder).alias("folder"))
+                     for name, folder in written.items()])
+    spark.range(0, 1, 1, 1).select(F.inline(rows)).write.parquet(f"{root}/{VERSIONS}/run={new_run_id()}")
 
 
 def current_folders(spark: SparkSession, root: str) -> dict[str, str]:
@@ -86,7 +87,8 @@ def current_folders(spark: SparkSession, root: str) -> dict[str, str]:
         if error.getCondition() == "PATH_NOT_FOUND":
             return {}
         raise
-    return dict(rows.groupBy("name").agg(F.max_by("folder", "run")).collect())
+    # A call adds a few rows, so one task reads them all without a shuffle.
+    return dict(rows.coalesce(1).groupBy("name").agg(F.max_by("folder", "run")).collect())
 
 
 def write_outputs(writers: dict[str, Callable[[str], object]], root: str,
