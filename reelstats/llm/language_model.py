@@ -15,6 +15,11 @@ corpus is cut into blocks; each block asks for the counts of its own distinct
 n-grams, which are added up over all blocks in buckets of their hashes, and
 gets back the part of the automaton that its texts can reach. One pass from
 left to right then adds up the logarithms.
+
+Requests are most of what is moved. A bucket is named by an n-gram hash's first
+bits, so only the next ``KEY_BYTES`` bytes are sent, as differences of sorted
+keys. A bucket has about ``BUCKET_KEYS`` of them at any size of the corpus, which
+leaves an n-gram a chance of about one in a million to share its count with another.
 """
 
 from __future__ import annotations
@@ -35,10 +40,54 @@ SHARE = 0.2
 DISCOUNT = 0.5
 BLOCK_BYTES = 1 << 22
 BUCKET_KEYS = 1_000_000
+KEY_BYTES = 5
 BEGIN, END = np.uint64(0x1B873593CC9E2D51), np.uint64(0x52DCE729AB2C3B4D)
 BLOCKS = "block long, doc_ids array<long>, held_out array<boolean>, sizes array<long>, words binary, codes binary"
 
 
+def _pack(values: np.ndarray, cuts: np.ndarray, width: int) -> pa.Array:
+    """A binary cell of ``width`` bytes a value for each run between ``cuts``.
+
+    A cell has the lowest bytes of all its values first, then the next ones:
+    bytes that are nearly always 0 or 1 stand together and compress well.
+    """
+    sizes = np.diff(cuts)
+    at = np.arange(len(values)) + np.repeat(cuts[:-1] * (width - 1), sizes)
+    step = np.repeat(sizes, sizes)
+    out = np.empty(width * len(values), np.uint8)
+    for byte in np.ascontiguousarray(values, "<u8").view(np.uint8).reshape(-1, 8).T[:width]:
+        out[at] = byte
+        at += step
+    return pa.Array.from_buffers(pa.binary(), len(sizes), [
+        None, pa.py_buffer((cuts * width).astype(np.int32)), pa.py_buffer(out)])
+
+
+def _unpack(cells: pa.Array | pa.ChunkedArray, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """All values of packed cells in a row, and the cuts between the cells."""
+    cells = cells.cast(pa.large_binary())
+    if isinstance(cells, pa.ChunkedArray):
+        cells = cells.combine_chunks()
+    _, where, body = cells.buffers()
+    offsets = np.frombuffer(where, np.int64)[cells.offset: cells.offset + len(cells) + 1]
+    data = np.frombuffer(body, np.uint8)[offsets[0]: offsets[-1]]
+    cuts = (offsets - offsets[0]) // width
+    sizes = np.diff(cuts)
+    at = np.arange(cuts[-1]) + np.repeat(cuts[:-1] * (width - 1), sizes)
+    step = np.repeat(sizes, sizes)
+    out = np.zeros((cuts[-1], 8), np.uint8)
+    for byte in range(width):
+        out[:, byte] = data[at]
+        at += step
+    return out.view("<u8").reshape(-1), cuts
+
+
+def _places(keys: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray]:
+    """Each n-gram's bucket, and its key there, which keeps the bit that tells single words."""
+    one = np.uint64(1)
+    inner = (keys << np.uint64(bits)) >> np.uint64(65 - 8 * KEY_BYTES)
+    return (keys >> np.uint64(64 - bits)).astype(np.int64), inner << one | keys & one
+
+
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Blocks of whole texts, with their words as places in the block's own vocabulary."""
     hasher, block = WordHasher(), TaskContext.get().partitionId() << 32
@@ -52,15 +101,24 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_pylist([{
                 "block": block, "doc_ids": batch.column("doc_id").slice(low, high - low).to_pylist(),
                 "held_out": batch.column("held_out").slice(low, high - low).to_pylist(), "sizes": np.diff(bounds),
-                "words": words.tobytes(), "codes": codes.astype(np.uint32).tobytes()}], schema=schema)
+                "words": words.tobytes(), "codes": _squeeze(codes)}], schema=schema)
             block += 1
 
 
+def _squeeze(codes: np.ndarray) -> bytes:
+    return pa.compress(np.ascontiguousarray(codes.astype("<u4").view(np.uint8).reshape(-1, 4).T), "zstd", asbytes=True)
+
+
+def _expand(data: pa.Buffer, size: int) -> np.ndarray:
+    planes = np.frombuffer(pa.decompress(data, 4 * size, "zstd"), np.uint8).reshape(4, -1)
+    return np.ascontiguousarray(planes.T).view("<u4").reshape(-1)
+
+
 def _sequence(cell: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """All texts of a block in a row as BEGIN words END; place of each BEGIN; sizes with END."""
     words = np.frombuffer(cell["words"].as_buffer(), np.uint64)
-    codes = np.frombuffer(cell["codes"].as_buffer(), np.uint32)
     sizes = cell["sizes"].values.to_numpy()
+    codes = _expand(cell["codes"].as_buffer(), int(sizes.sum()))
     ends = np.cumsum(sizes + 2)
     out = np.zeros(int(ends[-1]), np.uint64)
     inner = np.ones(len(out), bool)
@@ -101,30 +159,36 @@ def _ask(order: int, bits: int):
             for gram in grams:  # one length at a time, which needs less memory; 0 is in several
                 some, n = np.unique(gram[train], return_counts=True)
                 counts[np.searchsorted(keys, some)] += n.astype(np.uint32)
-            cuts = np.searchsorted(keys >> np.uint64(64 - bits), np.arange((1 << bits) + 1))
-            parts = [(b, i, j) for b, (i, j) in enumerate(zip(cuts[:-1], cuts[1:], strict=True)) if i < j]
+            bucket, inner = _places(keys, bits)
+            first = np.flatnonzero(np.diff(bucket, prepend=-1))
+            inner[1:] -= inner[:-1].copy()
+            inner[first] = _places(keys[first], bits)[1]
+            cuts = np.append(first, len(keys))
             yield pa.RecordBatch.from_arrays(
-                [pa.array([b for b, _, _ in parts], pa.int32()), pa.array([cell["block"].as_py()] * len(parts), pa.int64()),
-                 pa.array([keys[i:j].tobytes() for _, i, j in parts], pa.binary()),
-                 pa.array([counts[i:j].tobytes() for _, i, j in parts], pa.binary())],
-                ["bucket", "block", "keys", "counts"])
+                [pa.array(bucket[first], pa.int32()), pa.array(np.full(len(first), cell["block"].as_py())),
+                 _pack(inner, cuts, KEY_BYTES), _pack(counts, cuts, 4)], ["bucket", "block", "keys", "counts"])
     return run
 
 
-def _answer(table: pa.Table) -> pa.Table:
+def _answer(bits: int):
     """Total counts of a bucket's n-grams, for each block in the order in which it asked."""
-    asked = [np.frombuffer(x.as_buffer(), np.uint64) for x in table["keys"]]
-    keys, code = np.unique(np.concatenate(asked), return_inverse=True)
-    counts = np.concatenate([np.frombuffer(x.as_buffer(), np.uint32) for x in table["counts"]])
-    total = np.bincount(code, counts, len(keys)).astype(np.int64)
-    words = total[(keys & np.uint64(1) == 1) & (keys != BEGIN | np.uint64(1))]
-    ends = np.cumsum([len(x) for x in asked])
-    known, tokens = [0] * len(asked), [0] * len(asked)
-    known[0], tokens[0] = int((words > 0).sum()), int(words.sum())
-    return pa.table({
-        "block": table["block"], "bucket": table["bucket"],
-        "totals": pa.array([total[code[e - len(x): e]].tobytes() for e, x in zip(ends, asked, strict=True)], pa.binary()),
-        "known": pa.array(known, pa.int64()), "tokens": pa.array(tokens, pa.int64())})
+    begin_bucket, begin = (int(x[0]) for x in _places(np.array([BEGIN | np.uint64(1)]), bits))
+
+    def run(table: pa.Table) -> pa.Table:
+        steps, cuts = _unpack(table["keys"], KEY_BYTES)
+        asked = np.cumsum(steps)
+        asked -= np.repeat(asked[cuts[:-1]] - steps[cuts[:-1]], np.diff(cuts))
+        asked &= np.uint64((1 << 8 * KEY_BYTES) - 1)
+        keys, code = np.unique(asked, return_inverse=True)
+        total = np.bincount(code, _unpack(table["counts"], 4)[0], len(keys)).astype(np.int64)
+        single = keys & np.uint64(1) == 1
+        if table["bucket"][0].as_py() == begin_bucket:
+            single &= keys != begin
+        known, tokens = np.zeros((2, len(table)), np.int64)
+        known[0], tokens[0] = (total[single] > 0).sum(), total[single].sum()
+        return pa.table({"block": table["block"], "bucket": table["bucket"], "totals": _pack(total[code], cuts, 8),
+                         "known": known, "tokens": tokens})
+    return run
 
 
 def log_probabilities(counts: list[np.ndarray], contexts: list[np.ndarray], tokens: int, known: int) -> np.ndarray:
@@ -145,7 +209,7 @@ def _traverse(order: int, tokens: int, known: int):
             words, begins, sizes = _sequence(cell)
             grams = _grams(words, begins, order)
             code = np.unique(np.concatenate(grams), return_inverse=True)[1].reshape(order, -1)
-            totals = np.frombuffer(b"".join(x["totals"].as_buffer() for x in cell["answers"]), np.int64)
+            totals = _unpack(cell["answers"].values.field("totals"), 8)[0].astype(np.int64)
             counts = np.where(np.stack(grams) > 0, totals[code], -1)
             # A state's count is that of the shorter n-gram one place before.
             states = np.concatenate([np.zeros((1, len(words)), np.int64), np.roll(counts[:-1], 1, axis=1)])
@@ -182,7 +246,7 @@ def score_documents(documents: DataFrame, held_out: Column, order: int = ORDER)
     size = blocks.select(F.sum(F.aggregate("sizes", F.lit(0).cast("long"), lambda a, b: a + b))).first()[0] or 0
     bits = max(1, (order * size // BUCKET_KEYS).bit_length())
     (blocks.mapInArrow(_ask(order, bits), "bucket int, block long, keys binary, counts binary")
-     .groupBy("bucket").applyInArrow(_answer, "block long, bucket int, totals binary, known long, tokens long")
+     .groupBy("bucket").applyInArrow(_answer(bits), "block long, bucket int, totals binary, known long, tokens long")
      .write.option("compression", "zstd").parquet(f"{where}/answers"))
     answers = spark.read.parquet(f"{where}/answers")
     known, tokens = answers.select(F.coalesce(F.sum("known"), F.lit(0)), F.coalesce(F.sum("tokens"), F.lit(0))).first()

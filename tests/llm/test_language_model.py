@@ -63,11 +63,24 @@ def test_probabilities_of_a_context_add_up_to_one():
 
 
 def test_totals_pass_32_bits():
-    key, count = np.array([7], np.uint64).tobytes(), np.array([3_000_000_000], np.uint32).tobytes()
-    got = lm._answer(pa.table({"block": [0, 1], "bucket": [0, 0], "keys": [key] * 2, "counts": [count] * 2}))
-    assert [np.frombuffer(t, np.int64).tolist() for t in got["totals"].to_pylist()] == [[6_000_000_000]] * 2
+    cuts = np.array([0, 1, 2])
+    got = lm._answer(1)(pa.table({"block": [0, 1], "bucket": [0, 0], "keys": lm._pack(np.array([7, 7]), cuts, lm.KEY_BYTES),
+                                  "counts": lm._pack(np.array([3_000_000_000] * 2), cuts, 4)}))
+    assert lm._unpack(got["totals"], 8)[0].tolist() == [6_000_000_000] * 2
     assert sum(got["tokens"].to_pylist()) == 6_000_000_000
 
 
+@pytest.mark.parametrize("width", [4, 5, 8])
+def test_packed_cells_come_back(width):
+    rng = np.random.default_rng(3)
+    values = rng.integers(0, 1 << (8 * width - 1), 1000, np.uint64)
+    cuts = np.array([0, 1, 1, 400, 1000])
+    cells = lm._pack(values, cuts, width)
+    for some in (cells, pa.chunked_array([cells[:2], cells[2:]])):
+        got, where = lm._unpack(some, width)
+        assert (got == values).all() and (where == cuts).all()
+    assert (lm._unpack(cells[3:], width)[0] == values[400:]).all()
+
+
 def test_empty_table(spark):
     assert lm.score_documents(documents(spark, []), F.lit(None).cast("boolean")).count() == 0
