@@ -170,8 +170,8 @@ def _ask(order: int, bits: int):
     return run
 
 
-def _answer(bits: int):
-    """Total counts of a bucket's n-grams, for each block in the order in which it asked."""
+def _answer(bits: int, width: int):
+    """Total counts of a bucket's n-grams in ``width`` bytes each, for each block in the order in which it asked."""
     begin_bucket, begin = (int(x[0]) for x in _places(np.array([BEGIN | np.uint64(1)]), bits))
 
     def run(table: pa.Table) -> pa.Table:
@@ -186,7 +186,7 @@ def _answer(bits: int):
             single &= keys != begin
         known, tokens = np.zeros((2, len(table)), np.int64)
         known[0], tokens[0] = (total[single] > 0).sum(), total[single].sum()
-        return pa.table({"block": table["block"], "bucket": table["bucket"], "totals": _pack(total[code], cuts, 8),
+        return pa.table({"block": table["block"], "bucket": table["bucket"], "totals": _pack(total[code], cuts, width),
                          "known": known, "tokens": tokens})
     return run
 
@@ -203,24 +203,29 @@ def log_probabilities(counts: list[np.ndarray], contexts: list[np.ndarray], toke
     return np.log10(p)
 
 
-def _traverse(order: int, tokens: int, known: int):
+def _traverse(order: int, width: int, tokens: int, known: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for cell in _cells(batches):
             words, begins, sizes = _sequence(cell)
-            grams = _grams(words, begins, order)
-            code = np.unique(np.concatenate(grams), return_inverse=True)[1].reshape(order, -1)
-            totals = _unpack(cell["answers"].values.field("totals"), 8)[0].astype(np.int64)
-            counts = np.where(np.stack(grams) > 0, totals[code], -1)
-            # A state's count is that of the shorter n-gram one place before.
-            states = np.concatenate([np.zeros((1, len(words)), np.int64), np.roll(counts[:-1], 1, axis=1)])
             inner = np.ones(len(words), bool)
             inner[begins] = False
+            grams = _grams(words, begins, order)
+            keys = np.unique(np.concatenate(grams))
+            totals = _unpack(cell["answers"].values.field("totals"), width)[0].view(np.int64)
+            arcs, states = [], [np.zeros(inner.sum(), np.int64)]
+            while grams:  # one length at a time, which needs less memory
+                gram = grams.pop(0)
+                counts = np.where(gram > 0, totals[np.searchsorted(keys, gram)], -1)
+                arcs.append(counts[inner])
+                if grams:  # a state's count is that of the shorter n-gram one place before
+                    states.append(np.roll(counts, 1)[inner])
+            del keys, totals, gram, counts
             first = np.concatenate([[0], np.cumsum(sizes)[:-1]])
-            ours = log_probabilities(list(counts[:, inner]), list(states[:, inner]), tokens, known)
-            plain = np.log10((counts[0, inner] + 0.5) / (tokens + 0.5 * (known + 1)))
+            ours = log_probabilities(arcs, states, tokens, known)
+            plain = np.log10((arcs[0] + 0.5) / (tokens + 0.5 * (known + 1)))
             yield pa.RecordBatch.from_arrays(
                 [cell["doc_ids"].values, cell["held_out"].values, pa.array(sizes),
-                 pa.array(np.add.reduceat((counts[0, inner] > 0).astype(np.int64), first)),
+                 pa.array(np.add.reduceat((arcs[0] > 0).astype(np.int64), first)),
                  pa.array(np.full(len(sizes), tokens)), pa.array(np.add.reduceat(plain, first)),
                  pa.array(np.add.reduceat(ours, first))],
                 ["doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
@@ -243,17 +248,18 @@ def score_documents(documents: DataFrame, held_out: Column, order: int = ORDER)
                       F.coalesce(held_out, F.lit(False)).alias("held_out"))
      .mapInArrow(_blocks, BLOCKS).write.option("compression", "zstd").parquet(f"{where}/blocks"))
     blocks = spark.read.parquet(f"{where}/blocks")
-    size = blocks.select(F.sum(F.aggregate("sizes", F.lit(0).cast("long"), lambda a, b: a + b))).first()[0] or 0
+    size = blocks.select(F.sum(F.aggregate("sizes", F.lit(0).cast("long"), lambda a, b: a + b + 2))).first()[0] or 0
+    width = (size.bit_length() + 7) // 8 or 1  # no n-gram is found more often than there are words and ends
     bits = max(1, (order * size // BUCKET_KEYS).bit_length())
     (blocks.mapInArrow(_ask(order, bits), "bucket int, block long, keys binary, counts binary")
-     .groupBy("bucket").applyInArrow(_answer(bits), "block long, bucket int, totals binary, known long, tokens long")
+     .groupBy("bucket").applyInArrow(_answer(bits, width), "block long, bucket int, totals binary, known long, tokens long")
      .write.option("compression", "zstd").parquet(f"{where}/answers"))
     answers = spark.read.parquet(f"{where}/answers")
     known, tokens = answers.select(F.coalesce(F.sum("known"), F.lit(0)), F.coalesce(F.sum("tokens"), F.lit(0))).first()
     sorted_answers = answers.groupBy("block").agg(
         F.sort_array(F.collect_list(F.struct("bucket", "totals"))).alias("answers"))
     return blocks.join(sorted_answers, "block").mapInArrow(
-        _traverse(order, tokens, known), "doc_id long, held_out boolean, n_tokens long, n_known long, "
+        _traverse(order, width, tokens, known), "doc_id long, held_out boolean, n_tokens long, n_known long, "
         "train_tokens long, base_score double, score double")
 
 

@@ -64,9 +64,9 @@ def test_probabilities_of_a_context_add_up_to_one():
 
 def test_totals_pass_32_bits():
     cuts = np.array([0, 1, 2])
-    got = lm._answer(1)(pa.table({"block": [0, 1], "bucket": [0, 0], "keys": lm._pack(np.array([7, 7]), cuts, lm.KEY_BYTES),
+    got = lm._answer(1, 5)(pa.table({"block": [0, 1], "bucket": [0, 0], "keys": lm._pack(np.array([7, 7]), cuts, lm.KEY_BYTES),
                                   "counts": lm._pack(np.array([3_000_000_000] * 2), cuts, 4)}))
-    assert lm._unpack(got["totals"], 8)[0].tolist() == [6_000_000_000] * 2
+    assert lm._unpack(got["totals"], 5)[0].tolist() == [6_000_000_000] * 2
     assert sum(got["tokens"].to_pylist()) == 6_000_000_000
 
 
