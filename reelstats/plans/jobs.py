@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 
 from reelstats.config import fresh_dir, shared_dir, subdir
 from reelstats.functions.ids import small_positions, with_positions
-from reelstats.operators import (approx, audience, dump_reports, networks, pages, prediction, quality,
-                                 reports, reviews, search, segmentation, tuning)
+from reelstats.operators import (approx, audience, copies, dump_reports, networks, pages, prediction, quality,
+                                 reports, reviews, search, segmentation, sentiment, tuning)
 from reelstats.plans import append, refresh
 from reelstats.schemas import RESULTS, conform
 from reelstats.sinks.publish import (current_folders, default_root, make_current, publish_outputs,
@@ -186,6 +186,13 @@ def film_recommendations(spark: SparkSession, root: str) -> DataFrame:
                                       read_published(spark, "film_vectors"), seen)
 
 
+def unscored_review_sentiment(spark: SparkSession, root: str) -> DataFrame:
+    """Whether reviews without a valid score are favourable; the word weights are published."""
+    scored = cat.movie_reviews(spark, root)
+    weights = publish_table(spark, "sentiment_words", sentiment.word_weights(scored), ["word"])
+    return sentiment.unscored_review_sentiment(scored, weights)
+
+
 # --- film, genre and ranking pages ------------------------------------------------
 
 def genre_keywords(spark: SparkSession, root: str) -> DataFrame:
@@ -261,6 +268,22 @@ def duplicate_reviews(spark: SparkSession, root: str) -> DataFrame:
     return quality.duplicate_reviews(cat.movie_reviews(spark, root))
 
 
+def merge_duplicate_films(spark: SparkSession, root: str) -> DataFrame:
+    """Merge films listed more than once; for every film the one that is kept.
+
+    The merged tables become current together in the folder ``merged_catalogue``.
+    The tables below ``root`` stay as they are.
+    """
+    films, path = cat.movies(spark, root), fresh_dir(spark, "kept_films")
+    copies.kept_films(films).write.parquet(path)
+    kept = spark.read.parquet(path)
+    merged = copies.merged_tables(kept, films, {
+        "movie_actors": cat.movie_actors(spark, root), "movie_genres": cat.movie_genres(spark, root),
+        "movie_reviews": cat.movie_reviews(spark, root)})
+    publish_outputs(spark, {name: df.write.parquet for name, df in merged.items()}, subdir(spark, "merged_catalogue"))
+    return kept
+
+
 def quarantine_reviews(spark: SparkSession, root: str) -> DataFrame:
     """Judge every review; write valid ones and quarantined ones (with reason).
 
