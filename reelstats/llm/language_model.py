@@ -13,8 +13,9 @@ class of unseen words. Each context's probabilities add up to 1.
 The automaton grows with the corpus, so no task ever holds all of it. The
 corpus is cut into blocks; each block asks for the counts of its own distinct
 n-grams, which are added up over all blocks in buckets of their hashes, and
-gets back the part of the automaton that its texts can reach. One pass from
-left to right then adds up the logarithms.
+gets back the part of the automaton that its texts can reach. The words before a
+place alone decide the state there, so the arcs of all places are followed at once,
+one context length after the other, and their logarithms are added up for each text.
 
 Requests are most of what is moved. A bucket is named by an n-gram hash's first
 bits, so only the next ``KEY_BYTES`` bytes are sent, as differences of sorted
