@@ -29,6 +29,21 @@ def test_titles_directors_and_years_decide(spark):
     assert _kept(spark.createDataFrame(rows, FILM)) == {i: 2 if i in (1, 2, 3, 6, 12) else i for i in range(1, 13)}
 
 
+def test_groups_equal_a_comparison_of_all_pairs(spark):
+    rng = random.Random(4)
+    rows = [(i, rng.choice("ab"), rng.randint(1990, 2020), "/".join(rng.choices("pqrstuvw", k=rng.randint(1, 2))), rng.randint(0, 5))
+            for i in range(120)]
+    group = {r[0]: r[0] for r in rows}
+    for _ in rows:
+        for a in rows:
+            for b in rows:
+                if a[1] == b[1] and abs(a[2] - b[2]) <= 1 and set(a[3].split("/")) & set(b[3].split("/")):
+                    group[a[0]] = group[b[0]] = min(group[a[0]], group[b[0]])
+    best = {g: min((-r[4], r[0]) for r in rows if group[r[0]] == g)[1] for g in set(group.values())}
+    assert 2 < len(best) < 100
+    assert _kept(spark.createDataFrame(rows, FILM)) == {i: best[g] for i, g in group.items()}
+
+
 def test_long_chains_of_copies(spark):
     ids = list(range(1, 41))
     random.Random(1).shuffle(ids)
