@@ -17,24 +17,24 @@ def genre_keywords(genres: DataFrame, reviews: DataFrame, count: int = 20) -> Da
 
     A word is a run of letters, lower-cased, and counts once per review. Its
     score is the log-likelihood ratio of occurring in the genre's reviews and in
-    the others; only words that are more frequent in the genre qualify. Reviews
-    are counted by film first, so a review's text is read once, however many
-    genres its film has.
+    the others; only words that are more frequent in the genre qualify. Each review
+    is cut into words once and then counted in all genres of its film. Texts pass by a table of
+    the films' genres unsorted, so a film with a large part of all reviews needs no more memory.
     """
     spark, folder = reviews.sparkSession, fresh_dir(reviews.sparkSession, "genre_keywords")
     tags = genres.select("movie_id", trimmed_or_null("genre").alias("genre")).where(
-        F.col("movie_id").isNotNull() & F.col("genre").isNotNull()).distinct()
-    texts = reviews.where(F.col("review_content").isNotNull()).join(
-        tags.select("movie_id").distinct(), "movie_id", "left_semi").select("movie_id", "review_content")
+        F.col("movie_id").isNotNull() & F.col("genre").isNotNull()).groupBy("movie_id").agg(
+            F.collect_set("genre").alias("genres"))
     words = F.array_distinct(F.transform(F.regexp_extract_all("review_content", F.lit(r"(\p{L}+)"), 1), F.lower))
-    # The empty word stands for the review itself.
-    (texts.select("movie_id", F.explode(F.concat(F.array(F.lit("")), words)).alias("word"))
-     .groupBy("movie_id", "word").agg(F.count(F.lit(1)).alias("n")).write.parquet(f"{folder}/films"))
-    films = spark.read.parquet(f"{folder}/films")
-    (films.join(tags, "movie_id").groupBy("genre", "word").agg(F.sum("n").alias("k"))
-     .write.parquet(f"{folder}/genres"))
-    by_genre, by_word = spark.read.parquet(f"{folder}/genres"), films.groupBy("word").agg(F.sum("n").alias("w"))
-    total = F.lit(float(films.where("word = ''").agg(F.sum("n")).first()[0] or 0))
+    # The empty word stands for the review itself, the null genre for all reviews.
+    (reviews.where(F.col("review_content").isNotNull()).select("movie_id", "review_content")
+     .join(tags.hint("shuffle_hash"), "movie_id").select("genres", words.alias("words"))
+     .select("words", F.explode(F.concat("genres", F.array(F.lit(None).cast("string")))).alias("genre"))
+     .select("genre", F.explode(F.concat(F.array(F.lit("")), "words")).alias("word"))
+     .groupBy("genre", "word").agg(F.count(F.lit(1)).alias("k")).write.parquet(f"{folder}/words"))
+    counts = spark.read.parquet(f"{folder}/words")
+    by_genre, by_word = counts.where("genre IS NOT NULL"), counts.where("genre IS NULL").select("word", F.col("k").alias("w"))
+    total = F.lit(float(by_word.where("word = ''").agg(F.sum("w")).first()[0] or 0))
     rows = (by_genre.where("word <> ''").join(by_word, "word")
             .join(by_genre.where("word = ''").select("genre", F.col("k").alias("g")), "genre"))
     k, g, w = (F.col(c).cast("double") for c in "kgw")

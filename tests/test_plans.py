@@ -1,8 +1,9 @@
 """Plan shape: pruned, pushed-down scans, one shuffle per aggregate, no Python."""
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
-from reelstats.operators import quality, reports, reviews
+from reelstats.operators import pages, quality, reports, reviews
 from reelstats.sources import catalogue as cat
 
 from .conftest import table_dir
@@ -18,7 +19,29 @@ def _plan(df) -> str:
 def tables(spark, data_dir):
     folder = table_dir(data_dir, "sf0.01")
     return {"m": cat.movies(spark, folder), "g": cat.movie_genres(spark, folder),
-            "r": cat.movie_reviews(spark, folder)}
+            "a": cat.movie_actors(spark, folder), "r": cat.movie_reviews(spark, folder)}
+
+
+@pytest.fixture()
+def written(monkeypatch):
+    """The plans of all tables that are written as Parquet."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def parquet(self, path, *args, **kwargs):
+        plans.append(_plan(self._df))
+        return write(self, path, *args, **kwargs)
+    monkeypatch.setattr(DataFrameWriter, "parquet", parquet)
+    return plans
+
+
+@pytest.fixture()
+def no_small_tables(spark):
+    """Joins are planned as for tables too large to broadcast."""
+    name = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "-1")
+    yield
+    spark.conf.set(name, before)
 
 
 def test_aggregates_shuffle_once_without_python(tables):
@@ -70,3 +93,9 @@ def test_copy_search_shuffles_hashes_before_text(tables):
     # the rows were matched against the repeated hashes.
     assert "Exchange hashpartitioning(_h" in plan
     assert "LeftSemi" in plan
+
+
+def test_review_texts_are_counted_by_genre_unsorted(tables, written, no_small_tables):
+    pages.genre_keywords(tables["g"], tables["r"])
+    texts = [plan for plan in written if "review_content" in plan]
+    assert texts and not any("SortMergeJoin" in plan or "Sort [movie_id" in plan for plan in texts)
