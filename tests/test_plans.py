@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from reelstats.operators import pages, quality, reports, reviews
+from reelstats.plans import jobs
 from reelstats.sources import catalogue as cat
 
 from .conftest import table_dir
@@ -99,3 +100,15 @@ def test_review_texts_are_counted_by_genre_unsorted(tables, written, no_small_ta
     pages.genre_keywords(tables["g"], tables["r"])
     texts = [plan for plan in written if "review_content" in plan]
     assert texts and not any("SortMergeJoin" in plan or "Sort [movie_id" in plan for plan in texts)
+
+
+@pytest.mark.parametrize("few", [0, 1000])
+def test_reviews_are_judged_and_written_unsorted(spark, data_dir, tables, written, no_small_tables, monkeypatch, few):
+    monkeypatch.setattr(quality, "FEW_FILMS", few)
+    verdicts = jobs.quarantine_reviews(spark, table_dir(data_dir, "sf0.01"))
+    texts = [plan for plan in written if "review_content" in plan]
+    assert texts and not any("Sort" in plan for plan in texts)
+    films = {r.movie_id for r in tables["m"].select("movie_id").collect()}
+    missing = {r.id for r in tables["r"].select("id", "movie_id").collect() if r.movie_id not in films}
+    assert {r.id for r in verdicts.where("reason = 'movie_missing'").collect()} == missing
+    assert verdicts.count() == tables["r"].count()
