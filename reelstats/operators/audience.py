@@ -20,8 +20,10 @@ from reelstats.operators.solver import solve_shared
 # Squared offsets weigh as much as so many reviews.
 OFFSET_PENALTY = 5.0
 FACTORS, FACTOR_PENALTY, ROUNDS, SEED = 10, 0.1, 15, 7
-# Reviewers and films are compared in blocks of so many each.
-REVIEWER_BLOCK, FILM_BLOCK = 16384, 4096
+# Reviewers and films are compared in blocks of at most so many each, and so many pairs at once.
+REVIEWER_BLOCK, FILM_BLOCK, PAIRS = 16384, 65536, 1 << 22
+# Few reviewers are dealt into so many blocks, to keep all cores busy.
+LEAST_CROWDS = 16
 
 
 def scored_reviews(movies: DataFrame, reviews: DataFrame) -> DataFrame:
@@ -158,11 +160,11 @@ def _best_of_block(count: int):
         mine, theirs = (t["vector"].combine_chunks().flatten().to_numpy().astype(np.float64).reshape(len(t), -1)
                         for t in (reviewers, films))
         at = np.searchsorted(who, seen["reviewer"].to_numpy()), np.searchsorted(what, seen["film"].to_numpy())
-        found = []
-        for low in range(0, len(who), 512):
-            some = mine[low: low + 512]
+        found, rows = [], max(1, PAIRS // max(1, len(what)))
+        for low in range(0, len(who) if len(what) else 0, rows):
+            some = mine[low: low + rows]
             product = some @ theirs.T
-            here = (at[0] >= low) & (at[0] < low + 512)
+            here = slice(*np.searchsorted(at[0], [low, low + rows]))
             product[at[0][here] - low, at[1][here]] = -np.inf
             kept = min(count, len(what))
             least = np.partition(product, len(what) - kept, axis=1)[:, [len(what) - kept]]
@@ -182,20 +184,24 @@ def recommended_films(reviewers: DataFrame, films: DataFrame, seen: DataFrame, c
 
     The arguments are those that ``taste_vectors`` returns. Films come by falling product of
     the vectors, then by id. Every reviewer is compared with every film, in blocks of bounded size.
+    There are as many tasks as pairs of blocks, so a task's memory doesn't grow with their number.
     """
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
     most = reviewers.agg(F.max("reviewer")).first()[0], films.agg(F.max("film")).first()[0]
     if None in most:
         return reviewers.limit(0).select("user_name", F.lit(0).cast("long").alias("position"),
                                          F.lit(0).cast("long").alias("movie_id"), F.lit(0.0).alias("predicted_score"))
-    crowd, shelf = (F.expr(f"cast({c} div {n} as int)") for c, n in (("reviewer", REVIEWER_BLOCK), ("film", FILM_BLOCK)))
-    crowds, shelves = (F.explode(F.sequence(F.lit(0), F.lit(m // n))) for m, n in zip(most, (REVIEWER_BLOCK, FILM_BLOCK), strict=True))
+    sizes = min(REVIEWER_BLOCK, most[0] // LEAST_CROWDS + 1), FILM_BLOCK
+    last = [m // n for m, n in zip(most, sizes, strict=True)]
+    crowd, shelf = (F.expr(f"cast({c} div {n} as int)") for c, n in zip(("reviewer", "film"), sizes, strict=True))
+    crowds, shelves = (F.explode(F.sequence(F.lit(0), F.lit(n))) for n in last)
     none, vector = F.lit(0).cast("long"), F.lit(None).cast("array<float>").alias("vector")
     blocks = (reviewers.select(F.lit(0).alias("kind"), crowd.alias("crowd"), shelves.alias("shelf"), "reviewer",
                                none.alias("film"), "vector")
               .union(films.select(F.lit(1), crowds, shelf, none, "film", "vector"))
               .union(seen.select(F.lit(2), crowd, shelf, F.col("reviewer").cast("long"), F.col("film").cast("long"), vector)))
-    best = blocks.groupBy("crowd", "shelf").applyInArrow(
+    tasks = (last[0] + 1) * (last[1] + 1)
+    best = blocks.repartition(tasks, "crowd", "shelf").groupBy("crowd", "shelf").applyInArrow(
         _best_of_block(count), "reviewer long, film long, predicted_score double")
     order = Window.partitionBy("reviewer").orderBy(F.desc("predicted_score"), "film")
     return (best.withColumn("position", F.row_number().over(order).cast("long")).where(F.col("position") <= count)
