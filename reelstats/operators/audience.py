@@ -104,7 +104,8 @@ def adjusted_film_scores(movies: DataFrame, reviews: DataFrame) -> DataFrame:
     """
     spark, path = movies.sparkSession, fresh_dir(movies.sparkSession, "film_scores")
     scored_reviews(movies, reviews).write.parquet(path)
-    scores = spark.read.parquet(path)
+    # Names repeat, so the file is much smaller than its rows: never broadcast them.
+    scores = spark.read.parquet(path).hint("merge")
     total, n = scores.agg(F.sum("total"), F.sum("n")).first()
     mean = float(total / n) if n else 0.0
     above = F.sum("total").cast("double") - F.lit(mean) * F.sum("n")

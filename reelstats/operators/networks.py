@@ -50,9 +50,10 @@ def actor_centrality(actors: DataFrame) -> DataFrame:
     """
     spark = actors.sparkSession
     path = fresh_dir(spark, "credits")
-    names = distinct_credits(actors)
+    # Names repeat, so files are much smaller than their rows: credits are merged, never broadcast.
+    names = distinct_credits(actors).hint("merge")
     names.join(names.groupBy("movie_id").agg(F.count(F.lit(1)).alias("cast_size")), "movie_id").write.parquet(path)
-    credits = spark.read.parquet(path)
+    credits = spark.read.parquet(path).hint("merge")
     shared = credits.where("cast_size > 1")
     linked = credits.groupBy("actor").agg(
         F.count(F.lit(1)).alias("films"), F.count(F.when(F.col("cast_size") > 1, 1)).alias("shared"),

@@ -7,8 +7,9 @@ each group pulls on its members by their common total:
     total(group) = sum of weight * x over the group's members
 
 Pairs of members are never made: a step takes each group's total and hands it
-back to the members. Only a few sums reach the driver. Every step is written to
-the shared folder, so a lost executor costs one step.
+back to the members. Only a few sums reach the driver: tables are always merged,
+since their small files hold far more than is fit to broadcast. Every step is
+written to the shared folder, so a lost executor costs one step.
 """
 
 from __future__ import annotations
@@ -37,7 +38,7 @@ def solve_shared(ties: DataFrame, unknowns: DataFrame, tolerance: float = TOLERA
 
     def saved(df: DataFrame, name: str) -> DataFrame:
         df.write.parquet(f"{folder}/{name}")
-        return spark.read.schema(df.schema).parquet(f"{folder}/{name}")
+        return spark.read.schema(df.schema).parquet(f"{folder}/{name}").hint("merge")
 
     sizes = ties.groupBy("group").agg(F.ceil(F.count(F.lit(1)) / F.lit(PART_ROWS)).cast("int").alias("parts"))
     ties = saved(ties.join(sizes, "group").withColumn("part", F.pmod(F.xxhash64("key"), "parts").cast("int")), "ties")
